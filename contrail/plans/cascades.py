@@ -168,3 +168,32 @@ def aircraft_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     if top is None:
         return aircraft_day_lookup_op(flights, "", 0, 0)
     return aircraft_day_lookup_op(flights, top["tail_num"], top["month"], top["day_of_month"])
+
+
+def _graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    from contrail.operators.graph import cascade_graph_from
+
+    return cascade_graph_from(_cascades(spark, data_dir)).checkpoint()
+
+
+def cascade_airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of airports in the graph of links that cascades run along."""
+    from contrail.operators.graph import pagerank
+
+    return pagerank(_graph(spark, data_dir)).select(F.col("node").alias("airport"),
+                                                    F.col("rank").alias("pagerank"))
+
+
+def cascade_airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of airports in the cascade graph (direction ignored)."""
+    from contrail.operators.graph import connected_components
+
+    return connected_components(_graph(spark, data_dir)).select(
+        F.col("node").alias("airport"), "component", "size")
+
+
+def cascade_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports reachable from each airport along cascade links, with the fewest hops."""
+    from contrail.operators.graph import reachability
+
+    return reachability(_graph(spark, data_dir)).select("source", "target", F.col("hops").cast("int"))

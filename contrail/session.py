@@ -7,7 +7,6 @@ gets a fresh private folder, so tests and single-machine runs work out of the bo
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,9 +59,6 @@ def work_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused sub-folder of the work root for one run of one job."""
+    """A new, unused path under the work root for one run of one job (not created here)."""
     root = work_root(spark)
-    path = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
