@@ -53,3 +53,12 @@ def chain_links(legs: Column) -> Column:
     """Distinct directed (origin, dest) links a chain runs along."""
     return F.array_distinct(F.transform(
         legs, lambda x: F.struct(x["origin"].alias("origin"), x["dest"].alias("dest"))))
+
+
+def order_distinct_legs(legs: Column, time_field: str = "dep_time") -> Column:
+    """Legs sorted by (departure time, arrival order, ...); of equal departure times the first stays.
+
+    The struct's first two fields must be the departure time and the arrival order.
+    """
+    ordered = F.array_sort(legs)
+    return F.filter(ordered, lambda x, i: (i == 0) | (x[time_field] != F.get(ordered, i - 1)[time_field]))

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from contrail.functions.flights import decimal_to_int, is_decimal
 
@@ -20,6 +22,23 @@ DECODED_COLUMNS = ["line_no", "year", "month", "day_of_month", "day_of_week", "d
                    "tail_num", "actual_elapsed_time", "crs_elapsed_time", "origin", "dest",
                    "year_of_plane", "origin_state", "dest_state"]
 
+_TEXT_COLUMNS = {"tail_num", "origin", "dest", "origin_state", "dest_state"}
+
+
+def _decoded_field(name: str) -> StructField:
+    if name == "line_no":
+        return StructField(name, LongType())
+    return StructField(name, StringType() if name in _TEXT_COLUMNS else IntegerType())
+
+
+# The decoded feed table: typed fields, arrival time, the raw line for quarantined rows only,
+# and the partition column ``decoded``.
+DECODED_FEED = StructType(
+    [_decoded_field(c) for c in DECODED_COLUMNS]
+    + [StructField("received_at", TimestampType()), StructField("value", StringType()),
+       StructField("decoded", BooleanType())])
+
+
 _NUMBER_FIELDS = {1: "year", 2: "month", 3: "day_of_month", 4: "day_of_week", 5: "dep_time",
                   7: "actual_elapsed_time", 8: "crs_elapsed_time"}
 _TEXT_FIELDS = {6: "tail_num", 9: "origin", 10: "dest"}

@@ -92,3 +92,64 @@ WITH tokens AS (
   FROM quotes WHERE quote IS NOT NULL
 ), words AS (SELECT word FROM tokens WHERE word <> '')
 """
+
+# Feed lines decoded by the line rules: one trailing CR removed, split on commas (empty fields
+# count), NA read as 0, numbers read as decimals and truncated, None as plane year 0 or empty state.
+_NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _int(i: int) -> str:
+    return f"TRY_CAST(TRUNC(TRY_CAST(f[{i}] AS DOUBLE)) AS INTEGER)"
+
+
+DECODED_FEED_CTE = f"""
+WITH raw AS (
+  SELECT line_no, received_at, value,
+         list_transform(string_split(regexp_replace(value, '\\r$', ''), ','),
+                        lambda x: CASE WHEN x = 'NA' THEN '0' ELSE x END) AS f
+  FROM feed_lines
+), typed AS (
+  SELECT line_no, received_at, value, len(f) >= 13
+           AND regexp_full_match(f[1], '{_NUM}') AND regexp_full_match(f[2], '{_NUM}')
+           AND regexp_full_match(f[3], '{_NUM}') AND regexp_full_match(f[4], '{_NUM}')
+           AND regexp_full_match(f[5], '{_NUM}') AND regexp_full_match(f[7], '{_NUM}')
+           AND regexp_full_match(f[8], '{_NUM}')
+           AND (f[11] = 'None' OR regexp_full_match(f[11], '{_NUM}')) AS ok,
+         {_int(1)} AS year, {_int(2)} AS month, {_int(3)} AS day_of_month, {_int(4)} AS day_of_week,
+         {_int(5)} AS dep_time, f[6] AS tail_num, {_int(7)} AS actual_elapsed_time,
+         {_int(8)} AS crs_elapsed_time, f[9] AS origin, f[10] AS dest,
+         CASE WHEN f[11] = 'None' THEN 0 ELSE {_int(11)} END AS year_of_plane,
+         CASE WHEN f[12] = 'None' THEN '' ELSE f[12] END AS origin_state,
+         CASE WHEN f[13] = 'None' THEN '' ELSE f[13] END AS dest_state
+  FROM raw
+), decoded AS (
+  SELECT * EXCLUDE (ok, value), actual_elapsed_time - crs_elapsed_time AS delay FROM typed
+  WHERE ok AND year IS NOT NULL AND month IS NOT NULL AND day_of_month IS NOT NULL
+    AND day_of_week IS NOT NULL AND dep_time IS NOT NULL AND actual_elapsed_time IS NOT NULL
+    AND crs_elapsed_time IS NOT NULL AND year_of_plane IS NOT NULL
+)
+"""
+
+# Q4 over decoded feed lines: arrival order (line_no) breaks departure-time ties.
+FEED_CASCADES_CTE = DECODED_FEED_CTE + """
+, legs AS (SELECT * FROM decoded WHERE tail_num NOT IN ('0', '000000') AND delay <= -15),
+firsts AS (
+  SELECT * FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY tail_num, year, month, day_of_month, dep_time
+                                 ORDER BY line_no) AS rn FROM legs) WHERE rn = 1
+), linked AS (
+  SELECT *, LAG(dest) OVER (PARTITION BY tail_num, year, month, day_of_month ORDER BY dep_time) AS prev_dest,
+         ROW_NUMBER() OVER (PARTITION BY tail_num, year, month, day_of_month ORDER BY dep_time) AS pos
+  FROM firsts
+), cascades AS (
+  SELECT tail_num, year, month, day_of_month,
+         STRING_AGG(origin || ' ' || dest || ' ' || CAST(delay AS VARCHAR) || ' ', '' ORDER BY dep_time) AS result
+  FROM linked GROUP BY 1, 2, 3, 4
+  HAVING COUNT(*) >= 2 AND COUNT(CASE WHEN pos > 1 AND origin <> prev_dest THEN 1 END) = 0
+)
+"""
+
+
+def hour_start(col: str) -> str:
+    """Epoch-aligned hour of a UTC timestamp, as a plain (zone-less) UTC timestamp."""
+    return f"CAST(to_timestamp(FLOOR(epoch({col}) / 3600) * 3600) AT TIME ZONE 'UTC' AS TIMESTAMP)"

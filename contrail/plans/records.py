@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import quality
-from contrail.operators.decode import DECODED_COLUMNS, with_decoded
+from contrail.plans.oracle_sql import DECODED_FEED_CTE
+from contrail.operators.decode import DECODED_COLUMNS, DECODED_FEED, with_decoded
 from contrail.operators.enrich import enrich_flights, encode_lines
 from contrail.operators.sketches import approx_distinct_tails_by_month as approx_tails_op
 from contrail.operators.storage import merge_newest, write_partitioned_by_year
@@ -27,12 +28,21 @@ def decode_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     out = fresh_folder(spark, "decoded-feed")
     tagged = with_decoded(read_feed_lines(spark, data_dir))
-    tagged.select(*DECODED_COLUMNS, "value", "decoded").write.partitionBy("decoded").parquet(out)
-    return spark.read.parquet(out).where(F.col("decoded")).select(*DECODED_COLUMNS)
+    rows = tagged.select(*DECODED_COLUMNS, "received_at",
+                         F.when(~F.col("decoded"), F.col("value")).alias("value"), "decoded")
+    rows.write.partitionBy("decoded").parquet(out)
+    return spark.read.schema(DECODED_FEED).parquet(out).where(F.col("decoded")).select(*DECODED_COLUMNS)
+
+
+DECODE_FEED_LINES_SQL = DECODED_FEED_CTE + """
+SELECT line_no, year, month, day_of_month, day_of_week, dep_time, tail_num, actual_elapsed_time,
+       crs_elapsed_time, origin, dest, year_of_plane, origin_state, dest_state FROM decoded
+"""
 
 
 def read_quarantine(spark: SparkSession, decoded_folder: str) -> DataFrame:
-    return spark.read.parquet(decoded_folder).where(~F.col("decoded")).select("line_no", "value")
+    return (spark.read.schema(DECODED_FEED).parquet(decoded_folder)
+            .where(~F.col("decoded")).select("line_no", "value"))
 
 
 def enrich_flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
