@@ -20,6 +20,11 @@ def write_partitioned_by_year(flights: DataFrame, path: str, replace_years_only:
         .option("partitionOverwriteMode", mode).partitionBy("year").parquet(path))
 
 
+def read_partitioned_by_year(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a year-partitioned table back with the declared schema and column order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
 def newest_per_key(rows: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     """One row per key: the row with the highest ``order_col`` (max_by over a struct of all columns)."""
     others = [c for c in rows.columns if c not in keys]

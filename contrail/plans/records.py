@@ -11,7 +11,7 @@ from contrail.plans.oracle_sql import DECODED_FEED_CTE
 from contrail.operators.decode import DECODED_COLUMNS, DECODED_FEED, with_decoded
 from contrail.operators.enrich import enrich_flights, encode_lines
 from contrail.operators.sketches import approx_distinct_tails_by_month as approx_tails_op
-from contrail.operators.storage import merge_newest, write_partitioned_by_year
+from contrail.operators.storage import merge_newest, read_partitioned_by_year, write_partitioned_by_year
 from contrail.session import fresh_folder
 from contrail.sources import stored
 from contrail.sources.csv_files import (read_flights_csv, read_plane_register, write_flights_csv_by_year,
@@ -112,7 +112,7 @@ def write_flights_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights stored as Parquet partitioned by year; returns rows written per year, read back."""
     out = fresh_folder(spark, "flights-by-year")
     write_partitioned_by_year(read_flights(spark, data_dir), out)
-    return (spark.read.schema(FLIGHTS).parquet(out)
+    return (read_partitioned_by_year(spark, out, FLIGHTS)
             .groupBy("year").agg(F.count(F.lit(1)).alias("rows")))
 
 
