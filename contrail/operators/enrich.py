@@ -12,12 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.flights import decimal_to_int, delay
-from contrail.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from contrail.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fits_broadcast
 
 INT_COLUMNS = ["year", "month", "day_of_month", "day_of_week", "dep_time",
                "actual_elapsed_time", "crs_elapsed_time", "year_of_plane"]
 TEXT_COLUMNS = ["tail_num", "origin", "dest", "origin_state", "dest_state"]
 
+# Join keys that stand in for a null tail number in a shuffle join; no register line starts
+# with this character, so they never match.
+NULL_KEY_PREFIX = "\u0000"
+NULL_KEY_SPREAD = 4096
+
 ENRICHED_COLUMNS = ["flight_id", "year", "month", "day_of_month", "day_of_week", "dep_time",
                     "tail_num", "actual_elapsed_time", "crs_elapsed_time", "origin", "dest",
                     "year_of_plane", "origin_state", "dest_state", "delay"]
@@ -38,11 +43,18 @@ def join_registers(flights: DataFrame, planes: DataFrame, airports: DataFrame,
     states = bounded_broadcast(states, broadcast_rows)
     o = states.select(F.col("_iata").alias("_o_iata"), F.col("_state").alias("origin_state"))
     d = states.select(F.col("_iata").alias("_d_iata"), F.col("_state").alias("dest_state"))
-    joined = (
-        f.join(bounded_broadcast(p, broadcast_rows), F.col("tail_num") == F.col("_plane_tail"), "left")
-        .join(o, F.col("origin") == F.col("_o_iata"), "left")
-        .join(d, F.col("dest") == F.col("_d_iata"), "left")
-    )
+    if fits_broadcast(p, broadcast_rows):
+        with_planes = f.join(F.broadcast(p), F.col("tail_num") == F.col("_plane_tail"), "left")
+    else:
+        # Shuffle join: a null tail never matches, so null keys are spread over many partitions
+        # by a deterministic salt instead of all hashing to one.
+        key = F.coalesce(F.col("tail_num"),
+                         F.concat(F.lit(NULL_KEY_PREFIX), (F.col("flight_id") % NULL_KEY_SPREAD).cast("string")))
+        with_planes = (f.withColumn("_tail_key", key)
+                        .join(p, F.col("_tail_key") == F.col("_plane_tail"), "left").drop("_tail_key"))
+    joined = (with_planes
+              .join(o, F.col("origin") == F.col("_o_iata"), "left")
+              .join(d, F.col("dest") == F.col("_d_iata"), "left"))
     return joined.drop("_plane_tail", "_o_iata", "_d_iata")
 
 

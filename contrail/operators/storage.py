@@ -14,9 +14,12 @@ def write_partitioned_by_year(flights: DataFrame, path: str, replace_years_only:
     With ``replace_years_only`` an overwrite replaces just the years present in ``flights``
     (dynamic partition overwrite); other years stay untouched. A reader filtering on year then
     lists and reads only those folders.
+
+    Every task writes the years of its own rows, so the write is as parallel as the input; no
+    shuffle funnels a year into one task.
     """
     mode = "dynamic" if replace_years_only else "static"
-    (flights.repartition("year").write.mode("overwrite")
+    (flights.write.mode("overwrite")
         .option("partitionOverwriteMode", mode).partitionBy("year").parquet(path))
 
 

@@ -77,3 +77,9 @@ def test_aircraft_day_lookup_matches_filter(spark):
     same = flights.where((F.col("tail_num") == first.tail_num) & (F.col("month") == first.month)
                          & (F.col("day_of_month") == first.day_of_month))
     assert got.count() == same.count()
+
+
+def test_shuffle_join_path_matches_broadcast(spark):
+    f = data_dir("odd")
+    args = (read_flights(spark, f), read_planes(spark, f), read_airports(spark, f))
+    assert rows(enrich_flights(*args, broadcast_rows=0)) == rows(enrich_flights(*args))
