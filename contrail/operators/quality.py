@@ -31,14 +31,19 @@ def quarantine_reasons(flights: DataFrame) -> DataFrame:
     return flagged.select("flight_id", F.explode(reasons).alias("reason"))
 
 
-def split_by_rules(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(clean, failing)``: rows breaking no rule, and the failing rows with a ``reasons`` array."""
+def with_reasons(flights: DataFrame) -> DataFrame:
+    """Adds ``reasons`` (the rules a row breaks, possibly empty) and ``passed``."""
     flagged = rule_flags(flights)
     reasons = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]), lambda x: x.isNotNull())
-    tagged = flagged.withColumn("reasons", reasons).drop(*RULES)
-    clean = tagged.where(F.size("reasons") == 0).drop("reasons")
-    failing = tagged.where(F.size("reasons") > 0)
-    return clean, failing
+    return (flagged.withColumn("reasons", reasons).drop(*RULES)
+                   .withColumn("passed", F.size("reasons") == 0))
+
+
+def split_by_rules(flights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, failing)``: rows breaking no rule, and the failing rows with a ``reasons`` array."""
+    tagged = with_reasons(flights)
+    return (tagged.where("passed").drop("reasons", "passed"),
+            tagged.where(~F.col("passed")).drop("passed"))
 
 
 def content_columns(flights: DataFrame) -> list[str]:
@@ -58,9 +63,15 @@ def dedupe_groups(flights: DataFrame) -> DataFrame:
 
 
 def dedupe_flights(flights: DataFrame) -> DataFrame:
-    """The flights table with one copy per record: the earliest delivery (lowest flight_id)."""
-    keep = dedupe_groups(flights).select(F.col("flight_id").alias("_keep"))
-    return flights.join(keep, F.col("flight_id") == F.col("_keep"), "left_semi")
+    """One row per group of copies: the record with its lowest flight_id and that delivery's
+    received_at, plus ``copies``. One aggregation gives both the de-duplicated table and the
+    group sizes."""
+    content = content_columns(flights)
+    return (flights.groupBy(*content)
+                   .agg(F.min("flight_id").alias("flight_id"),
+                        F.min_by("received_at", "flight_id").alias("received_at"),
+                        F.count(F.lit(1)).alias("copies"))
+                   .select(*flights.columns, "copies"))
 
 
 def aircraft_day_lookup(flights: DataFrame, tail_num: str, month: int, day: int) -> DataFrame:

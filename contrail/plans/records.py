@@ -23,15 +23,18 @@ from contrail.sources.tables import read_airports, read_feed_lines, read_flights
 def decode_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of the enriched feed lines; undecodable lines go to a quarantine table.
 
-    Lines are decoded once and written as one Parquet table partitioned by outcome; the decoded
-    rows are read back from it, and ``<out>/decoded=false`` holds (line_no, value) of the rest.
+    Lines are decoded once and written as one Parquet table partitioned by outcome
+    (``<out>/lines``); the decoded rows are read back from it, and the quarantine table
+    ``<out>/quarantine`` holds (line_no, value) of the rest, read from its own partition only.
     """
     out = fresh_folder(spark, "decoded-feed")
     tagged = with_decoded(read_feed_lines(spark, data_dir))
     rows = tagged.select(*DECODED_COLUMNS, "received_at",
                          F.when(~F.col("decoded"), F.col("value")).alias("value"), "decoded")
-    rows.write.partitionBy("decoded").parquet(out)
-    return spark.read.schema(DECODED_FEED).parquet(out).where(F.col("decoded")).select(*DECODED_COLUMNS)
+    rows.write.partitionBy("decoded").parquet(f"{out}/lines")
+    read_quarantine(spark, f"{out}/lines").write.parquet(f"{out}/quarantine")
+    return (spark.read.schema(DECODED_FEED).parquet(f"{out}/lines")
+            .where(F.col("decoded")).select(*DECODED_COLUMNS))
 
 
 DECODE_FEED_LINES_SQL = DECODED_FEED_CTE + """
@@ -73,10 +76,9 @@ LEFT JOIN airports ad ON f.dest = ad.iata
 
 def dedupe_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of repeated deliveries (smallest flight_id, copies); writes the de-duplicated table."""
-    flights = read_flights(spark, data_dir)
     out = fresh_folder(spark, "flights-deduped")
-    quality.dedupe_flights(flights).write.parquet(out)
-    return quality.dedupe_groups(flights)
+    quality.dedupe_flights(read_flights(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out).select("flight_id", "copies")
 
 
 DEDUPE_FLIGHT_RECORDS_SQL = (
@@ -85,13 +87,16 @@ DEDUPE_FLIGHT_RECORDS_SQL = (
 
 
 def quarantine_flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule violations of raw flights; failing rows go to a quarantine table, the rest to a clean one."""
-    flights = read_flights(spark, data_dir)
+    """Rule violations of raw flights, one row per (flight_id, reason).
+
+    Flights are checked in one pass and written once, partitioned by ``passed``: the
+    ``passed=true`` folder is the clean table, ``passed=false`` the quarantine with the reasons.
+    """
     out = fresh_folder(spark, "flights-validated")
-    clean, failing = quality.split_by_rules(flights)
-    clean.write.parquet(f"{out}/clean")
-    failing.write.parquet(f"{out}/quarantine")
-    return quality.quarantine_reasons(flights)
+    quality.with_reasons(read_flights(spark, data_dir)).write.partitionBy("passed").parquet(out)
+    checked = spark.read.parquet(out)
+    return (checked.where(~F.col("passed"))
+                   .select("flight_id", F.explode("reasons").alias("reason")))
 
 
 QUARANTINE_FLIGHT_RECORDS_SQL = """

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from contrail.operators.delays import merge_delay_totals
 from contrail.operators.enrich import encode_lines, enrich_flights
-from contrail.operators.joins import bounded_broadcast
 from contrail.operators.words import clean_first_tokens
 from contrail.plans.oracle_sql import (CLEAN_FIRST_TOKENS_CTE, DECODED_FEED_CTE, FEED_CASCADES_CTE,
                                        hour_start)
@@ -23,8 +22,7 @@ from contrail.sources import stored
 from contrail.sources.tables import read_airports, read_planes
 from contrail.streaming import jobs
 from contrail.streaming.decode import decode_feed_stream, decoded_stream
-from contrail.streaming.sources import (MARKER, create_control, run_available, signal_end_of_input,
-                                        table_stream, with_control)
+from contrail.streaming.sources import create_control, run_available, signal_end_of_input, table_stream
 
 
 def _decode(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None) -> str:
@@ -201,7 +199,7 @@ ENRICH_FLIGHT_STREAM_SQL = ENRICH_FLIGHT_FEED_SQL
 # ---------------------------------------------------------------- event-time windows
 
 def _windowed(spark: SparkSession, data_dir: str, work: str, prepare, aggregate, event_col: str, delay: str,
-              max_files_per_trigger: int | None = None, finish_input: bool = True) -> DataFrame:
+              max_files_per_trigger: int | None = None, finish_input: bool = True, lines=None) -> DataFrame:
     """Decode the feed, then run a windowed query; ``prepare`` maps decoded rows to the rows to
     aggregate (filters, event time), ``aggregate`` groups them by window."""
     decoded = _decode(spark, data_dir, work, max_files_per_trigger)
@@ -212,8 +210,9 @@ def _windowed(spark: SparkSession, data_dir: str, work: str, prepare, aggregate,
         signal_end_of_input(spark, control, event_col)
     sink = f"{work}/windows"
     jobs.windowed_to_sink(spark, prepare(decoded_stream(spark, decoded)), control, event_col, delay,
-                          aggregate, sink, f"{work}/checkpoints/windows")
-    return spark.read.parquet(sink)
+                          aggregate, sink, f"{work}/checkpoints/windows", lines, f"{work}/lines")
+    written = spark.read.parquet(sink)
+    return written.drop("batch") if lines is not None else written
 
 
 def stored_missing(spark: SparkSession, path: str) -> bool:
@@ -295,12 +294,13 @@ def flight_day():
 
 def run_windowed_cascades(spark: SparkSession, data_dir: str, work: str,
                           max_files_per_trigger: int | None = None, finish_input: bool = True) -> DataFrame:
-    """Q4 with flight-date event time: one-day windows and a 35-day watermark."""
+    """Q4 with flight-date event time: one-day windows and a 35-day watermark; each closed
+    day's cascades are appended as ``tail,year,month,day,result`` lines to ``work/lines``."""
     def prepare(rows: DataFrame) -> DataFrame:
         return jobs.cascade_legs(rows).withColumn("event_day", flight_day())
 
     return _windowed(spark, data_dir, work, prepare, jobs.daily_cascades, "event_day", "35 days",
-                     max_files_per_trigger, finish_input)
+                     max_files_per_trigger, finish_input, lines=jobs.cascade_line)
 
 
 def windowed_cascades_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -159,7 +159,8 @@ def hourly_state_counts(ends: DataFrame, size: str = "1 hour", event_col: str =
 
 def windowed_to_sink(spark: SparkSession, prepared: DataFrame, control_dir: str, event_col: str,
                      delay_threshold: str, aggregate: Callable[[DataFrame], DataFrame], sink: str,
-                     checkpoint: str) -> None:
+                     checkpoint: str, lines: Callable[[DataFrame], Column] | None = None,
+                     lines_path: str | None = None) -> None:
     """Run an append-mode windowed query over prepared rows plus the control stream.
 
     ``prepared`` holds the data rows after every row-level filter and with ``event_col``; the
@@ -167,12 +168,28 @@ def windowed_to_sink(spark: SparkSession, prepared: DataFrame, control_dir: str,
     ``aggregate`` groups what is left once the control rows and rows without event time are
     dropped. Row filters stay on the data side: placed after the watermark, Spark would push
     them below it and drop the control rows before they move the watermark.
+
+    Closed windows go to a Parquet file sink at ``sink``. With ``lines``, each batch instead
+    writes its closed windows to ``sink/batch=<id>`` and their text lines to
+    ``lines_path/batch=<id>``, so a replayed batch replaces its own output.
     """
     rows = with_control(prepared, spark, control_dir, event_col).withWatermark(event_col, delay_threshold)
     # The filter names the event-time column, so Spark keeps it above the watermark operator.
     kept = rows.where(F.col(event_col) < F.lit(END_OF_INPUT_TIME)).drop(MARKER)
-    query = (aggregate(kept).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(sink))
+    out = aggregate(kept).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    if lines is None:
+        query = out.format("parquet").trigger(availableNow=True).start(sink)
+    else:
+        def each_batch(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.persist()
+            try:
+                batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+                batch.select(lines(batch).alias("value")).write.mode("overwrite").text(
+                    f"{lines_path}/batch={batch_id}")
+            finally:
+                batch.unpersist()
+
+        query = out.foreachBatch(each_batch).trigger(availableNow=True).start()
     run_available(query)
 
 

@@ -6,7 +6,6 @@ The lines are made up for the test. Arrival order (line_no) is the line's positi
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from contrail.functions.flights import delay
 from contrail.operators import cascades, delays, traffic

@@ -3,7 +3,6 @@ partitioned Parquet and stored-table merges."""
 
 from __future__ import annotations
 
-import datetime
 import os
 
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from contrail.operators.storage import merge_newest, read_partitioned_by_year, w
 from contrail.sources import stored
 from contrail.sources.csv_files import (read_flights_csv, read_plane_register, read_quotes_csv,
                                         write_flights_csv_by_year, write_plane_register, write_quotes_csv)
-from contrail.sources.schemas import FLIGHT_QUERY_COLUMNS, PLANES
+from contrail.sources.schemas import FLIGHT_QUERY_COLUMNS
 from contrail.sources.tables import read_flights, read_planes, read_quotes
 from conftest import data_dir
 

@@ -13,12 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from contrail.plans import streams
-from contrail.plans.cascades import cascading_delays
-from contrail.plans.records import enrich_flight_feed
-from contrail.plans.text import word_count_clean_first_job
 from contrail.sources.tables import read_table
 from contrail.streaming import jobs
-from contrail.streaming.sources import create_control, signal_end_of_input
+from contrail.streaming.sources import create_control
 from conftest import data_dir
 from oracle import duck, rows_of_spark, rows_of_sql
 
