@@ -119,14 +119,14 @@ def run_cascading_delays(spark: SparkSession, data_dir: str, work: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Q4 over the feed: every aircraft-day's legs kept in Spark state, tested on each update.
 
-    The stored table holds every tested day with ``is_chain``; cascades are the passing days.
+    Each batch appends the days it changed, tested, to a change log (``work/days``); the current
+    verdict of a day is its newest log row, and cascades are the days that pass.
     """
     decoded = _decode(spark, data_dir, work, max_files_per_trigger)
-    table = f"{work}/days"
+    log = f"{work}/days"
     days = jobs.collected_days(jobs.cascade_legs(decoded_stream(spark, decoded)))
-    jobs.upsert_totals(days, jobs.DAY_KEYS, table, f"{work}/checkpoints/days",
-                       finish=jobs.tested_days)
-    cascades = _latest(spark, table).where("is_chain").select(*jobs.DAY_KEYS, "result")
+    jobs.append_updates(days, log, f"{work}/checkpoints/days", finish=jobs.tested_days)
+    cascades = jobs.latest_per_key(spark, log, jobs.DAY_KEYS).where("is_chain").select(*jobs.DAY_KEYS, "result")
     cascades.select(jobs.cascade_line(cascades).alias("value")).write.mode("overwrite").text(f"{work}/lines")
     return spark.read.text(f"{work}/lines").select(
         F.split("value", ",").alias("f")).select(

@@ -55,6 +55,30 @@ def upsert_totals(totals: DataFrame, keys: list[str], table: str, checkpoint: st
     run_available(query)
 
 
+def append_updates(totals: DataFrame, log: str, checkpoint: str,
+                   finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Run a streaming aggregate in update mode and append each batch's rows to a change log.
+
+    Batch ``n`` writes ``log/batch=n`` (replaced if the batch is replayed), so a write costs only
+    the keys that batch changed, however large the table grows. ``latest_per_key`` reads the
+    current table from the log.
+    """
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        (finish(batch) if finish else batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+
+    query = (totals.writeStream.outputMode("update").foreachBatch(each_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_available(query)
+
+
+def latest_per_key(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
+    """The current table of a change log: per key, the row of the highest batch."""
+    rows = spark.read.parquet(log)
+    others = [c for c in rows.columns if c not in keys and c != "batch"]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_row"))
+    return newest.select(*keys, "_row.*")
+
+
 def delay_totals(rows: DataFrame, key: str) -> DataFrame:
     return (rows.groupBy(key)
                 .agg(F.sum(delay().cast("long")).alias("delay_sum"), F.count(F.lit(1)).alias("flights"))
@@ -117,11 +141,6 @@ def cascade_line(df: DataFrame) -> Column:
                        F.col("day_of_month").cast("string"), F.col("result"))
 
 
-def cascade_days_table(spark: SparkSession, table: str) -> DataFrame:
-    """Cascades in the stored itinerary table (days that pass the chain test)."""
-    return spark.read.parquet(stored.version_path(table, stored.latest_version(spark, table)))
-
-
 # ---------------------------------------------------------------- event-time windows
 
 def hourly_partials(rows: DataFrame, key: str, size: str = "1 hour",
