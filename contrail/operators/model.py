@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from contrail.functions.flights import both_elapsed_known, delay
 
 # Text features, and small-domain numbers treated as categories (one indicator per value).
-CATEGORICAL = ["unique_carrier", "origin", "dest", "origin_state", "dest_state"]
+# Airport codes are left to their states: with hundreds of airports, per-airport indicators
+# overfit smaller training sets without improving the ranking on larger ones.
+CATEGORICAL = ["unique_carrier", "origin_state", "dest_state"]
 BUCKETED = ["month", "day_of_week", "dep_hour", "arr_hour"]
-NUMERIC = ["day_of_month", "crs_elapsed_time", "distance", "build_year", "has_build_year"]
+NUMERIC = ["crs_elapsed_time", "distance", "build_year", "has_build_year"]
 
 
 def model_rows(flights: DataFrame, airports: DataFrame, plane_years: DataFrame) -> DataFrame:
@@ -53,13 +55,14 @@ def model_rows(flights: DataFrame, airports: DataFrame, plane_years: DataFrame)
     )
 
 
-def delay_risk_pipeline(reg_param: float = 0.01, max_iter: int = 100) -> Pipeline:
+def delay_risk_pipeline(reg_param: float = 0.3, max_iter: int = 50, categorical: list[str] = CATEGORICAL,
+                        bucketed: list[str] = BUCKETED, numeric: list[str] = NUMERIC) -> Pipeline:
     """Logistic regression on one-hot categories and standardised numbers."""
-    cats = CATEGORICAL + BUCKETED
+    cats = categorical + bucketed
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                            handleInvalid="keep")
-    numbers = VectorAssembler(inputCols=NUMERIC, outputCol="_numbers", handleInvalid="keep")
+    numbers = VectorAssembler(inputCols=numeric, outputCol="_numbers", handleInvalid="keep")
     scaler = StandardScaler(inputCol="_numbers", outputCol="_scaled", withMean=True, withStd=True)
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["_scaled"], outputCol="features")
     lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param,

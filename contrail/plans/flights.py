@@ -243,37 +243,38 @@ FROM q1
 def all_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly batch: enrich once, then write every flight result and report table.
 
-    The enriched table is written once to the work folder and every result reads it back, so
-    the joins run once and each result's lineage starts at that table. Returns one row per
-    written table with its row count, read back from storage.
+    The enriched table is written once and every result reads it back, so the joins run once.
+    Results that reports build on (Q1, Q3, and Q4 with its legs) are written first and the
+    reports read those tables, so no aggregation runs twice. Returns one row per written table
+    with its row count, read back from storage.
     """
     from contrail.operators import cascades as cascade_ops
     from contrail.session import fresh_folder
 
     out = fresh_folder(spark, "flight-reports")
-    load_enriched(spark, data_dir).write.parquet(f"{out}/enriched_flights")
-    enriched = spark.read.parquet(f"{out}/enriched_flights")
-
-    q1 = delays.avg_delay_by_weekday(enriched)
-    q3 = traffic.state_month_traffic(enriched)
-    q4 = cascade_ops.cascading_delays(enriched)
-    tables = {
-        "avg_delay_by_weekday": q1,
-        "avg_delay_by_plane_age": delays.avg_delay_by_plane_age(enriched),
-        "state_month_traffic": q3,
-        "cascading_delays": q4.drop("legs"),
-        "weekday_delay_report": q1.select("day_of_week", weekday_name().alias("day_name"),
-                                          (-F.round(F.col("avg_delay"), 2)).alias("avg_delay_minutes")),
-        "traffic_heatmap_report": traffic.traffic_heatmap(q3),
-        "cascade_airport_report": cascade_ops.top_cascade_airports(cascade_ops.cascade_airport_counts(q4)),
-        "top_cascade_links": cascade_ops.top_cascade_links(cascade_ops.cascade_link_counts(q4)),
-    }
-    written = []
-    for name, df in tables.items():
+
+    def save(name: str, df: DataFrame) -> DataFrame:
         df.write.parquet(f"{out}/{name}")
-        written.append(spark.read.parquet(f"{out}/{name}").groupBy().count()
-                       .select(F.lit(name).alias("table"), F.col("count").alias("rows")))
-    result = written[0]
-    for df in written[1:]:
+        return spark.read.parquet(f"{out}/{name}")
+
+    enriched = save("enriched_flights", load_enriched(spark, data_dir))
+    q1 = save("avg_delay_by_weekday", delays.avg_delay_by_weekday(enriched))
+    save("avg_delay_by_plane_age", delays.avg_delay_by_plane_age(enriched))
+    q3 = save("state_month_traffic", traffic.state_month_traffic(enriched))
+    q4 = save("cascade_itineraries", cascade_ops.cascading_delays(enriched))
+    save("cascading_delays", q4.drop("legs"))
+    save("weekday_delay_report", q1.select("day_of_week", weekday_name().alias("day_name"),
+                                           (-F.round(F.col("avg_delay"), 2)).alias("avg_delay_minutes")))
+    save("traffic_heatmap_report", traffic.traffic_heatmap(q3))
+    save("cascade_airport_report", cascade_ops.top_cascade_airports(cascade_ops.cascade_airport_counts(q4)))
+    save("top_cascade_links", cascade_ops.top_cascade_links(cascade_ops.cascade_link_counts(q4)))
+    names = ["enriched_flights", "avg_delay_by_weekday", "avg_delay_by_plane_age", "state_month_traffic",
+             "cascading_delays", "weekday_delay_report", "traffic_heatmap_report", "cascade_airport_report",
+             "top_cascade_links"]
+    counts = [spark.read.parquet(f"{out}/{n}").groupBy().count().select(F.lit(n).alias("table"),
+                                                                         F.col("count").alias("rows"))
+              for n in names]
+    result = counts[0]
+    for df in counts[1:]:
         result = result.unionByName(df)
     return result
