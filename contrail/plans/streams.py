@@ -375,7 +375,9 @@ def ingestion_time_state_traffic_stream(spark: SparkSession, data_dir: str, inne
 def ingestion_time_cascades_stream(spark: SparkSession, data_dir: str, size: str = "2 seconds") -> DataFrame:
     """Q4 on wall-clock stamps: each aircraft's legs gathered per window and tested when it closes."""
     def aggregate(legs: DataFrame) -> DataFrame:
-        days = jobs.collected_days(legs, F.window("ts", size))
+        firsts = jobs.first_leg_per_time(legs, F.window("ts", size))
+        leg = F.struct(F.col("dep_time"), F.col("line_no"), F.col("origin"), F.col("dest"), F.col("delay"))
+        days = firsts.groupBy(F.window("window", size), *jobs.DAY_KEYS).agg(F.collect_list(leg).alias("_legs"))
         return jobs.tested_days(days).where("is_chain").select(
             F.col("window.start").alias("window_start"), *jobs.DAY_KEYS, "n_legs", "result")
 

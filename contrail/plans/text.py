@@ -40,7 +40,7 @@ SELECT word, CAST(COUNT(*) AS BIGINT) AS count FROM words GROUP BY word
 """
 
 
-def word_count_split_first_job(spark: SparkSession, data_dir: str, table_name: str = "quotes") -> DataFrame:
+def word_count_split_first_job(spark: SparkSession, data_dir: str, table_name: str = "word_count_quotes") -> DataFrame:
     """Split-first word count over the quotes registered as a named table; counts the empty word."""
     read_quotes(spark, data_dir).select("author", "quote").createOrReplaceTempView(table_name)
     out = fresh_folder(spark, "word-count-split-first")

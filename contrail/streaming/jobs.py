@@ -212,9 +212,27 @@ def windowed_to_sink(spark: SparkSession, prepared: DataFrame, control_dir: str,
     run_available(query)
 
 
+def first_leg_per_time(legs: DataFrame, window: Column) -> DataFrame:
+    """Per event-time window, aircraft-day and departure time, the leg that arrived first.
+
+    A stateful aggregation of its own, so a busy aircraft-day holds at most one leg per distinct
+    departure time in the next step's state.
+    """
+    first = F.min(F.struct(F.col("line_no").alias("line_no"), F.col("origin").alias("origin"),
+                           F.col("dest").alias("dest"), delay().alias("delay")))
+    return (legs.groupBy(window.alias("window"), *DAY_KEYS, "dep_time").agg(first.alias("_first"))
+                .select("window", *DAY_KEYS, "dep_time", "_first.*"))
+
+
 def daily_cascades(legs: DataFrame) -> DataFrame:
-    """Cascades per aircraft-day in one-day event-time windows, tested when the day closes."""
-    days = collected_days(legs, F.window("event_day", "1 day"))
+    """Cascades per aircraft-day in one-day event-time windows, tested when the day closes.
+
+    Two chained stateful aggregations: ties on departure time are settled first, then the
+    remaining legs of each aircraft-day are collected and chain-tested.
+    """
+    firsts = first_leg_per_time(legs, F.window("event_day", "1 day"))
+    leg = F.struct(F.col("dep_time"), F.col("line_no"), F.col("origin"), F.col("dest"), F.col("delay"))
+    days = firsts.groupBy(F.window("window", "1 day"), *DAY_KEYS).agg(F.collect_list(leg).alias("_legs"))
     return tested_days(days).where("is_chain").select(*DAY_KEYS, "result")
 
 
