@@ -82,8 +82,3 @@ def weekday_name(c: str | Column = "day_of_week") -> Column:
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     d = col_of(c)
     return F.when((d >= 1) & (d <= 7), F.element_at(names, d))
-
-
-def round_half_away(c: str | Column, digits: int = 2) -> Column:
-    """Round half away from zero (Spark's ``round`` on doubles already does this)."""
-    return F.round(col_of(c), digits)

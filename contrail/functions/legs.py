@@ -10,14 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def leg_struct(flight_id: str = "flight_id", dep_time: str = "dep_time", origin: str = "origin",
-               dest: str = "dest", delay: str = "delay") -> Column:
-    """The leg in its output field order."""
-    return F.struct(F.col(flight_id).alias("flight_id"), F.col(dep_time).alias("dep_time"),
-                    F.col(origin).alias("origin"), F.col(dest).alias("dest"),
-                    F.col(delay).alias("delay"))
-
-
 def is_chain(legs: Column) -> Column:
     """At least two legs, and every leg leaves from where the previous one landed."""
     n = F.size(legs)

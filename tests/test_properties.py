@@ -83,3 +83,24 @@ def test_shuffle_join_path_matches_broadcast(spark):
     f = data_dir("odd")
     args = (read_flights(spark, f), read_planes(spark, f), read_airports(spark, f))
     assert rows(enrich_flights(*args, broadcast_rows=0)) == rows(enrich_flights(*args))
+
+
+def test_airports_from_printed_chains(spark):
+    e = enriched(spark, "sf0.001")
+    q4 = cascades.cascading_delays(e)
+    from_legs = rows(cascades.cascade_airport_counts(q4))
+    from_text = rows(cascades.cascade_airports_from_text(q4.select("year", "result"))
+                     .groupBy("year", "airport").count())
+    assert from_text == from_legs
+
+
+def test_rule_split_matches_reasons(spark):
+    from contrail.operators.quality import quarantine_reasons, split_by_rules
+    from contrail.plans.records import quarantine_flight_records
+
+    folder = data_dir("odd")
+    flights = read_flights(spark, folder)
+    clean, failing = split_by_rules(flights)
+    assert clean.count() + failing.count() == flights.count()
+    assert rows(quarantine_reasons(flights)) == rows(quarantine_flight_records(spark, folder))
+    assert failing.select("flight_id").distinct().count() == quarantine_reasons(flights).select("flight_id").distinct().count()
