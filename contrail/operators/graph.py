@@ -141,3 +141,19 @@ def reachability(edges: DataFrame, max_hops: int = 10_000) -> DataFrame:
 
 def cascade_graph_from(cascades: DataFrame) -> DataFrame:
     return cascade_graph(cascade_link_counts(cascades))
+
+
+def components_by_year(link_counts: DataFrame, max_iter: int = 1000) -> DataFrame:
+    """``(year, node, component, size)``: connected components of each year's cascade graph.
+
+    One label propagation runs over all years at once: nodes are (year, airport) pairs and edges
+    never cross years, so each year's components come out separately in the same rounds.
+    """
+    keyed = link_counts.select(
+        F.concat_ws("\u0001", F.col("year").cast("string"), F.col("origin")).alias("src"),
+        F.concat_ws("\u0001", F.col("year").cast("string"), F.col("dest")).alias("dst"),
+        F.col("cascades").cast("double").alias("weight"))
+    comps = connected_components(keyed, max_iter)
+    node, comp = F.split(F.col("node"), "\u0001"), F.split(F.col("component"), "\u0001")
+    return comps.select(node.getItem(0).cast("int").alias("year"), node.getItem(1).alias("node"),
+                        comp.getItem(1).alias("component"), "size")

@@ -124,3 +124,17 @@ def traffic_pivot(heatmap: DataFrame, states: list[str]) -> DataFrame:
     """
     return (heatmap.groupBy("year_month").pivot("state", sorted(states))
                    .agg(F.first("share_of_peak")).orderBy("year_month"))
+
+
+def state_pair_traffic_change(pairs: DataFrame) -> DataFrame:
+    """Month-over-month change per ordered pair of states (previous calendar month must exist)."""
+    cur = pairs.withColumn("_m", _month_index())
+    prev = pairs.select(F.col("origin_state").alias("_po"), F.col("dest_state").alias("_pd"),
+                        (_month_index() + 1).alias("_pm"), F.col("flights").alias("prev_flights"))
+    cond = ((F.col("origin_state") == F.col("_po")) & (F.col("dest_state") == F.col("_pd"))
+            & (F.col("_m") == F.col("_pm")))
+    joined = cur.join(prev, cond, "left")
+    return joined.select(
+        "year", "month", "origin_state", "dest_state", "flights", "prev_flights",
+        (F.col("flights") - F.col("prev_flights")).alias("change"),
+        (F.col("flights") / F.col("prev_flights")).alias("ratio"))

@@ -197,3 +197,11 @@ def cascade_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     from contrail.operators.graph import reachability
 
     return reachability(_graph(spark, data_dir)).select("source", "target", F.col("hops").cast("int"))
+
+
+def cascade_airport_components_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of airports tied together by each year's cascades (direction ignored)."""
+    from contrail.operators.graph import components_by_year
+
+    links = ops.cascade_link_counts(_cascades(spark, data_dir)).checkpoint()
+    return components_by_year(links).select("year", F.col("node").alias("airport"), "component", "size")

@@ -278,3 +278,25 @@ def all_flight_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for df in counts[1:]:
         result = result.unionByName(df)
     return result
+
+
+def state_pair_traffic_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of the flights between each ordered pair of states."""
+    return traffic.state_pair_traffic_change(
+        traffic.state_pair_traffic(read_flights(spark, data_dir), read_airports(spark, data_dir)))
+
+
+STATE_PAIR_TRAFFIC_CHANGE_SQL = """
+WITH pairs AS (
+  SELECT f.year, f.month, ao.state AS origin_state, ad.state AS dest_state,
+         CAST(COUNT(*) AS BIGINT) AS flights
+  FROM flights f JOIN airports ao ON f.origin = ao.iata JOIN airports ad ON f.dest = ad.iata
+  WHERE ao.state IS NOT NULL AND ao.state <> '' AND ad.state IS NOT NULL AND ad.state <> ''
+  GROUP BY 1, 2, 3, 4
+)
+SELECT c.year, c.month, c.origin_state, c.dest_state, c.flights, p.flights AS prev_flights,
+       c.flights - p.flights AS change, c.flights / p.flights AS ratio
+FROM pairs c LEFT JOIN pairs p
+  ON p.origin_state = c.origin_state AND p.dest_state = c.dest_state
+ AND p.year * 12 + p.month = c.year * 12 + c.month - 1
+"""

@@ -112,3 +112,18 @@ def test_on_cascade_graph(real_edges):
     assert max(abs(got[k] - want[k]) for k in want) < 1e-8
     assert {r.node: (r.component, r["size"]) for r in connected_components(edges).collect()} == brute_components(local)
     assert {(r.source, r.target): r.hops for r in reachability(edges).collect()} == brute_reach(local)
+
+
+def test_components_by_year(spark):
+    from contrail.operators.graph import components_by_year
+
+    # Made-up link counts: in 2006 A-B-C are linked, in 2007 only A-B; D appears in 2007 alone.
+    links = [(2006, "A", "B", 2), (2006, "B", "C", 1), (2007, "A", "B", 1), (2007, "D", "D", 3)]
+    df = spark.createDataFrame(links, "year int, origin string, dest string, cascades long")
+    got = {(r.year, r.node): (r.component, r["size"]) for r in components_by_year(df).collect()}
+    want = {}
+    for year in (2006, 2007):
+        edges = [(o, d, float(c)) for y, o, d, c in links if y == year]
+        for node, comp in brute_components(edges).items():
+            want[(year, node)] = comp
+    assert got == want
