@@ -117,15 +117,16 @@ UPSERT_STATE_TRAFFIC_SQL = STATE_TRAFFIC_JOB_SQL
 
 def run_cascading_delays(spark: SparkSession, data_dir: str, work: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Q4 over the feed: every aircraft-day's legs kept in Spark state, tested on each update.
+    """Q4 over the feed: the aircraft-days each batch touches are rebuilt and re-tested.
 
-    Each batch appends the days it changed, tested, to a change log (``work/days``); the current
-    verdict of a day is its newest log row, and cascades are the days that pass.
+    Legs go to a log partitioned by flight month (``work/legs``) and each batch appends the
+    verdicts of the days it touched to ``work/days``; a day's current verdict is its newest row,
+    and cascades are the days that pass.
     """
     decoded = _decode(spark, data_dir, work, max_files_per_trigger)
     log = f"{work}/days"
-    days = jobs.collected_days(jobs.cascade_legs(decoded_stream(spark, decoded)))
-    jobs.append_updates(days, log, f"{work}/checkpoints/days", finish=jobs.tested_days)
+    jobs.retest_affected_days(jobs.cascade_legs(decoded_stream(spark, decoded)), f"{work}/legs", log,
+                              f"{work}/checkpoints/days")
     cascades = jobs.latest_per_key(spark, log, jobs.DAY_KEYS).where("is_chain").select(*jobs.DAY_KEYS, "result")
     cascades.select(jobs.cascade_line(cascades).alias("value")).write.mode("overwrite").text(f"{work}/lines")
     return spark.read.text(f"{work}/lines").select(

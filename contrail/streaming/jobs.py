@@ -55,19 +55,41 @@ def upsert_totals(totals: DataFrame, keys: list[str], table: str, checkpoint: st
     run_available(query)
 
 
-def append_updates(totals: DataFrame, log: str, checkpoint: str,
-                   finish: Callable[[DataFrame], DataFrame] | None = None) -> None:
-    """Run a streaming aggregate in update mode and append each batch's rows to a change log.
-
-    Batch ``n`` writes ``log/batch=n`` (replaced if the batch is replayed), so a write costs only
-    the keys that batch changed, however large the table grows. ``latest_per_key`` reads the
-    current table from the log.
+def retest_affected_days(legs: DataFrame, leg_log: str, day_log: str, checkpoint: str) -> None:
+    """Chain-test, batch by batch, only the aircraft-days each batch touches.
+
+    Each batch appends its legs to ``leg_log/batch=<id>``, partitioned by flight year and month.
+    The days it touched are then rebuilt from every logged leg of those days (reading only their
+    months), with the batch itinerary builder and its tie de-duplication, and their verdicts are
+    appended to ``day_log/batch=<id>``. No aircraft-day is held in streaming state, and a replayed
+    batch rewrites its own folders with the same content.
     """
+    from contrail.operators.cascades import daily_itineraries
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        (finish(batch) if finish else batch).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            batch.write.mode("overwrite").partitionBy("year", "month").parquet(f"{leg_log}/batch={batch_id}")
+            touched = batch.select(*DAY_KEYS).distinct()
+            months = [(r.year, r.month) for r in touched.select("year", "month").distinct().collect()]
+            if not months:
+                return
+            in_months = F.lit(False)
+            for year, month in months:
+                in_months = in_months | ((F.col("year") == year) & (F.col("month") == month))
+            logged = spark.read.parquet(leg_log).where(in_months).drop("batch")
+            legs_of_days = logged.join(touched, DAY_KEYS, "left_semi")
+            its = daily_itineraries(legs_of_days, order_col="line_no")
+            verdicts = its.select(*DAY_KEYS, "n_legs", is_chain(F.col("legs")).alias("is_chain"),
+                                  chain_text(F.col("legs")).alias("result"))
+            verdicts.write.mode("overwrite").parquet(f"{day_log}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(each_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    rows = legs.select(*DAY_KEYS, "dep_time", "line_no", "origin", "dest", delay().alias("delay"))
+    query = (rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     run_available(query)
 
 
@@ -117,16 +139,6 @@ def cascade_legs(decoded: DataFrame, minutes: int = 15) -> DataFrame:
     return decoded.where(~is_placeholder_tail("tail_num") & (delay() <= -minutes))
 
 
-def leg_of_line() -> Column:
-    """A leg ordered by departure time, then arrival order (line_no)."""
-    return F.struct(F.col("dep_time"), F.col("line_no"), F.col("origin"), F.col("dest"),
-                    delay().alias("delay"))
-
-
-def collected_days(legs: DataFrame, *extra_keys: Column) -> DataFrame:
-    return legs.groupBy(*extra_keys, *DAY_KEYS).agg(F.collect_list(leg_of_line()).alias("_legs"))
-
-
 def tested_days(days: DataFrame) -> DataFrame:
     """Collected legs -> ordered, tie-free legs with the chain test and the printed chain."""
     legs = order_distinct_legs(F.col("_legs"))
