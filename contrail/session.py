@@ -13,6 +13,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large clusters. AQE re-plans joins and partition counts from runtime sizes and
+# splits skewed shuffle partitions; partitions are sized for executor memory; streaming state
+# lives in RocksDB on local disk with checkpointed changelogs instead of the JVM heap.
+SCALE_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def local_session(app_name: str = "contrail", cores: str = "*", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE on, no web UI)."""
@@ -28,6 +45,8 @@ def local_session(app_name: str = "contrail", cores: str = "*", shuffle_partitio
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                SCALE_CONF["spark.sql.streaming.stateStore.providerClass"])
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

@@ -104,3 +104,24 @@ def test_rule_split_matches_reasons(spark):
     assert clean.count() + failing.count() == flights.count()
     assert rows(quarantine_reasons(flights)) == rows(quarantine_flight_records(spark, folder))
     assert failing.select("flight_id").distinct().count() == quarantine_reasons(flights).select("flight_id").distinct().count()
+
+
+def test_hot_aircraft_day(spark):
+    """One made-up aircraft-day holds most rows: many repeats of few departure times."""
+    import random
+
+    rng = random.Random(5)
+    hot = [(i, "0", 2007, 3, 4, rng.choice([600, 700, 800, 900]), rng.choice(["A", "B"]), rng.choice(["A", "B"]),
+            rng.randint(-40, 40)) for i in range(1, 20001)]
+    cold = [(30000 + i, f"N{i % 50}", 2007, 3, 1 + i % 28, 600 + 100 * (i % 5), "A", "B", -20) for i in range(5000)]
+    rows_in = hot + cold
+    df = spark.createDataFrame(rows_in, "flight_id long, tail_num string, year int, month int, day_of_month int, "
+                                        "dep_time int, origin string, dest string, delay int").repartition(8)
+    got = {(r.tail_num, r.day_of_month): [tuple(leg) for leg in r.legs] for r in cascades.daily_itineraries(df).collect()}
+    want = {}
+    for fid, tail, y, m, d, t, o, de, dl in sorted(rows_in):
+        legs = want.setdefault((tail, d), {})
+        legs.setdefault(t, (fid, t, o, de, dl))
+    want = {k: [v[t] for t in sorted(v)] for k, v in want.items()}
+    assert got == want
+    assert len(got[("0", 4)]) == 4
