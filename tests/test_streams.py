@@ -147,3 +147,40 @@ def test_late_rows_dropped(spark, tmp_folder):
     # last row (7400) is still open because no end-of-input signal was sent.
     assert got == [(t(0).replace(tzinfo=None), "A", 1), (t(2).replace(tzinfo=None), "B", 1),
                    (t(7300).replace(tzinfo=None), "A", 1)]
+
+
+def test_word_count_stream_restart(spark, tmp_folder):
+    src = data_dir("sf0.001")
+    data, publish, n = staged_copy(spark, src, "quotes", tmp_folder, 1, "author")
+    quotes = read_table(spark, src, "quotes")
+    # A second made-up file of quotes arrives after the first run.
+    extra = spark.createDataFrame([("Zed", "Hello again, hello", None)], quotes.schema)
+    extra.coalesce(1).write.mode("append").parquet(f"{tmp_folder}/data/quotes.parquet/../extra")
+    work = f"{tmp_folder}/work"
+    publish(0)
+    streams.run_word_count_stream(spark, data, work)
+    for f in os.listdir(f"{tmp_folder}/data/extra"):
+        if f.endswith(".parquet"):
+            os.link(f"{tmp_folder}/data/extra/{f}", f"{tmp_folder}/data/quotes.parquet/extra-{f}")
+    got = rows(streams.run_word_count_stream(spark, data, work))
+    again = rows(streams.run_word_count_stream(spark, data, work))
+    from contrail.operators.words import word_count_clean_first
+
+    want = rows(word_count_clean_first(quotes.unionByName(extra)))
+    assert got == want and again == want
+
+
+def test_enrich_stream_restart(spark, tmp_folder):
+    src = data_dir("sf0.001")
+    data, publish, n = staged_copy(spark, src, "flights", tmp_folder, 3, "flight_id")
+    for table in ("planes", "airports"):
+        read_table(spark, src, table).write.parquet(f"{data}/{table}.parquet")
+    work = f"{tmp_folder}/work"
+    publish(0)
+    streams.run_enrich_flight_stream(spark, data, work)
+    publish(1)
+    publish(2)
+    got = rows(streams.run_enrich_flight_stream(spark, data, work))
+    assert got == sql_rows(src, streams.ENRICH_FLIGHT_STREAM_SQL)
+    lines = sorted(r.value for r in spark.read.text(f"{work}/lines").collect())
+    assert lines == sorted(v for _, v in got)
