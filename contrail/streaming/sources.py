@@ -16,13 +16,16 @@ END_OF_INPUT_TIME = datetime.datetime(9999, 12, 30, tzinfo=datetime.timezone.utc
 
 MARKER = "end_of_input"
 
+# Files per micro-batch unless a job asks otherwise: a large backlog is then processed, and
+# checkpointed, in bounded steps instead of one batch.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A table of a data folder read as a file stream (the table may be one file or a folder)."""
-    reader = spark.readStream.schema(TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(TABLES[name]).option(
+        "maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
