@@ -65,3 +65,28 @@ def test_frequent_words_bounds(spark):
             assert w not in got
     for w, est in got.items():
         assert 0 <= exact[w] - est <= total / 2001
+
+
+def test_tokenizers_match_python_on_generated_text(spark):
+    """Generated quotes (made up for the test) tokenized by Spark and by plain Python agree."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    from contrail.functions.text import clean_first_words, split_first_words
+
+    letters = "aBcDeÉéÀàßøÖΣσςΑβЖжÇç'-0123456789"
+    alphabet = st.sampled_from(list(letters) + list(PUNCT) + WS)
+    texts = st.lists(st.text(alphabet=alphabet, max_size=40), min_size=1, max_size=60)
+
+    @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, quote string")
+        got = {r.i: (list(r.clean), list(r.split)) for r in df.select(
+            "i", clean_first_words(F.col("quote")).alias("clean"),
+            split_first_words(F.col("quote")).alias("split")).collect()}
+        for i, text in enumerate(batch):
+            assert got[i] == (clean_first(text), split_first(text)), repr(text)
+
+    check()
