@@ -43,8 +43,8 @@ def control_schema(event_col: str) -> StructType:
 
 
 def create_control(spark: SparkSession, control_dir: str, event_col: str) -> None:
-    """An empty control folder; the end-of-input signal is appended to it later."""
-    spark.createDataFrame([], control_schema(event_col)).write.mode("overwrite").parquet(control_dir)
+    """An empty control folder, unless it exists already; the end-of-input signal is appended later."""
+    spark.createDataFrame([], control_schema(event_col)).write.mode("ignore").parquet(control_dir)
 
 
 def control_stream(spark: SparkSession, control_dir: str, event_col: str) -> DataFrame:
