@@ -1,11 +1,13 @@
 """Streaming versions of the flight jobs and the word count.
 
-Two shapes are used:
+Three shapes are used:
 
-* Whole-stream totals (Q1-Q4 jobs, state upserts, word count): Spark keeps the running
+* Whole-stream totals (Q1-Q3 jobs, state upserts, word count): Spark keeps the running
   aggregate in its checkpointed state store and emits, in update mode, the keys each batch
   changed. ``foreachBatch`` merges those rows into a stored table whose version number is the
   batch id, so a batch replayed after a failure rewrites the same version.
+* Whole-stream cascades (Q4 job): no streaming state; each batch logs its legs and re-tests
+  only the aircraft-days it touched, appending their verdicts to a change log.
 * Event-time windows (hourly partials, daily cascades): append mode with a watermark; a window
   is written once, when the watermark passes its end. Bounded replays close the last windows
   with the end-of-input signal.
