@@ -21,21 +21,16 @@ def _misra_gries(counters: int):
     Each Arrow batch is counted with pandas, added to the summary, and whenever the summary
     holds more than ``counters`` words, the (counters+1)-th largest count is subtracted from all
     and non-positive entries dropped. Every word's summary count undercounts by at most
-    n / (counters + 1) for the n tokens of the partition. The partition's token total is
-    emitted as a row with a null word.
+    n / (counters + 1) for the n tokens of the partition.
     """
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        total = 0
         for pdf in batches:
-            words = pdf["word"]
-            total += len(words)
-            summary = summary.add(words.value_counts(), fill_value=0)
+            summary = summary.add(pdf["word"].value_counts(), fill_value=0)
             if len(summary) > counters:
                 cut = summary.nlargest(counters + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "count": [total]})], ignore_index=True)
+        yield pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64")})
 
     return summarize
 
@@ -47,11 +42,12 @@ def frequent_words(tokens: DataFrame, support: float = 0.005, counters: int = 40
     counts. For T tokens, a word's merged estimate lies between its true count minus
     T / (counters + 1) and its true count, so reporting every estimate of at least
     (support - 1 / (counters + 1)) * T finds every word at or above ``support``. Memory per task
-    is bounded by ``counters`` plus one Arrow batch; the token total rides along as a null-word row.
+    is bounded by ``counters`` plus one Arrow batch. The token total T comes from a plain count
+    of the tokens (a scalar subquery that stays in the JVM), so the Python pass runs once.
     """
     summaries = tokens.select("word").mapInPandas(_misra_gries(counters), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    total = merged.where(F.col("word").isNull()).select(F.max("count"))
+    total = tokens.select(F.count(F.lit(1)))
     threshold = (support - 1.0 / (counters + 1)) * total.scalar()
-    return (merged.where(F.col("word").isNotNull() & (F.col("count") >= threshold))
+    return (merged.where(F.col("count") >= threshold)
                   .select("word", F.col("count").cast("long").alias("count_estimate")))
