@@ -25,7 +25,12 @@ from contrail.streaming.decode import decode_feed_stream, decoded_stream
 from contrail.streaming.sources import create_control, run_available, signal_end_of_input, table_stream
 
 
-def _decode(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None) -> str:
+def _decode(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None,
+            decoded: str | None = None) -> str:
+    """The decoded-feed table a job reads: ``decoded`` when the caller has one already (shared by
+    several jobs), else the job's own, brought up to date by the decode stream."""
+    if decoded is not None:
+        return decoded
     path = f"{work}/decoded"
     decode_feed_stream(spark, data_dir, path, f"{work}/checkpoints/decode", max_files_per_trigger)
     return path
@@ -41,9 +46,9 @@ def _latest(spark: SparkSession, table: str) -> DataFrame:
 # ---------------------------------------------------------------- whole-stream jobs
 
 def run_best_day_of_week(spark: SparkSession, data_dir: str, work: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, decoded: str | None = None) -> DataFrame:
     """Q1 over the feed: stored totals in ``work/result``, ``day,avg`` lines in ``work/lines``."""
-    decoded = _decode(spark, data_dir, work, max_files_per_trigger)
+    decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
     table = f"{work}/result"
     jobs.upsert_totals(jobs.weekday_totals(decoded_stream(spark, decoded)), ["day_of_week"], table,
                        f"{work}/checkpoints/totals", jobs.average_line("day_of_week"), f"{work}/lines")
@@ -56,8 +61,8 @@ def best_day_of_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_older_planes_delay(spark: SparkSession, data_dir: str, work: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    decoded = _decode(spark, data_dir, work, max_files_per_trigger)
+                           max_files_per_trigger: int | None = None, decoded: str | None = None) -> DataFrame:
+    decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
     table = f"{work}/result"
     jobs.upsert_totals(jobs.age_class_totals(decoded_stream(spark, decoded)), ["age_class"], table,
                        f"{work}/checkpoints/totals", jobs.average_line("age_class"), f"{work}/lines")
@@ -85,9 +90,9 @@ FROM decoded WHERE year_of_plane > 0 GROUP BY 1
 
 
 def run_state_traffic(spark: SparkSession, data_dir: str, work: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None, decoded: str | None = None) -> DataFrame:
     """Q3 over the feed, merged into the stored (year, month, state) table ``work/result``."""
-    decoded = _decode(spark, data_dir, work, max_files_per_trigger)
+    decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
     table = f"{work}/result"
     jobs.upsert_totals(jobs.state_totals(decoded_stream(spark, decoded)), ["year", "month", "state"], table,
                        f"{work}/checkpoints/totals", jobs.traffic_line, f"{work}/lines")
@@ -116,14 +121,14 @@ UPSERT_STATE_TRAFFIC_SQL = STATE_TRAFFIC_JOB_SQL
 
 
 def run_cascading_delays(spark: SparkSession, data_dir: str, work: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, decoded: str | None = None) -> DataFrame:
     """Q4 over the feed: the aircraft-days each batch touches are rebuilt and re-tested.
 
     Legs go to a log partitioned by flight month (``work/legs``) and each batch appends the
     verdicts of the days it touched to ``work/days``; a day's current verdict is its newest row,
     and cascades are the days that pass.
     """
-    decoded = _decode(spark, data_dir, work, max_files_per_trigger)
+    decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
     log = f"{work}/days"
     jobs.retest_affected_days(jobs.cascade_legs(decoded_stream(spark, decoded)), f"{work}/legs", log,
                               f"{work}/checkpoints/days")
@@ -200,10 +205,11 @@ ENRICH_FLIGHT_STREAM_SQL = ENRICH_FLIGHT_FEED_SQL
 # ---------------------------------------------------------------- event-time windows
 
 def _windowed(spark: SparkSession, data_dir: str, work: str, prepare, aggregate, event_col: str, delay: str,
-              max_files_per_trigger: int | None = None, finish_input: bool = True, lines=None) -> DataFrame:
+              max_files_per_trigger: int | None = None, finish_input: bool = True, lines=None,
+              decoded: str | None = None) -> DataFrame:
     """Decode the feed, then run a windowed query; ``prepare`` maps decoded rows to the rows to
     aggregate (filters, event time), ``aggregate`` groups them by window."""
-    decoded = _decode(spark, data_dir, work, max_files_per_trigger)
+    decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
     control = f"{work}/control"
     create_control(spark, control, event_col)
     if finish_input:
@@ -216,9 +222,10 @@ def _windowed(spark: SparkSession, data_dir: str, work: str, prepare, aggregate,
 
 
 def run_windowed_weekday_delay(spark: SparkSession, data_dir: str, work: str,
-                               max_files_per_trigger: int | None = None, finish_input: bool = True) -> DataFrame:
+                               max_files_per_trigger: int | None = None, finish_input: bool = True,
+        decoded: str | None = None) -> DataFrame:
     return _windowed(spark, data_dir, work, jobs.with_delay, lambda rows: jobs.hourly_partials(rows, "day_of_week"),
-                     "received_at", "2 seconds", max_files_per_trigger, finish_input)
+                     "received_at", "2 seconds", max_files_per_trigger, finish_input, decoded=decoded)
 
 
 def windowed_weekday_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,10 +243,11 @@ FROM decoded GROUP BY 1, 2, 3
 
 
 def run_windowed_plane_age_delay(spark: SparkSession, data_dir: str, work: str,
-                                 max_files_per_trigger: int | None = None, finish_input: bool = True) -> DataFrame:
+                                 max_files_per_trigger: int | None = None, finish_input: bool = True,
+        decoded: str | None = None) -> DataFrame:
     return _windowed(spark, data_dir, work, jobs.known_age_class,
                      lambda rows: jobs.hourly_partials(rows, "age_class"), "received_at", "2 seconds",
-                     max_files_per_trigger, finish_input)
+                     max_files_per_trigger, finish_input, decoded=decoded)
 
 
 def windowed_plane_age_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,9 +266,10 @@ FROM decoded WHERE year_of_plane > 0 GROUP BY 1, 2, 3
 
 
 def run_windowed_state_traffic(spark: SparkSession, data_dir: str, work: str,
-                               max_files_per_trigger: int | None = None, finish_input: bool = True) -> DataFrame:
+                               max_files_per_trigger: int | None = None, finish_input: bool = True,
+        decoded: str | None = None) -> DataFrame:
     return _windowed(spark, data_dir, work, jobs.state_endpoints, jobs.hourly_state_counts, "received_at",
-                     "2 seconds", max_files_per_trigger, finish_input)
+                     "2 seconds", max_files_per_trigger, finish_input, decoded=decoded)
 
 
 def windowed_state_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,14 +296,15 @@ def flight_day():
 
 
 def run_windowed_cascades(spark: SparkSession, data_dir: str, work: str,
-                          max_files_per_trigger: int | None = None, finish_input: bool = True) -> DataFrame:
+                          max_files_per_trigger: int | None = None, finish_input: bool = True,
+        decoded: str | None = None) -> DataFrame:
     """Q4 with flight-date event time: one-day windows and a 35-day watermark; each closed
     day's cascades are appended as ``tail,year,month,day,result`` lines to ``work/lines``."""
     def prepare(rows: DataFrame) -> DataFrame:
         return jobs.cascade_legs(rows).withColumn("event_day", flight_day())
 
     return _windowed(spark, data_dir, work, prepare, jobs.daily_cascades, "event_day", "35 days",
-                     max_files_per_trigger, finish_input, lines=jobs.cascade_line)
+                     max_files_per_trigger, finish_input, lines=jobs.cascade_line, decoded=decoded)
 
 
 def windowed_cascades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,3 +387,50 @@ def ingestion_time_cascades_stream(spark: SparkSession, data_dir: str, size: str
 
     return _ingestion_time(spark, data_dir, fresh_folder(spark, "ingestion-cascades"), jobs.cascade_legs,
                            aggregate)
+
+
+# ---------------------------------------------------------------- all feed jobs
+
+def run_feed_jobs(spark: SparkSession, data_dir: str, work: str, finish_input: bool = True,
+                  max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+    """Decode the feed once into ``work/decoded``, then bring every feed job up to date from it.
+
+    Each job keeps its own checkpoints and outputs under ``work/<job>``; calling again with the
+    same folder resumes all of them. Returns each job's current result.
+    """
+    decoded = f"{work}/decoded"
+    decode_feed_stream(spark, data_dir, decoded, f"{work}/checkpoints/decode", max_files_per_trigger)
+    shared = {"decoded": decoded}
+    return {
+        "best_day_of_week_job": run_best_day_of_week(spark, data_dir, f"{work}/best_day_of_week", **shared),
+        "older_planes_delay_job": run_older_planes_delay(spark, data_dir, f"{work}/older_planes", **shared),
+        "state_traffic_job": run_state_traffic(spark, data_dir, f"{work}/state_traffic", **shared),
+        "cascading_delays_job": run_cascading_delays(spark, data_dir, f"{work}/cascades", **shared),
+        "windowed_weekday_delay_stream": run_windowed_weekday_delay(
+            spark, data_dir, f"{work}/weekday_windows", finish_input=finish_input, **shared),
+        "windowed_plane_age_delay_stream": run_windowed_plane_age_delay(
+            spark, data_dir, f"{work}/plane_age_windows", finish_input=finish_input, **shared),
+        "windowed_state_traffic_stream": run_windowed_state_traffic(
+            spark, data_dir, f"{work}/state_traffic_windows", finish_input=finish_input, **shared),
+        "windowed_cascades_stream": run_windowed_cascades(
+            spark, data_dir, f"{work}/cascade_windows", finish_input=finish_input, **shared),
+    }
+
+
+def all_feed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed job run from one decode of the feed; one row per job with its result size.
+
+    Also reports the quarantine: the lines that did not decode.
+    """
+    work = fresh_folder(spark, "feed-jobs")
+    results = run_feed_jobs(spark, data_dir, work)
+    from contrail.streaming.decode import quarantine_table
+
+    sizes = [df.groupBy().count().select(F.lit(name).alias("job"), F.col("count").alias("rows"))
+             for name, df in results.items()]
+    sizes.append(quarantine_table(spark, f"{work}/decoded").groupBy().count()
+                 .select(F.lit("quarantine").alias("job"), F.col("count").alias("rows")))
+    out = sizes[0]
+    for df in sizes[1:]:
+        out = out.unionByName(df)
+    return out

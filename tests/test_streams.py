@@ -184,3 +184,20 @@ def test_enrich_stream_restart(spark, tmp_folder):
     assert got == sql_rows(src, streams.ENRICH_FLIGHT_STREAM_SQL)
     lines = sorted(r.value for r in spark.read.text(f"{work}/lines").collect())
     assert lines == sorted(v for _, v in got)
+
+
+def test_feed_jobs_share_one_decode(spark, tmp_folder, feed_src):
+    results = streams.run_feed_jobs(spark, feed_src, f"{tmp_folder}/work")
+    checks = {
+        "best_day_of_week_job": streams.BEST_DAY_OF_WEEK_JOB_SQL,
+        "older_planes_delay_job": streams.OLDER_PLANES_DELAY_JOB_SQL,
+        "state_traffic_job": streams.STATE_TRAFFIC_JOB_SQL,
+        "cascading_delays_job": streams.CASCADING_DELAYS_JOB_SQL,
+        "windowed_weekday_delay_stream": streams.WINDOWED_WEEKDAY_DELAY_STREAM_SQL,
+        "windowed_plane_age_delay_stream": streams.WINDOWED_PLANE_AGE_DELAY_STREAM_SQL,
+        "windowed_state_traffic_stream": streams.WINDOWED_STATE_TRAFFIC_STREAM_SQL,
+        "windowed_cascades_stream": streams.WINDOWED_CASCADES_STREAM_SQL,
+    }
+    for name, sql in checks.items():
+        assert rows(results[name]) == sql_rows(feed_src, sql), name
+    assert not os.path.exists(f"{tmp_folder}/work/best_day_of_week/decoded")
