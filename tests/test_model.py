@@ -37,3 +37,16 @@ def test_model_quality_and_holdout(spark, tmp_folder):
         rows.select("flight_id", "label"), "flight_id").toPandas()
     assert scored.probability.between(0, 1).all()
     assert auc(scored.label, scored.probability) >= 0.62
+
+
+def test_calibration_table(spark):
+    from contrail.plans.model import delay_risk_model_calibration
+
+    folder = data_dir("sf0.001")
+    table = delay_risk_model_calibration(spark, folder).collect()
+    flights = read_flights(spark, folder).where(
+        "year = 2007 and actual_elapsed_time is not null and crs_elapsed_time is not null")
+    assert sum(r.flights for r in table) == flights.count()
+    assert all(0 <= r.bucket <= 9 and r.bucket / 10 <= r.mean_probability <= (r.bucket + 1) / 10 for r in table)
+    slower = flights.where("actual_elapsed_time > crs_elapsed_time").count()
+    assert abs(sum(r.observed_share * r.flights for r in table) - slower) < 1e-6
