@@ -1,34 +1,25 @@
 """Stored tables kept as numbered versions of a Parquet folder.
 
-A version ``v=<n>`` is complete once Spark has written its ``_SUCCESS`` marker; readers take
-the highest complete version. A writer that names its version (for example after a streaming
-batch id) can repeat a write after a failure and get the same folder again, which keeps merges
-idempotent.
+Version ``n`` lives in ``<table>/v=<n>``. It counts once its commit record
+``<table>/commits/version=<n>`` exists, which is written after the version's data; readers take
+the highest committed version, so a half-written version is never read. A writer that names its
+version (for example after a streaming batch id) can repeat a write after a failure and get the
+same folder again, which keeps merges idempotent.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 def versions(spark: SparkSession, table: str) -> list[int]:
-    """Complete versions of the stored table, ascending."""
-    fs, root, jvm = _fs(spark, table)
-    if not fs.exists(root):
+    """Committed versions of the stored table, ascending."""
+    try:
+        commits = spark.read.parquet(f"{table.rstrip('/')}/commits").select("version").distinct()
+        return sorted(int(r.version) for r in commits.collect())
+    except AnalysisException:
         return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-    return sorted(found)
 
 
 def version_path(table: str, version: int) -> str:
@@ -49,4 +40,7 @@ def read_stored(spark: SparkSession, table: str, schema, before: int | None = No
 
 
 def write_version(df: DataFrame, table: str, version: int) -> None:
+    """Write version ``version`` of the table, then its commit record."""
     df.write.mode("overwrite").parquet(version_path(table, version))
+    record = df.sparkSession.createDataFrame([(True,)], "committed boolean").coalesce(1)
+    record.write.mode("overwrite").parquet(f"{table.rstrip('/')}/commits/version={version}")
