@@ -3,6 +3,9 @@ pruned columns, and no Python evaluation in the batch aggregates."""
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from contrail.plans import cascades, flights, text
@@ -10,7 +13,11 @@ from conftest import data_dir
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
@@ -31,8 +38,7 @@ def test_q3_scans_flights_once(spark, folder):
 
 
 def test_known_times_prunes_and_pushes(spark, folder):
-    df = flights.avg_delay_by_weekday_known_times(spark, folder)
-    p = df._jdf.queryExecution().executedPlan().toString()
+    p = plan(flights.avg_delay_by_weekday_known_times(spark, folder))
     assert "PushedFilters: [IsNotNull(actual_elapsed_time), IsNotNull(crs_elapsed_time)]" in p
     assert "ReadSchema: struct<day_of_week:int,actual_elapsed_time:int,crs_elapsed_time:int>" in p
 
