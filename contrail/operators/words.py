@@ -5,15 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.text import clean_first_words, split_first_words
+from contrail.functions.text import PUNCTUATION, WHITESPACE_RUN
 
 
 def clean_first_tokens(quotes: DataFrame, quote_col: str = "quote") -> DataFrame:
-    return quotes.select(F.explode(clean_first_words(F.col(quote_col))).alias("word"))
+    """One row per word: lower-case, delete punctuation, split on whitespace, drop empty tokens.
+
+    Exploding first and filtering rows afterwards keeps every step in whole-stage codegen (array
+    lambdas would be evaluated outside it).
+    """
+    cleaned = F.translate(F.lower(F.col(quote_col)), PUNCTUATION, "")
+    return (quotes.select(F.explode(F.split(cleaned, WHITESPACE_RUN, -1)).alias("word"))
+                  .where(F.length("word") > 0))
 
 
 def split_first_tokens(quotes: DataFrame, quote_col: str = "quote") -> DataFrame:
-    return quotes.select(F.explode(split_first_words(F.col(quote_col))).alias("word"))
+    """One row per token: split on whitespace, drop empty tokens, then lower-case and delete
+    punctuation, so a punctuation-only token becomes the empty word."""
+    tokens = (quotes.select(F.explode(F.split(F.col(quote_col), WHITESPACE_RUN, -1)).alias("token"))
+                    .where(F.length("token") > 0))
+    return tokens.select(F.translate(F.lower("token"), PUNCTUATION, "").alias("word"))
 
 
 def count_words(tokens: DataFrame) -> DataFrame:
