@@ -45,12 +45,14 @@ _TEXT_FIELDS = {6: "tail_num", 9: "origin", 10: "dest"}
 
 
 def _fields(value: Column) -> Column:
-    body = F.regexp_replace(value, r"\r\z", "")
-    return F.transform(F.split(body, ",", -1), lambda f: F.when(f == "NA", F.lit("0")).otherwise(f))
+    """The line's fields after removing one trailing carriage return; empty fields count."""
+    return F.split(F.regexp_replace(value, r"\r\z", ""), ",", -1)
 
 
 def _field(fields: Column, pos: int) -> Column:
-    return F.get(fields, pos - 1)
+    """Field ``pos`` (1-based), with ``NA`` read as 0; null when the line is shorter."""
+    raw = F.get(fields, pos - 1)
+    return F.when(raw == "NA", F.lit("0")).otherwise(raw)
 
 
 def with_decoded(lines: DataFrame, value_col: str = "value") -> DataFrame:
