@@ -27,14 +27,14 @@ def rule_flags(flights: DataFrame) -> DataFrame:
 def quarantine_reasons(flights: DataFrame) -> DataFrame:
     """One ``(flight_id, reason)`` row per broken rule; rows breaking none give none."""
     flagged = rule_flags(flights)
-    reasons = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]), lambda x: x.isNotNull())
+    reasons = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]))
     return flagged.select("flight_id", F.explode(reasons).alias("reason"))
 
 
 def with_reasons(flights: DataFrame) -> DataFrame:
     """Adds ``reasons`` (the rules a row breaks, possibly empty) and ``passed``."""
     flagged = rule_flags(flights)
-    reasons = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]), lambda x: x.isNotNull())
+    reasons = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]))
     return (flagged.withColumn("reasons", reasons).drop(*RULES)
                    .withColumn("passed", F.size("reasons") == 0))
 
