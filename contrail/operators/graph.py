@@ -28,7 +28,7 @@ def graph_nodes(edges: DataFrame) -> DataFrame:
 _DANGLING = "\u0000dangling"
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 1000,
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9,
              steps_per_check: int = 10) -> DataFrame:
     """Weighted PageRank ``(node, rank)``; ranks sum to 1, dangling mass spreads over all nodes.
 
@@ -63,56 +63,63 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_ite
                                                       "node string, c double"))
                    .checkpoint())
 
-    def step(ranks: DataFrame) -> DataFrame:
+    def step(ranks: DataFrame, keep_old: bool = False) -> DataFrame:
         flow = (aug.join(ranks.withColumnRenamed("node", "src"), "src")
                    .select(F.col("dst").alias("node"), (F.col("rank") * F.col("p")).alias("c")))
-        return flow.unionByName(consts).groupBy("node").agg(F.sum("c").alias("rank"))
+        parts, total = flow.unionByName(consts), [F.sum("c").alias("rank")]
+        if keep_old:
+            own = ranks.select("node", F.lit(0.0).alias("c"), F.col("rank").alias("old"))
+            parts, total = parts.withColumn("old", F.lit(None).cast("double")).unionByName(own), [*total, F.max("old").alias("old")]
+        return parts.groupBy("node").agg(*total)
 
     start = nodes.select("node", F.lit(1.0 / n).alias("rank"))
     ranks = start.unionByName(
         spark.createDataFrame([(_DANGLING, float(n_dangling) / n)], "node string, rank double")).checkpoint()
-    done = 0
-    while done < max_iter:
-        prev = ranks
+    while True:
         for _ in range(steps_per_check - 1):
-            prev = step(prev)
-        nxt = step(prev).checkpoint()
-        done += steps_per_check
-        change = (nxt.join(prev.withColumnRenamed("rank", "_old"), "node")
-                     .where(F.col("node") != _DANGLING)
-                     .agg(F.sum(F.abs(F.col("rank") - F.col("_old")))).first()[0])
-        ranks = nxt
-        if change is None or change < tol:
+            ranks = step(ranks)
+        ranks = step(ranks, keep_old=True).checkpoint()
+        change = (ranks.where(F.col("node") != _DANGLING)
+                       .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
+        ranks = ranks.drop("old")
+        if change < tol:
             break
     return ranks.where(F.col("node") != _DANGLING)
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component, size)``: component = smallest node id reachable ignoring direction.
 
-    Min-label propagation over both edge directions. Each round is one aggregation that also
-    records whether the label changed; the round is checkpointed and the loop ends when no label
-    changes.
+    Edges are rewired towards the smallest node each node knows, in two alternating steps: a node
+    hands its larger neighbours to the smallest one, then its smaller neighbours. Long chains
+    shorten by a factor each round, so the rounds grow with the logarithm of the graph's size. The
+    loop ends when a round leaves the edges as they were: every node then points at its component.
+    Each round is checkpointed.
     """
-    both = (edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                 .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = graph_nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        offers = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                      .select(F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own")))
-        own = labels.select("node", "label", F.col("label").alias("own"))
-        nxt = (offers.unionByName(own).groupBy("node")
-                     .agg(F.min("label").alias("label"), F.max("own").alias("_own"))
-                     .select("node", "label", (F.col("label") != F.col("_own")).alias("_changed"))
-                     .checkpoint())
-        labels = nxt.select("node", "label")
-        if nxt.where("_changed").limit(1).count() == 0:
+    links = (edges.where(F.col("src") != F.col("dst"))
+                  .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
+                  .distinct().checkpoint())
+    before = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
-
-
-def reachability(edges: DataFrame, max_hops: int = 10_000) -> DataFrame:
+        before = state
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = (both.where(F.col("v") > F.col("u")).join(low, "u")
+                      .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        low = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = (larger.join(low, "u").where(F.col("v") != F.col("m"))
+                         .select(F.col("v").alias("u"), F.col("m").alias("v")))
+        links = smaller.unionByName(low.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+    labels = (graph_nodes(edges).join(links.select(F.col("u").alias("node"), "v"), "node", "left")
+                                .select("node", F.coalesce("v", "node").alias("component")))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select("node", "component", "size")
+
+
+def reachability(edges: DataFrame) -> DataFrame:
     """``(source, target, hops)`` for every target reachable from a distinct source.
 
     Breadth-first expansion from all sources at once: each round extends only the pairs found in
@@ -125,7 +132,7 @@ def reachability(edges: DataFrame, max_hops: int = 10_000) -> DataFrame:
                     .checkpoint())
     frontier = reached
     hops = 1
-    while hops < max_hops:
+    while True:
         hops += 1
         step = (frontier.join(links, frontier["target"] == links["src"])
                         .select("source", F.col("dst").alias("target"))
@@ -143,17 +150,17 @@ def cascade_graph_from(cascades: DataFrame) -> DataFrame:
     return cascade_graph(cascade_link_counts(cascades))
 
 
-def components_by_year(link_counts: DataFrame, max_iter: int = 1000) -> DataFrame:
+def components_by_year(link_counts: DataFrame) -> DataFrame:
     """``(year, node, component, size)``: connected components of each year's cascade graph.
 
-    One label propagation runs over all years at once: nodes are (year, airport) pairs and edges
+    One search runs over all years at once: nodes are (year, airport) pairs and edges
     never cross years, so each year's components come out separately in the same rounds.
     """
     keyed = link_counts.select(
         F.concat_ws("\u0001", F.col("year").cast("string"), F.col("origin")).alias("src"),
         F.concat_ws("\u0001", F.col("year").cast("string"), F.col("dest")).alias("dst"),
         F.col("cascades").cast("double").alias("weight"))
-    comps = connected_components(keyed, max_iter)
+    comps = connected_components(keyed)
     node, comp = F.split(F.col("node"), "\u0001"), F.split(F.col("component"), "\u0001")
     return comps.select(node.getItem(0).cast("int").alias("year"), node.getItem(1).alias("node"),
                         comp.getItem(1).alias("component"), "size")
