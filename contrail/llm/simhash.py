@@ -76,7 +76,10 @@ def block_masks(blocks: int, distance: int) -> list[int]:
 
 
 def spanning_links(marks: np.ndarray, distance: int) -> list[tuple[int, int]]:
-    """A spanning forest of the graph that joins marks differing in ``distance`` bits or fewer."""
+    """A spanning forest of the graph that joins marks differing in ``distance`` bits or fewer.
+
+    ``marks`` are unsigned: of a negative number, numpy would count the bits of its absolute value.
+    """
     links, rest = [], marks
     while len(rest):
         front, rest = [rest[0]], rest[1:]
@@ -99,13 +102,13 @@ def links_in_runs(distance: int):
             cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
             found = [pair for part in np.split(marks, cuts) if len(part) > 1
                      for pair in spanning_links(part, distance)]
-            pairs = np.array(found, np.int64).reshape(-1, 2)
+            pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
 
-        keys, marks = np.empty(0, np.int64), np.empty(0, np.int64)
+        keys, marks = np.empty(0, np.int64), np.empty(0, np.uint64)
         for batch in batches:
             keys = np.concatenate([keys, batch.column(0).to_numpy(zero_copy_only=False)])
-            marks = np.concatenate([marks, batch.column(1).to_numpy(zero_copy_only=False)])
+            marks = np.concatenate([marks, batch.column(1).to_numpy(zero_copy_only=False).view(np.uint64)])
             ended = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
             if ended:
                 yield linked(keys[:ended], marks[:ended])
