@@ -13,7 +13,10 @@ OLD_AFTER_YEARS = 20
 
 # A decimal number as the line decoder accepts it: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+INT_RANGE = (-2147483648.0, 2147483647.0)
 
 
 def col_of(c: str | Column) -> Column:
@@ -26,10 +29,14 @@ def is_decimal(c: str | Column) -> Column:
 
 
 def decimal_to_int(c: str | Column) -> Column:
-    """Text read as a decimal number and truncated toward zero; null when unreadable or out of int range."""
+    """Text read as a decimal number and truncated toward zero; null when unreadable.
+
+    A number beyond the int range becomes the nearest int.
+    """
     text = col_of(c)
     as_double = F.when(is_decimal(text), text.try_cast("double"))
-    return F.when(F.abs(as_double) < 2147483648.0, as_double.try_cast("int"))
+    nearest = F.greatest(F.lit(INT_RANGE[0]), F.least(F.lit(INT_RANGE[1]), as_double))
+    return F.when(as_double.isNotNull(), nearest.cast("int"))
 
 
 def delay(actual: str | Column = "actual_elapsed_time",

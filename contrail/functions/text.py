@@ -1,33 +1,9 @@
-"""Tokenizers for the word counts, as column expressions.
-
-Two variants exist. Clean-first lower-cases the whole quote, deletes the punctuation, then splits;
-split-first splits, then lower-cases and deletes per token, so a token made only of punctuation
-survives as the empty word.
-"""
+"""What separates and surrounds words in quotes."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The nine punctuation characters deleted from words: " , ; . ? ! ( ) :
 PUNCTUATION = "\",;.?!():"
 
 # Whitespace for splitting: every Unicode White_Space character plus the separators U+001C-U+001F.
 WHITESPACE_RUN = r"(?U)[\s\x{1c}-\x{1f}]+"
-
-
-def _strip_punctuation(c: Column) -> Column:
-    return F.translate(c, PUNCTUATION, "")
-
-
-def clean_first_words(quote: Column) -> Column:
-    """Array of words: lower-case, delete punctuation, split on whitespace, drop empty tokens."""
-    cleaned = _strip_punctuation(F.lower(quote))
-    return F.filter(F.split(cleaned, WHITESPACE_RUN, -1), lambda w: F.length(w) > 0)
-
-
-def split_first_words(quote: Column) -> Column:
-    """Array of words: split on whitespace, drop empty tokens, then lower-case and delete punctuation."""
-    tokens = F.filter(F.split(quote, WHITESPACE_RUN, -1), lambda w: F.length(w) > 0)
-    return F.transform(tokens, lambda w: _strip_punctuation(F.lower(w)))

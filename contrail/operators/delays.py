@@ -71,14 +71,12 @@ def flights_with_build_year(flights: DataFrame, plane_years: DataFrame) -> DataF
     a whole number above 0, or without a match, are left out. Adds ``build_year``, ``age`` and
     ``delay``.
     """
-    from contrail.operators.joins import bounded_broadcast
-
     years = (plane_years
              .where(F.col("year").rlike(r"^[0-9]+$"))
              .select(F.col("tailnum").alias("_tail"), F.col("year").try_cast("int").alias("build_year"))
              .where(F.col("build_year") > 0))
     rows = known_delays(flights)
-    joined = rows.join(bounded_broadcast(years), F.col("tail_num") == F.col("_tail"), "inner")
+    joined = rows.join(years, F.col("tail_num") == F.col("_tail"), "inner")
     return joined.drop("_tail").withColumn("age", (F.col("year") - F.col("build_year")).cast("int"))
 
 

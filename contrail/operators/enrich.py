@@ -12,24 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.flights import decimal_to_int, delay
-from contrail.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, fits_broadcast
+from contrail.operators.joins import left_join_text_key
 
 INT_COLUMNS = ["year", "month", "day_of_month", "day_of_week", "dep_time",
                "actual_elapsed_time", "crs_elapsed_time", "year_of_plane"]
 TEXT_COLUMNS = ["tail_num", "origin", "dest", "origin_state", "dest_state"]
 
-# Join keys that stand in for a null tail number in a shuffle join; no register line starts
-# with this character, so they never match.
-NULL_KEY_PREFIX = "\u0000"
-NULL_KEY_SPREAD = 4096
-
 ENRICHED_COLUMNS = ["flight_id", "year", "month", "day_of_month", "day_of_week", "dep_time",
                     "tail_num", "actual_elapsed_time", "crs_elapsed_time", "origin", "dest",
                     "year_of_plane", "origin_state", "dest_state", "delay"]
 
 
-def join_registers(flights: DataFrame, planes: DataFrame, airports: DataFrame,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_registers(flights: DataFrame, planes: DataFrame, airports: DataFrame) -> DataFrame:
     """Left joins of flights to planes (tail number) and airports (origin, dest); no fill yet.
 
     Adds ``plane_year_text`` (the register's year text, null if unmatched), ``origin_state``
@@ -40,22 +34,10 @@ def join_registers(flights: DataFrame, planes: DataFrame, airports: DataFrame,
                        "tail_num", "actual_elapsed_time", "crs_elapsed_time", "origin", "dest")
     p = planes.select(F.col("tailnum").alias("_plane_tail"), F.col("year").alias("plane_year_text"))
     states = airports.select(F.col("iata").alias("_iata"), F.col("state").alias("_state"))
-    states = bounded_broadcast(states, broadcast_rows)
-    o = states.select(F.col("_iata").alias("_o_iata"), F.col("_state").alias("origin_state"))
-    d = states.select(F.col("_iata").alias("_d_iata"), F.col("_state").alias("dest_state"))
-    if fits_broadcast(p, broadcast_rows):
-        with_planes = f.join(F.broadcast(p), F.col("tail_num") == F.col("_plane_tail"), "left")
-    else:
-        # Shuffle join: a null tail never matches, so null keys are spread over many partitions
-        # by a deterministic salt instead of all hashing to one.
-        key = F.coalesce(F.col("tail_num"),
-                         F.concat(F.lit(NULL_KEY_PREFIX), (F.col("flight_id") % NULL_KEY_SPREAD).cast("string")))
-        with_planes = (f.withColumn("_tail_key", key)
-                        .join(p, F.col("_tail_key") == F.col("_plane_tail"), "left").drop("_tail_key"))
-    joined = (with_planes
-              .join(o, F.col("origin") == F.col("_o_iata"), "left")
-              .join(d, F.col("dest") == F.col("_d_iata"), "left"))
-    return joined.drop("_plane_tail", "_o_iata", "_d_iata")
+    for end in ("origin", "dest"):
+        own = states.select(F.col("_iata").alias("_end"), F.col("_state").alias(f"{end}_state"))
+        f = left_join_text_key(f, end, own, "_end", "flight_id")
+    return left_join_text_key(f, "tail_num", p, "_plane_tail", "flight_id")
 
 
 def fill_missing(df: DataFrame, int_columns: list[str] = INT_COLUMNS,
@@ -72,14 +54,13 @@ def plane_year(text: Column) -> Column:
 
 
 def enrich_flights(flights: DataFrame, planes: DataFrame, airports: DataFrame,
-                   broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                    keep_plane_year_text: bool = False) -> DataFrame:
     """The enriched flight table: joins, fill, and ``delay``.
 
     With ``keep_plane_year_text`` the register's year text is kept as ``plane_year_text``
     (null when unmatched), which the line encoder prints verbatim.
     """
-    joined = join_registers(flights, planes, airports, broadcast_rows)
+    joined = join_registers(flights, planes, airports)
     typed = joined.withColumn("year_of_plane", plane_year(F.col("plane_year_text")))
     filled = fill_missing(typed).withColumn("delay", delay())
     cols = ENRICHED_COLUMNS + (["plane_year_text"] if keep_plane_year_text else [])

@@ -1,8 +1,7 @@
-"""Join helpers.
+"""Joins of fact rows to registers.
 
-A dimension side is broadcast only after its row count is checked against a bound. Beyond the
-bound the join stays a shuffle join, which AQE can still re-plan at runtime and split when
-keys are skewed.
+Spark picks the join from the sizes it measures, and splits partitions that a frequent key makes
+large. What it can't split are null keys, which match nothing but would all land in one task.
 """
 
 from __future__ import annotations
@@ -10,16 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast. A two-column dimension of this size stays well
-# under Spark's broadcast limits on every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A key that no register has starts with this character.
+NO_KEY = "\u0000"
+SPREAD = 4096
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; stops counting just past the bound."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when its size is within the bound, else ``df`` unchanged (shuffle join)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def left_join_text_key(rows: DataFrame, key: str, register: DataFrame, register_key: str,
+                       spread_by: str) -> DataFrame:
+    """Left join on a text key; rows without one are spread over the tasks by ``spread_by``."""
+    number = F.pmod(F.xxhash64(spread_by), F.lit(SPREAD)).cast("string")
+    return (rows.withColumn("_key", F.coalesce(F.col(key), F.concat(F.lit(NO_KEY), number)))
+                .join(register, F.col("_key") == F.col(register_key), "left").drop("_key", register_key))

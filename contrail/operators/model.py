@@ -1,7 +1,7 @@
 """Delay-risk model: which flights run slower than scheduled, learned with Spark ML.
 
-Only what is known before departure is used: calendar fields, scheduled times and duration,
-carrier, airports, their states, distance and the aircraft's build year. Actual times, delays,
+Only what is known before departure is used: weekday, scheduled hour, carrier, how busy both
+airports are and the aircraft's age. Actual times, delays,
 delay causes, cancellations and diversions never enter the features.
 """
 
@@ -9,65 +9,60 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.flights import both_elapsed_known, delay
+from contrail.operators.joins import left_join_text_key
 
-# Text features, and small-domain numbers treated as categories (one indicator per value).
-# Airport codes are left to their states: with hundreds of airports, per-airport indicators
-# overfit smaller training sets without improving the ranking on larger ones.
-CATEGORICAL = ["unique_carrier", "origin_state", "dest_state"]
-BUCKETED = ["month", "day_of_week", "dep_hour", "arr_hour"]
-NUMERIC = ["crs_elapsed_time", "distance", "build_year", "has_build_year"]
-
-
-def model_rows(flights: DataFrame, airports: DataFrame, plane_years: DataFrame) -> DataFrame:
-    """Flights with both elapsed times, their label (delay > 0) and pre-departure features."""
-    from contrail.operators.joins import bounded_broadcast
-
-    states = bounded_broadcast(airports.select(F.col("iata").alias("_iata"), F.col("state").alias("_st")))
-    years = bounded_broadcast(plane_years.select(
-        F.col("tailnum").alias("_tail"), F.col("year").alias("_year_text")))
-    rows = (flights.where(both_elapsed_known())
-            .withColumn("label", (delay() > 0).cast("double"))
-            .join(states.select(F.col("_iata").alias("_o"), F.col("_st").alias("origin_state")),
-                  F.col("origin") == F.col("_o"), "left")
-            .join(states.select(F.col("_iata").alias("_d"), F.col("_st").alias("dest_state")),
-                  F.col("dest") == F.col("_d"), "left")
-            .join(years, F.col("tail_num") == F.col("_tail"), "left"))
-    build = F.when(F.col("_year_text").rlike(r"^[0-9]+$"), F.col("_year_text").try_cast("int"))
-    build = F.when(build > 0, build)
-    return rows.select(
-        "flight_id", "year", "label",
-        *[F.coalesce(F.col(c), F.lit("?")).alias(c) for c in CATEGORICAL],
-        F.col("month").cast("double").alias("month"),
-        F.col("day_of_month").cast("double").alias("day_of_month"),
-        F.col("day_of_week").cast("double").alias("day_of_week"),
-        F.floor(F.col("crs_dep_time") / 100).cast("double").alias("dep_hour"),
-        F.floor(F.col("crs_arr_time") / 100).cast("double").alias("arr_hour"),
-        F.col("crs_elapsed_time").cast("double").alias("crs_elapsed_time"),
-        F.col("distance").cast("double").alias("distance"),
-        F.coalesce(build, F.lit(0)).cast("double").alias("build_year"),
-        build.isNotNull().cast("double").alias("has_build_year"),
-    )
-
-
-def delay_risk_pipeline(reg_param: float = 0.3, max_iter: int = 50, categorical: list[str] = CATEGORICAL,
-                        bucketed: list[str] = BUCKETED, numeric: list[str] = NUMERIC) -> Pipeline:
-    """Logistic regression on one-hot categories and standardised numbers."""
-    cats = categorical + bucketed
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
-    onehot = OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
-                           handleInvalid="keep")
-    numbers = VectorAssembler(inputCols=numeric, outputCol="_numbers", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="_numbers", outputCol="_scaled", withMean=True, withStd=True)
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["_scaled"], outputCol="features")
-    lr = LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param,
-                            elasticNetParam=0.0, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, onehot, numbers, scaler, assembler, lr])
+CATEGORICAL = ["unique_carrier", "day_of_week"]
+NUMERIC = ["dep_hour", "plane_age", "origin_share", "dest_share"]
+
+
+def airport_shares(flights: DataFrame, end: str) -> DataFrame:
+    """``(_end, <end>_share)``: the share of flights that leave from or go to each airport."""
+    total = flights.agg(F.count(F.lit(1)).alias("_all"))
+    counts = flights.groupBy(F.col(end).alias("_end")).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select("_end", (F.col("_n") / total.scalar()).alias(f"{end}_share"))
+
+
+def model_rows(flights: DataFrame, plane_years: DataFrame, train_years: list[int]) -> DataFrame:
+    """Flights with both elapsed times, their label (delay > 0) and pre-departure features.
+
+    How busy an airport is comes from the flights of the training years. Missing numbers take the
+    mean of the column.
+    """
+    rows = flights.where(both_elapsed_known()).select(
+        "flight_id", "year", (delay() > 0).cast("double").alias("label"), "tail_num", "origin", "dest",
+        F.coalesce("unique_carrier", F.lit("?")).alias("unique_carrier"),
+        F.col("day_of_week").cast("string").alias("day_of_week"),
+        F.floor(F.col("crs_dep_time") / 100).cast("double").alias("dep_hour"))
+    for end in ("origin", "dest"):
+        shares = airport_shares(rows.where(F.col("year").isin(*train_years)), end)
+        rows = left_join_text_key(rows, end, shares, "_end", "flight_id")
+    build = F.when(F.col("year").rlike(r"^[0-9]+$"), F.col("year").try_cast("int"))
+    years = plane_years.select(F.col("tailnum").alias("_tail"), F.when(build > 0, build).alias("_built"))
+    rows = left_join_text_key(rows, "tail_num", years, "_tail", "flight_id")
+    return rows.select("flight_id", "year", "label", *CATEGORICAL, "dep_hour",
+                       (F.col("year") - F.col("_built")).cast("double").alias("plane_age"),
+                       F.coalesce("origin_share", F.lit(0.0)).alias("origin_share"),
+                       F.coalesce("dest_share", F.lit(0.0)).alias("dest_share"))
+
+
+def delay_risk_pipeline(reg_param: float = 0.1) -> Pipeline:
+    """Logistic regression on one-hot categories and numbers.
+
+    Features and penalty are those that ranked the flights of 2006 best when trained on 2005.
+    """
+    index, hot = [f"{c}_index" for c in CATEGORICAL], [f"{c}_hot" for c in CATEGORICAL]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=CATEGORICAL, outputCols=index, handleInvalid="keep"),
+        OneHotEncoder(inputCols=index, outputCols=hot, handleInvalid="keep"),
+        Imputer(inputCols=NUMERIC, outputCols=NUMERIC),
+        VectorAssembler(inputCols=[*hot, *NUMERIC], outputCol="features"),
+        LogisticRegression(labelCol="label", featuresCol="features", regParam=reg_param)])
 
 
 def fit_delay_risk(rows: DataFrame, train_years: list[int]) -> PipelineModel:
@@ -75,5 +70,5 @@ def fit_delay_risk(rows: DataFrame, train_years: list[int]) -> PipelineModel:
 
 
 def score_delay_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    scored = model.transform(rows)
-    return scored.select("flight_id", vector_to_array("probability")[1].alias("probability"))
+    """``(flight_id, label, probability)``."""
+    return model.transform(rows).select("flight_id", "label", vector_to_array("probability")[1].alias("probability"))

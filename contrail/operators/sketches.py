@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,39 +12,15 @@ def approx_distinct_tails_by_month(flights: DataFrame, rsd: float = 0.01) -> Dat
                    .agg(F.approx_count_distinct("tail_num", rsd).cast("double").alias("tails_estimate")))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over batches of tokens.
-
-    Each Arrow batch is counted with pandas, added to the summary, and whenever the summary
-    holds more than ``counters`` words, the (counters+1)-th largest count is subtracted from all
-    and non-positive entries dropped. Every word's summary count undercounts by at most
-    n / (counters + 1) for the n tokens of the partition.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            summary = summary.add(pdf["word"].value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(object), "count": summary.values.astype("int64")})
-
-    return summarize
-
-
-def frequent_words(tokens: DataFrame, support: float = 0.005, counters: int = 4000) -> DataFrame:
-    """Words making up at least a share ``support`` of all tokens, with approximate counts.
+def frequent_words(tokens: DataFrame, support: float = 0.005, tracked: int = 65_536) -> DataFrame:
+    """``(word, count_estimate)``: words that make up a share ``support`` of all tokens or more.
 
-    Per-partition Misra-Gries summaries (at most ``counters`` entries each) are merged by adding
-    counts. For T tokens, a word's merged estimate lies between its true count minus
-    T / (counters + 1) and its true count, so reporting every estimate of at least
-    (support - 1 / (counters + 1)) * T finds every word at or above ``support``. Memory per task
-    is bounded by ``counters`` plus one Arrow batch. The token total T comes from a plain count
-    of the tokens (a scalar subquery that stays in the JVM), so the Python pass runs once.
+    One aggregation counts the tokens and keeps a sketch of the most frequent ones, which tracks
+    ``tracked`` words at most. Its counts are off by less than 4 / ``tracked`` of all tokens, so
+    words within that of ``support`` are reported too.
     """
-    summaries = tokens.select("word").mapInPandas(_misra_gries(counters), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    total = tokens.select(F.count(F.lit(1)))
-    threshold = (support - 1.0 / (counters + 1)) * total.scalar()
-    return (merged.where(F.col("count") >= threshold)
-                  .select("word", F.col("count").cast("long").alias("count_estimate")))
+    most = int(1 / support) + 1
+    found = tokens.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(word, {2 * most}, {tracked})").alias("top"))
+    return (found.select("total", F.explode("top").alias("t"))
+                 .where(F.col("t.count") >= (support - 4 / tracked) * F.col("total"))
+                 .select(F.col("t.item").alias("word"), F.col("t.count").alias("count_estimate")))

@@ -99,7 +99,8 @@ _NUM = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def _int(i: int) -> str:
-    return f"TRY_CAST(TRUNC(TRY_CAST(f[{i}] AS DOUBLE)) AS INTEGER)"
+    number = f"TRY_CAST(f[{i}] AS DOUBLE)"
+    return f"CASE WHEN {number} IS NOT NULL THEN CAST(TRUNC(GREATEST(-2147483648, LEAST(2147483647, {number}))) AS INTEGER) END"
 
 
 DECODED_FEED_CTE = f"""

@@ -52,10 +52,11 @@ def enrich_flight_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch feeder: enriched flights as 13-field lines, written to a text folder."""
     enriched = enrich_flights(read_flights(spark, data_dir), read_planes(spark, data_dir),
                               read_airports(spark, data_dir), keep_plane_year_text=True)
-    lines = encode_lines(enriched)
     out = fresh_folder(spark, "flight-feed")
-    lines.select("value").write.mode("overwrite").text(out)
-    return lines
+    encode_lines(enriched).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    rows.select("value").write.text(f"{out}/lines")
+    return rows
 
 
 ENRICH_FLIGHT_FEED_SQL = """
@@ -157,12 +158,10 @@ DIMENSION_COLUMNS = ["tailnum", "line_no", "manufacturer", "model", "engine_type
 def upsert_plane_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge register lines into a stored aircraft dimension; the newest line per tail wins.
 
-    Short lines (no year) are skipped. The merge is applied twice, the second time with the same
-    lines, to show that repeating a merge changes nothing.
+    Short lines (no year) are skipped. Merging the same lines again changes nothing.
     """
     table = fresh_folder(spark, "plane-dimension")
     incoming = read_planes(spark, data_dir).where(F.col("year").isNotNull()).select(*DIMENSION_COLUMNS)
-    merge_newest(spark, table, incoming, ["tailnum"], "line_no")
     version = merge_newest(spark, table, incoming, ["tailnum"], "line_no")
     return spark.read.parquet(stored.version_path(table, version))
 

@@ -9,7 +9,7 @@ from contrail.operators import words
 from contrail.operators.sketches import frequent_words
 from contrail.plans.oracle_sql import CLEAN_FIRST_TOKENS_CTE
 from contrail.session import fresh_folder
-from contrail.sources.csv_files import read_quotes_csv, write_quotes_csv
+from contrail.sources.csv_files import null_marker, read_quotes_csv, write_quotes_csv
 from contrail.sources.tables import read_quotes
 
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("count", LongType())])
@@ -24,7 +24,7 @@ def write_word_counts(counts: DataFrame, path: str) -> None:
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(WORD_COUNT_SCHEMA).option("header", False).option("escape", '"')
-            .option("nullValue", "\u0000").csv(path))
+            .option("nullValue", null_marker()).csv(path))
 
 
 def word_count_clean_first_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,9 +18,14 @@ from pyspark.sql.types import StructType
 
 from contrail.sources.schemas import FLIGHTS, PLANES, QUOTES_CSV
 
-# A null is written as an unquoted empty field and an empty string as "". Reading with a null
-# marker that never occurs in text keeps the two apart.
-_READ_NULL_MARKER = "\u0000"
+
+def null_marker() -> str:
+    """A text that reads as null. It is made anew for every read, so no stored text equals it.
+
+    A null is written as an unquoted empty field and an empty string as "". With the default
+    marker, the empty string, both would read as null.
+    """
+    return f"null-{uuid.uuid4().hex}"
 
 
 def write_quotes_csv(quotes: DataFrame, path: str) -> None:
@@ -31,9 +37,12 @@ def write_quotes_csv(quotes: DataFrame, path: str) -> None:
 
 
 def read_quotes_csv(spark: SparkSession, path: str, schema: StructType = QUOTES_CSV) -> DataFrame:
-    """Read headerless quote CSV with a declared schema; quoted line breaks are supported."""
+    """Read headerless quote CSV with a declared schema; quoted line breaks are supported.
+
+    Because of those, a file is read by one task: keep large collections in many files.
+    """
     return (spark.read.schema(schema).option("header", False).option("escape", '"')
-            .option("multiLine", True).option("nullValue", _READ_NULL_MARKER).csv(path))
+            .option("multiLine", True).option("nullValue", null_marker()).csv(path))
 
 
 def write_flights_csv_by_year(flights: DataFrame, path: str, files_per_year: int = 1,
@@ -105,4 +114,4 @@ def write_plane_register(planes: DataFrame, path: str, files: int = 1) -> None:
 def read_plane_register(spark: SparkSession, path: str, schema: StructType = PLANES) -> DataFrame:
     """Read the headed register with a declared schema; short lines give nulls."""
     return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("mode", "PERMISSIVE").option("nullValue", _READ_NULL_MARKER).csv(path))
+            .option("mode", "PERMISSIVE").option("nullValue", null_marker()).csv(path))

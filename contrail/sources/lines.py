@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contrail.sources.csv_files import null_marker
+
 
 def read_flight_lines(spark: SparkSession, path: str, streaming: bool = False,
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,7 +51,7 @@ def register_csv_table(spark: SparkSession, name: str, path: str, schema: Struct
                        header: bool = False) -> DataFrame:
     """Register comma-separated files as a temporary table ``name`` and return it."""
     (spark.read.schema(schema).option("header", header).option("escape", '"').option("multiLine", True)
-        .option("nullValue", "\u0000").csv(path).createOrReplaceTempView(name))
+        .option("nullValue", null_marker()).csv(path).createOrReplaceTempView(name))
     return spark.table(name)
 
 

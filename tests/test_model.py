@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators.model import CATEGORICAL, BUCKETED, NUMERIC, fit_delay_risk, model_rows, score_delay_risk
+from contrail.operators.model import CATEGORICAL, NUMERIC, fit_delay_risk, model_rows, score_delay_risk
 from contrail.operators.quality import plane_year_lookup
-from contrail.sources.tables import read_airports, read_flights, read_planes
+from contrail.sources.tables import read_flights, read_planes
 from conftest import data_dir
 
 FORBIDDEN = {"arr_time", "dep_time", "actual_elapsed_time", "air_time", "arr_delay", "dep_delay",
@@ -25,16 +26,15 @@ def auc(labels, scores) -> float:
     return (ranks[labels == 1].sum() - pos * (pos + 1) / 2) / (pos * neg)
 
 
-def test_model_quality_and_holdout(spark, tmp_folder):
-    folder = data_dir("sf0.01")
-    rows = model_rows(read_flights(spark, folder), read_airports(spark, folder),
-                      plane_year_lookup(read_planes(spark, folder))).cache()
-    assert not FORBIDDEN & set(CATEGORICAL + BUCKETED + NUMERIC)
+@pytest.mark.parametrize("name", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_model_quality_and_holdout(spark, tmp_folder, name):
+    folder = data_dir(name)
+    rows = model_rows(read_flights(spark, folder), plane_year_lookup(read_planes(spark, folder)), [2005, 2006]).cache()
+    assert not FORBIDDEN & set(CATEGORICAL + NUMERIC)
     model = fit_delay_risk(rows.where(F.col("year") < 2007), [2005, 2006])
     model.write().overwrite().save(f"{tmp_folder}/model")
     assert os.path.isdir(f"{tmp_folder}/model/stages")
-    scored = score_delay_risk(model, rows.where(F.col("year") == 2007)).join(
-        rows.select("flight_id", "label"), "flight_id").toPandas()
+    scored = score_delay_risk(model, rows.where(F.col("year") == 2007)).toPandas()
     assert scored.probability.between(0, 1).all()
     assert auc(scored.label, scored.probability) >= 0.62
 

@@ -79,10 +79,16 @@ def test_aircraft_day_lookup_matches_filter(spark):
     assert got.count() == same.count()
 
 
-def test_shuffle_join_path_matches_broadcast(spark):
+def test_enrichment_without_broadcasting(spark):
     f = data_dir("odd")
     args = (read_flights(spark, f), read_planes(spark, f), read_airports(spark, f))
-    assert rows(enrich_flights(*args, broadcast_rows=0)) == rows(enrich_flights(*args))
+    want = rows(enrich_flights(*args))
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows(enrich_flights(*args)) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
 
 
 def test_airports_from_printed_chains(spark):

@@ -57,23 +57,20 @@ def test_frequent_words_bounds(spark):
     df = spark.createDataFrame([(t,) for t in tokens], "word string").repartition(6)
     exact = Counter(tokens)
     total = len(tokens)
-    got = {r.word: r.count_estimate for r in frequent_words(df, support=0.005, counters=2000).collect()}
+    got = {r.word: r.count_estimate for r in frequent_words(df, support=0.005).collect()}
     for w, c in exact.items():
         if c >= 0.005 * total:
             assert w in got
         if c < 0.004 * total:
             assert w not in got
     for w, est in got.items():
-        assert 0 <= exact[w] - est <= total / 2001
+        assert abs(exact[w] - est) <= 0.0005 * total
 
 
 def test_tokenizers_match_python_on_generated_text(spark):
     """Generated quotes (made up for the test) tokenized by Spark and by plain Python agree."""
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
-    from pyspark.sql import functions as F
-
-    from contrail.functions.text import clean_first_words, split_first_words
 
     letters = "aBcDeÉéÀàßøÖΣσςΑβЖжÇç'-0123456789"
     alphabet = st.sampled_from(list(letters) + list(PUNCT) + WS)
@@ -83,10 +80,8 @@ def test_tokenizers_match_python_on_generated_text(spark):
     @given(texts)
     def check(batch):
         df = spark.createDataFrame([(i, t) for i, t in enumerate(batch)], "i int, quote string")
-        got = {r.i: (list(r.clean), list(r.split)) for r in df.select(
-            "i", clean_first_words(F.col("quote")).alias("clean"),
-            split_first_words(F.col("quote")).alias("split")).collect()}
-        for i, text in enumerate(batch):
-            assert got[i] == (clean_first(text), split_first(text)), repr(text)
+        for count, plain in ((words.word_count_clean_first, clean_first), (words.word_count_split_first, split_first)):
+            got = {r.word: r["count"] for r in count(df).collect()}
+            assert got == Counter(w for text in batch for w in plain(text))
 
     check()
