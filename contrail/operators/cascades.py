@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.flights import is_placeholder_tail
+from contrail.functions.flights import flight_date, is_placeholder_tail
 from contrail.functions.legs import chain_airports, chain_links, chain_text, first_break, is_chain
 
 DAY_KEYS = ["tail_num", "year", "month", "day_of_month"]
@@ -101,10 +101,36 @@ def cascade_airport_counts(cascades: DataFrame) -> DataFrame:
     return airports.groupBy("year", "airport").agg(F.count(F.lit(1)).alias("cascades"))
 
 
+def cascade_length_by_airport(cascades: DataFrame) -> DataFrame:
+    """Per year and airport: the cascades that touch it, their legs in all, and the average length."""
+    airports = cascades.select("year", "n_legs", F.explode(chain_airports(F.col("legs"))).alias("airport"))
+    return (airports.groupBy("year", "airport")
+                    .agg(F.count(F.lit(1)).alias("cascades"), F.sum(F.col("n_legs").cast("long")).alias("legs"))
+                    .withColumn("avg_length", F.col("legs") / F.col("cascades")))
+
+
+def overnight_cascades(enriched: DataFrame, minutes: int = DEFAULT_MINUTES) -> DataFrame:
+    """Chains over two consecutive days of one aircraft, with legs on both.
+
+    A day's legs are settled and ordered first. Each day then goes out twice, as the first day of a
+    pair and as the second of the pair before, so one grouping brings the pairs together.
+    """
+    days = (daily_itineraries(delayed_legs(enriched, minutes)).withColumn("date", flight_date())
+            .where("date is not null"))
+    pairs = days.select("tail_num", "legs", F.explode(F.array(
+        F.struct(F.col("date").alias("first"), F.lit(0).alias("part")),
+        F.struct(F.date_sub("date", 1).alias("first"), F.lit(1).alias("part")))).alias("p"))
+    both = (pairs.groupBy("tail_num", "p.first").agg(F.array_sort(F.collect_list(F.struct("p.part", "legs"))).alias("days"))
+                 .where(F.size("days") == 2).withColumn("legs", F.flatten("days.legs")).where(is_chain(F.col("legs"))))
+    return both.select("tail_num", F.year("first").alias("year"), F.month("first").alias("month"),
+                       F.dayofmonth("first").alias("day_of_month"), F.size("legs").alias("n_legs"),
+                       chain_text(F.col("legs")).alias("result"))
+
+
 def cascade_airports_from_text(lines: DataFrame) -> DataFrame:
-    """Airports of stored cascade lines: tokens of ``result`` that are neither empty nor integers."""
+    """Airports of stored cascade lines: tokens of ``result`` but empty ones and the delays, which are negative."""
     tokens = F.split(F.col("result"), " ")
-    codes = F.array_distinct(F.filter(tokens, lambda t: (F.length(t) > 0) & ~t.rlike(r"^-?[0-9]+$")))
+    codes = F.array_distinct(F.filter(tokens, lambda t: (F.length(t) > 0) & ~t.rlike(r"^-[0-9]+\z")))
     return lines.select("year", F.explode(codes).alias("airport"))
 
 

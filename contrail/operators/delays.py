@@ -6,10 +6,10 @@ so partial results (per window, per load) merge exactly by adding sums and count
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.flights import age_class, both_elapsed_known, delay
+from contrail.functions.flights import age_class, both_elapsed_known, delay, is_placeholder_tail
 
 
 def delay_totals(df: DataFrame, *keys: str, delay_col: str = "delay") -> DataFrame:
@@ -115,3 +115,40 @@ def approx_delay_quantiles_by_weekday(flights: DataFrame, accuracy: int = 10_000
             .agg(F.count(F.lit(1)).alias("flights"), q.alias("_q"))
             .select("day_of_week", "flights", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90")))
+
+
+CAUSES = ["carrier", "weather", "nas", "security", "late_aircraft"]
+LATE_MINUTES = 15
+
+
+def delay_cause_report(flights: DataFrame) -> DataFrame:
+    """Cancellations, late arrivals and delay minutes by cause per carrier and month, with totals.
+
+    ``flights`` has one row per flight. Totals stand in the same table, the columns they sum over
+    null: per carrier and year, per carrier, and one for all flights. Months are counted first;
+    the rollup then adds up those few rows.
+    """
+    keys = ["unique_carrier", "year", "month"]
+    one = {"flights": F.lit(1), "cancelled": (F.col("cancelled") == 1).cast("int"), "diverted": (F.col("diverted") == 1).cast("int"),
+           "late_arrivals": (F.col("arr_delay") >= LATE_MINUTES).cast("int"), **{f"{c}_minutes": F.col(f"{c}_delay") for c in CAUSES}}
+    months = flights.groupBy(*keys).agg(*[F.sum(F.coalesce(v, F.lit(0)).cast("long")).alias(k) for k, v in one.items()])
+    return months.rollup(*keys).agg(*[F.sum(k).alias(k) for k in one])
+
+
+def delay_spread_by_airport(flights: DataFrame) -> DataFrame:
+    """How often a late arrival is followed by a late departure of the same aircraft, per airport.
+
+    ``flights`` has one row per flight. A turnaround is two flights of an aircraft in a row on one
+    day where the second leaves from where the first landed.
+    """
+    known = flights.where(~is_placeholder_tail("tail_num") & F.col("dep_delay").isNotNull() & F.col("arr_delay").isNotNull())
+    day = Window.partitionBy("tail_num", "year", "month", "day_of_month").orderBy("crs_dep_time", "flight_id")
+    turns = (known.select("origin", (F.col("dep_delay") >= LATE_MINUTES).alias("out"),
+                          F.lag("dest").over(day).alias("airport"), (F.lag("arr_delay").over(day) >= LATE_MINUTES).alias("in"))
+                  .where("airport = origin"))
+    counts = turns.groupBy("airport").agg(
+        F.count(F.lit(1)).alias("turnarounds"), F.count_if("in").alias("late_arrivals"),
+        F.count_if("out").alias("late_departures"), F.count_if(F.col("in") & F.col("out")).alias("late_both"))
+    return (counts.withColumn("share_after_late", F.try_divide("late_both", "late_arrivals"))
+                  .withColumn("share_after_on_time", F.try_divide(F.col("late_departures") - F.col("late_both"),
+                                                                  F.col("turnarounds") - F.col("late_arrivals"))))

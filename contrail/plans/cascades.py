@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from contrail.operators import cascades as ops
 from contrail.operators.quality import aircraft_day_lookup as aircraft_day_lookup_op
 from contrail.plans.flights import load_enriched
-from contrail.plans.oracle_sql import ENRICHED_CTE, cascades_cte
+from contrail.plans.oracle_sql import ENRICHED_CTE, FEED_CASCADES_CTE, cascades_cte
+from contrail.plans.streams import run_cascading_delays
+from contrail.session import fresh_folder
 from contrail.sources.tables import read_flights
 
 ITINERARY_COLUMNS = ["tail_num", "year", "month", "day_of_month", "n_legs", "legs"]
@@ -205,3 +207,67 @@ def cascade_airport_components_by_year(spark: SparkSession, data_dir: str) -> Da
 
     links = ops.cascade_link_counts(_cascades(spark, data_dir)).checkpoint()
     return components_by_year(links).select("year", F.col("node").alias("airport"), "component", "size")
+
+
+def cascade_length_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and airport, how long the cascades are that touch it."""
+    return ops.cascade_length_by_airport(_cascades(spark, data_dir))
+
+
+CASCADE_LENGTH_BY_AIRPORT_SQL = _AIRPORTS_CTE + """
+SELECT t.year, airport, CAST(COUNT(*) AS BIGINT) AS cascades, CAST(SUM(n_legs) AS BIGINT) AS legs,
+       SUM(n_legs) / COUNT(*) AS avg_length
+FROM touched t JOIN cascades c USING (tail_num, year, month, day_of_month) GROUP BY 1, 2
+"""
+
+
+def overnight_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of delayed legs that run over two consecutive days."""
+    return ops.overnight_cascades(load_enriched(spark, data_dir))
+
+
+OVERNIGHT_CASCADES_SQL = cascades_cte("delay <= -15") + """
+, dated AS (
+  SELECT *, TRY_CAST(printf('%04d-%02d-%02d', year, month, day_of_month) AS DATE) AS dt FROM firsts
+), paired AS (
+  SELECT tail_num, dt AS first, * EXCLUDE (tail_num) FROM dated WHERE dt IS NOT NULL
+  UNION ALL SELECT tail_num, dt - 1 AS first, * EXCLUDE (tail_num) FROM dated WHERE dt IS NOT NULL
+), ordered AS (
+  SELECT *, LAG(dest) OVER (PARTITION BY tail_num, first ORDER BY dt, dep_time) AS before FROM paired
+)
+SELECT tail_num, CAST(YEAR(first) AS INTEGER) AS year, CAST(MONTH(first) AS INTEGER) AS month,
+       CAST(DAY(first) AS INTEGER) AS day_of_month, CAST(COUNT(*) AS INTEGER) AS n_legs,
+       STRING_AGG(origin || ' ' || dest || ' ' || CAST(delay AS VARCHAR) || ' ', '' ORDER BY dt, dep_time) AS result
+FROM ordered GROUP BY tail_num, first
+HAVING COUNT(DISTINCT dt) = 2 AND COUNT(CASE WHEN before <> origin THEN 1 END) = 0
+"""
+
+
+def airport_report_from_cascade_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the ten airports that most lines of the streamed cascade job name."""
+    work = fresh_folder(spark, "cascade-lines")
+    run_cascading_delays(spark, data_dir, work)
+    return report_from_lines(spark, f"{work}/lines")
+
+
+def report_from_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The airport report from stored ``tail_num,year,month,day_of_month,result`` lines.
+
+    A tail number or airport code may hold commas; the three numbers tell where the result starts.
+    """
+    line = r"(?s)^.*?,(-?\d+),-?\d+,-?\d+,(.*)$"
+    rows = spark.read.text(path).select(F.regexp_extract("value", line, 1).cast("int").alias("year"),
+                                        F.regexp_extract("value", line, 2).alias("result"))
+    counts = ops.cascade_airports_from_text(rows).groupBy("year", "airport").agg(F.count(F.lit(1)).alias("cascades"))
+    return ops.top_cascade_airports(counts)
+
+
+AIRPORT_REPORT_FROM_CASCADE_LINES_SQL = FEED_CASCADES_CTE + """
+, named AS (SELECT DISTINCT tail_num, year, month, day_of_month, UNNEST(string_split(result, ' ')) AS airport FROM cascades),
+counts AS (
+  SELECT year, airport, CAST(COUNT(*) AS BIGINT) AS cascades FROM named
+  WHERE airport <> '' AND NOT regexp_full_match(airport, '-[0-9]+') GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT year, CAST(ROW_NUMBER() OVER (PARTITION BY year ORDER BY cascades DESC, airport) AS INTEGER) AS rank, airport, cascades
+  FROM counts) WHERE rank <= 10
+"""

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from contrail.functions.flights import weekday_name
 from contrail.operators import delays, traffic
 from contrail.operators.enrich import enrich_flights
+from contrail.operators.quality import dedupe_flights
 from contrail.operators.quality import plane_year_lookup as plane_year_lookup_op
 from contrail.plans.oracle_sql import (ENRICHED_CTE, KNOWN_DELAYS_CTE, PLANE_YEARS_CTE,
                                        STATE_MONTH_TRAFFIC_CTE)
+from contrail.sources.schemas import FLIGHTS
 from contrail.sources.tables import read_airports, read_flights, read_planes
 
 
@@ -300,3 +302,45 @@ FROM pairs c LEFT JOIN pairs p
   ON p.origin_state = c.origin_state AND p.dest_state = c.dest_state
  AND p.year * 12 + p.month = c.year * 12 + c.month - 1
 """
+
+
+def delay_cause_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where delay minutes come from, per carrier and month, with totals."""
+    return delays.delay_cause_report(dedupe_flights(read_flights(spark, data_dir)))
+
+
+_ONE_COPY_CTE = ("WITH one AS (SELECT MIN(flight_id) AS flight_id, * EXCLUDE (flight_id, received_at) FROM flights GROUP BY "
+                 + ", ".join(c for c in FLIGHTS.names if c not in ("flight_id", "received_at")) + ")")
+
+DELAY_CAUSE_REPORT_SQL = _ONE_COPY_CTE + """
+SELECT unique_carrier, year, month, CAST(COUNT(*) AS BIGINT) AS flights,
+       COUNT(*) FILTER (cancelled = 1) AS cancelled, COUNT(*) FILTER (diverted = 1) AS diverted,
+       COUNT(*) FILTER (arr_delay >= 15) AS late_arrivals,
+       CAST(COALESCE(SUM(carrier_delay), 0) AS BIGINT) AS carrier_minutes,
+       CAST(COALESCE(SUM(weather_delay), 0) AS BIGINT) AS weather_minutes,
+       CAST(COALESCE(SUM(nas_delay), 0) AS BIGINT) AS nas_minutes,
+       CAST(COALESCE(SUM(security_delay), 0) AS BIGINT) AS security_minutes,
+       CAST(COALESCE(SUM(late_aircraft_delay), 0) AS BIGINT) AS late_aircraft_minutes
+FROM one GROUP BY ROLLUP (unique_carrier, year, month) HAVING COUNT(*) > 0
+"""
+
+
+def delay_spread_by_airport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether late arrivals at an airport make the next departure late."""
+    return delays.delay_spread_by_airport(dedupe_flights(read_flights(spark, data_dir)))
+
+
+DELAY_SPREAD_BY_AIRPORT_SQL = _ONE_COPY_CTE + """
+, flown AS (
+  SELECT *, LAG(dest) OVER w AS airport, LAG(arr_delay) OVER w >= 15 AS late_in, dep_delay >= 15 AS late_out
+  FROM one WHERE tail_num NOT IN ('0', '000000') AND dep_delay IS NOT NULL AND arr_delay IS NOT NULL
+  WINDOW w AS (PARTITION BY tail_num, year, month, day_of_month ORDER BY crs_dep_time, flight_id)
+), counts AS (
+  SELECT airport, COUNT(*) AS turnarounds, COUNT(*) FILTER (late_in) AS late_arrivals,
+         COUNT(*) FILTER (late_out) AS late_departures, COUNT(*) FILTER (late_in AND late_out) AS late_both
+  FROM flown WHERE airport = origin GROUP BY 1
+)
+SELECT *, late_both / NULLIF(late_arrivals, 0) AS share_after_late,
+       (late_departures - late_both) / NULLIF(turnarounds - late_arrivals, 0) AS share_after_on_time
+FROM counts
+"""

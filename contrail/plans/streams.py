@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail.operators.delays import merge_delay_totals
 from contrail.operators.enrich import encode_lines, enrich_flights
@@ -19,10 +20,10 @@ from contrail.plans.oracle_sql import (CLEAN_FIRST_TOKENS_CTE, DECODED_FEED_CTE,
 from contrail.plans.records import ENRICH_FLIGHT_FEED_SQL
 from contrail.session import fresh_folder
 from contrail.sources import stored
-from contrail.sources.tables import read_airports, read_planes
+from contrail.sources.tables import read_airports, read_feed_lines, read_planes
 from contrail.streaming import jobs
-from contrail.streaming.decode import decode_feed_stream, decoded_stream
-from contrail.streaming.sources import create_control, run_available, signal_end_of_input, table_stream
+from contrail.streaming.decode import arriving_rows, decode_feed_stream, decoded_stream, quarantine_table
+from contrail.streaming.sources import create_control, read_batches, run_available, signal_end_of_input, table_stream
 
 
 def _decode(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None,
@@ -36,11 +37,18 @@ def _decode(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger
     return path
 
 
-def _latest(spark: SparkSession, table: str) -> DataFrame:
-    version = stored.latest_version(spark, table)
-    if version is None:
-        raise RuntimeError(f"no complete version of {table}")
-    return spark.read.parquet(stored.version_path(table, version))
+def _totals(spark: SparkSession, totals, keys: list[str], data_dir: str, work: str, max_files_per_trigger: int | None,
+            decoded: str | None, line) -> DataFrame:
+    """Bring the stored totals ``work/result`` and their lines up to date with the feed."""
+    decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
+    running = totals(decoded_stream(spark, decoded, max_files_per_trigger))
+    jobs.upsert_totals(running, keys, f"{work}/result", f"{work}/checkpoints/totals", line, f"{work}/lines")
+    return stored.read_stored(spark, f"{work}/result", running.schema)
+
+
+# Chain-test results of aircraft-days, as the cascade job logs them.
+VERDICTS = (StructType().add("tail_num", "string").add("year", "integer").add("month", "integer")
+            .add("day_of_month", "integer").add("n_legs", "integer").add("is_chain", "boolean").add("result", "string"))
 
 
 # ---------------------------------------------------------------- whole-stream jobs
@@ -48,11 +56,8 @@ def _latest(spark: SparkSession, table: str) -> DataFrame:
 def run_best_day_of_week(spark: SparkSession, data_dir: str, work: str,
                          max_files_per_trigger: int | None = None, decoded: str | None = None) -> DataFrame:
     """Q1 over the feed: stored totals in ``work/result``, ``day,avg`` lines in ``work/lines``."""
-    decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
-    table = f"{work}/result"
-    jobs.upsert_totals(jobs.weekday_totals(decoded_stream(spark, decoded)), ["day_of_week"], table,
-                       f"{work}/checkpoints/totals", jobs.average_line("day_of_week"), f"{work}/lines")
-    return _latest(spark, table).select("day_of_week", "delay_sum", "flights", "avg_delay")
+    return _totals(spark, jobs.weekday_totals, ["day_of_week"], data_dir, work, max_files_per_trigger, decoded,
+                   jobs.average_line("day_of_week"))
 
 
 def best_day_of_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +67,8 @@ def best_day_of_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_older_planes_delay(spark: SparkSession, data_dir: str, work: str,
                            max_files_per_trigger: int | None = None, decoded: str | None = None) -> DataFrame:
-    decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
-    table = f"{work}/result"
-    jobs.upsert_totals(jobs.age_class_totals(decoded_stream(spark, decoded)), ["age_class"], table,
-                       f"{work}/checkpoints/totals", jobs.average_line("age_class"), f"{work}/lines")
-    return _latest(spark, table).select("age_class", "delay_sum", "flights", "avg_delay")
+    return _totals(spark, jobs.age_class_totals, ["age_class"], data_dir, work, max_files_per_trigger, decoded,
+                   jobs.average_line("age_class"))
 
 
 BEST_DAY_OF_WEEK_JOB_SQL = DECODED_FEED_CTE + """
@@ -92,11 +94,8 @@ FROM decoded WHERE year_of_plane > 0 GROUP BY 1
 def run_state_traffic(spark: SparkSession, data_dir: str, work: str,
                       max_files_per_trigger: int | None = None, decoded: str | None = None) -> DataFrame:
     """Q3 over the feed, merged into the stored (year, month, state) table ``work/result``."""
-    decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
-    table = f"{work}/result"
-    jobs.upsert_totals(jobs.state_totals(decoded_stream(spark, decoded)), ["year", "month", "state"], table,
-                       f"{work}/checkpoints/totals", jobs.traffic_line, f"{work}/lines")
-    return _latest(spark, table).select("year", "month", "state", "flights")
+    return _totals(spark, jobs.state_totals, ["year", "month", "state"], data_dir, work, max_files_per_trigger, decoded,
+                   jobs.traffic_line)
 
 
 def state_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +123,16 @@ def run_cascading_delays(spark: SparkSession, data_dir: str, work: str,
                          max_files_per_trigger: int | None = None, decoded: str | None = None) -> DataFrame:
     """Q4 over the feed: the aircraft-days each batch touches are rebuilt and re-tested.
 
-    Legs go to a log partitioned by flight month (``work/legs``) and each batch appends the
+    Legs go to a log partitioned by flight date (``work/legs``) and each batch appends the
     verdicts of the days it touched to ``work/days``; a day's current verdict is its newest row,
     and cascades are the days that pass.
     """
     decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
     log = f"{work}/days"
-    jobs.retest_affected_days(jobs.cascade_legs(decoded_stream(spark, decoded)), f"{work}/legs", log,
+    rows = decoded_stream(spark, decoded, max_files_per_trigger)
+    jobs.retest_affected_days(jobs.cascade_legs(rows), f"{work}/legs", log,
                               f"{work}/checkpoints/days")
-    cascades = jobs.latest_per_key(spark, log, jobs.DAY_KEYS).where("is_chain").select(*jobs.DAY_KEYS, "result")
+    cascades = jobs.latest_per_key(spark, log, jobs.DAY_KEYS, VERDICTS).where("is_chain").select(*jobs.DAY_KEYS, "result")
     cascades.select(jobs.cascade_line(cascades).alias("value")).write.mode("overwrite").text(f"{work}/lines")
     return spark.read.text(f"{work}/lines").select(
         F.split("value", ",").alias("f")).select(
@@ -153,9 +153,8 @@ def run_word_count_stream(spark: SparkSession, data_dir: str, work: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     quotes = table_stream(spark, data_dir, "quotes", max_files_per_trigger)
     counts = clean_first_tokens(quotes).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    table = f"{work}/counts"
-    jobs.upsert_totals(counts, ["word"], table, f"{work}/checkpoints/counts")
-    return _latest(spark, table).select("word", "count")
+    jobs.log_totals(counts, f"{work}/counts", f"{work}/checkpoints/counts")
+    return jobs.latest_per_key(spark, f"{work}/counts", ["word"], counts.schema)
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +190,7 @@ def run_enrich_flight_stream(spark: SparkSession, data_dir: str, work: str,
     query = (lines.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{work}/checkpoints/enrich").trigger(availableNow=True).start())
     run_available(query)
-    return spark.read.parquet(f"{work}/rows").select("flight_id", "value")
+    return read_batches(spark, f"{work}/rows", lines.schema).select("flight_id", "value")
 
 
 def enrich_flight_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,33 +203,47 @@ ENRICH_FLIGHT_STREAM_SQL = ENRICH_FLIGHT_FEED_SQL
 
 # ---------------------------------------------------------------- event-time windows
 
+# How many lines the feed had when its end was declared.
+LINES_READ = StructType().add("lines", "long")
+
 def _windowed(spark: SparkSession, data_dir: str, work: str, prepare, aggregate, event_col: str, delay: str,
-              max_files_per_trigger: int | None = None, finish_input: bool = True, lines=None,
-              decoded: str | None = None) -> DataFrame:
-    """Decode the feed, then run a windowed query; ``prepare`` maps decoded rows to the rows to
-    aggregate (filters, event time), ``aggregate`` groups them by window."""
-    decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
-    control = f"{work}/control"
+              max_files_per_trigger: int | None = None, finish_input: bool = False, lines=None) -> DataFrame:
+    """Run a windowed query over the feed in arrival order; ``prepare`` maps decoded rows to the rows
+    to aggregate (filters, event time), ``aggregate`` groups them by window.
+
+    Windows that new lines may still reach stay open. With ``finish_input`` the feed is declared
+    complete: once all of it has been read, the remaining windows close. From then on the work
+    folder takes no new lines, and a call that finds some raises an error.
+    """
+    control, ended = f"{work}/control", f"{work}/ended"
     create_control(spark, control, event_col)
-    if finish_input:
+    last = read_batches(spark, ended, LINES_READ).first()
+    if last and last.lines != read_feed_lines(spark, data_dir).count():
+        raise RuntimeError(f"{work} was told that its input had ended, and there are new lines; use a new work folder")
+
+    def run() -> StructType:
+        rows = prepare(arriving_rows(spark, data_dir, max_files_per_trigger))
+        return jobs.windowed_to_sink(spark, rows, control, event_col, delay, aggregate, f"{work}/windows",
+                                     f"{work}/checkpoints/windows", lines, f"{work}/lines")
+
+    schema = run()
+    if finish_input and not last:
         signal_end_of_input(spark, control, event_col)
-    sink = f"{work}/windows"
-    jobs.windowed_to_sink(spark, prepare(decoded_stream(spark, decoded)), control, event_col, delay,
-                          aggregate, sink, f"{work}/checkpoints/windows", lines, f"{work}/lines")
-    written = spark.read.parquet(sink)
-    return written.drop("batch") if lines is not None else written
+        run()
+        count = read_feed_lines(spark, data_dir).agg(F.count(F.lit(1)).alias("lines"))
+        count.write.mode("overwrite").parquet(ended)
+    return read_batches(spark, f"{work}/windows", schema)
 
 
 def run_windowed_weekday_delay(spark: SparkSession, data_dir: str, work: str,
-                               max_files_per_trigger: int | None = None, finish_input: bool = True,
-        decoded: str | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, finish_input: bool = False) -> DataFrame:
     return _windowed(spark, data_dir, work, jobs.with_delay, lambda rows: jobs.hourly_partials(rows, "day_of_week"),
-                     "received_at", "2 seconds", max_files_per_trigger, finish_input, decoded=decoded)
+                     "received_at", "2 seconds", max_files_per_trigger, finish_input)
 
 
 def windowed_weekday_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly partial delay sums per weekday by arrival time (append mode, closed windows)."""
-    return run_windowed_weekday_delay(spark, data_dir, fresh_folder(spark, "weekday-delay-windows"))
+    return run_windowed_weekday_delay(spark, data_dir, fresh_folder(spark, "weekday-delay-windows"), finish_input=True)
 
 
 WINDOWED_WEEKDAY_DELAY_STREAM_SQL = DECODED_FEED_CTE + f"""
@@ -243,16 +256,15 @@ FROM decoded GROUP BY 1, 2, 3
 
 
 def run_windowed_plane_age_delay(spark: SparkSession, data_dir: str, work: str,
-                                 max_files_per_trigger: int | None = None, finish_input: bool = True,
-        decoded: str | None = None) -> DataFrame:
+                                 max_files_per_trigger: int | None = None, finish_input: bool = False) -> DataFrame:
     return _windowed(spark, data_dir, work, jobs.known_age_class,
                      lambda rows: jobs.hourly_partials(rows, "age_class"), "received_at", "2 seconds",
-                     max_files_per_trigger, finish_input, decoded=decoded)
+                     max_files_per_trigger, finish_input)
 
 
 def windowed_plane_age_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly partial delay sums for old and new aircraft by arrival time."""
-    return run_windowed_plane_age_delay(spark, data_dir, fresh_folder(spark, "plane-age-windows"))
+    return run_windowed_plane_age_delay(spark, data_dir, fresh_folder(spark, "plane-age-windows"), finish_input=True)
 
 
 WINDOWED_PLANE_AGE_DELAY_STREAM_SQL = DECODED_FEED_CTE + f"""
@@ -266,15 +278,14 @@ FROM decoded WHERE year_of_plane > 0 GROUP BY 1, 2, 3
 
 
 def run_windowed_state_traffic(spark: SparkSession, data_dir: str, work: str,
-                               max_files_per_trigger: int | None = None, finish_input: bool = True,
-        decoded: str | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None, finish_input: bool = False) -> DataFrame:
     return _windowed(spark, data_dir, work, jobs.state_endpoints, jobs.hourly_state_counts, "received_at",
-                     "2 seconds", max_files_per_trigger, finish_input, decoded=decoded)
+                     "2 seconds", max_files_per_trigger, finish_input)
 
 
 def windowed_state_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures and arrivals per state and flight month, counted in hourly arrival windows."""
-    return run_windowed_state_traffic(spark, data_dir, fresh_folder(spark, "state-traffic-windows"))
+    return run_windowed_state_traffic(spark, data_dir, fresh_folder(spark, "state-traffic-windows"), finish_input=True)
 
 
 WINDOWED_STATE_TRAFFIC_STREAM_SQL = DECODED_FEED_CTE + f"""
@@ -296,20 +307,19 @@ def flight_day():
 
 
 def run_windowed_cascades(spark: SparkSession, data_dir: str, work: str,
-                          max_files_per_trigger: int | None = None, finish_input: bool = True,
-        decoded: str | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = None, finish_input: bool = False) -> DataFrame:
     """Q4 with flight-date event time: one-day windows and a 35-day watermark; each closed
     day's cascades are appended as ``tail,year,month,day,result`` lines to ``work/lines``."""
     def prepare(rows: DataFrame) -> DataFrame:
         return jobs.cascade_legs(rows).withColumn("event_day", flight_day())
 
     return _windowed(spark, data_dir, work, prepare, jobs.daily_cascades, "event_day", "35 days",
-                     max_files_per_trigger, finish_input, lines=jobs.cascade_line, decoded=decoded)
+                     max_files_per_trigger, finish_input, lines=jobs.cascade_line)
 
 
 def windowed_cascades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming Q4: each aircraft-day is chain-tested when its day closes."""
-    return run_windowed_cascades(spark, data_dir, fresh_folder(spark, "cascade-windows"))
+    return run_windowed_cascades(spark, data_dir, fresh_folder(spark, "cascade-windows"), finish_input=True)
 
 
 WINDOWED_CASCADES_STREAM_SQL = FEED_CASCADES_CTE + """
@@ -329,12 +339,13 @@ MERGE_WINDOW_PARTIALS_SQL = BEST_DAY_OF_WEEK_JOB_SQL
 
 # ---------------------------------------------------------------- wall-clock windows
 
-def _ingestion_time(spark: SparkSession, data_dir: str, work: str, prepare, aggregate) -> DataFrame:
+def _ingestion_time(spark: SparkSession, data_dir: str, work: str, prepare, aggregate,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """A windowed query on wall-clock arrival stamps (``ts``), after ``prepare``'s row filters."""
     def stamped(rows: DataFrame) -> DataFrame:
         return prepare(rows).withColumn("ts", F.current_timestamp())
 
-    return _windowed(spark, data_dir, work, stamped, aggregate, "ts", "2 seconds")
+    return _windowed(spark, data_dir, work, stamped, aggregate, "ts", "2 seconds", max_files_per_trigger, finish_input=True)
 
 
 def ingestion_time_delay_stream(spark: SparkSession, data_dir: str, size: str = "2 seconds") -> DataFrame:
@@ -391,29 +402,33 @@ def ingestion_time_cascades_stream(spark: SparkSession, data_dir: str, size: str
 
 # ---------------------------------------------------------------- all feed jobs
 
-def run_feed_jobs(spark: SparkSession, data_dir: str, work: str, finish_input: bool = True,
+def run_feed_jobs(spark: SparkSession, data_dir: str, work: str, finish_input: bool = False,
                   max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
-    """Decode the feed once into ``work/decoded``, then bring every feed job up to date from it.
+    """Bring every feed job up to date.
+
+    The jobs over the whole stream share one decoded table, ``work/decoded``; the windowed ones
+    read the feed itself, in arrival order.
 
     Each job keeps its own checkpoints and outputs under ``work/<job>``; calling again with the
     same folder resumes all of them. Returns each job's current result.
     """
     decoded = f"{work}/decoded"
     decode_feed_stream(spark, data_dir, decoded, f"{work}/checkpoints/decode", max_files_per_trigger)
-    shared = {"decoded": decoded}
+    limit = {"max_files_per_trigger": max_files_per_trigger}
+    shared, windows = {"decoded": decoded, **limit}, {"finish_input": finish_input, **limit}
     return {
         "best_day_of_week_job": run_best_day_of_week(spark, data_dir, f"{work}/best_day_of_week", **shared),
         "older_planes_delay_job": run_older_planes_delay(spark, data_dir, f"{work}/older_planes", **shared),
         "state_traffic_job": run_state_traffic(spark, data_dir, f"{work}/state_traffic", **shared),
         "cascading_delays_job": run_cascading_delays(spark, data_dir, f"{work}/cascades", **shared),
         "windowed_weekday_delay_stream": run_windowed_weekday_delay(
-            spark, data_dir, f"{work}/weekday_windows", finish_input=finish_input, **shared),
+            spark, data_dir, f"{work}/weekday_windows", **windows),
         "windowed_plane_age_delay_stream": run_windowed_plane_age_delay(
-            spark, data_dir, f"{work}/plane_age_windows", finish_input=finish_input, **shared),
+            spark, data_dir, f"{work}/plane_age_windows", **windows),
         "windowed_state_traffic_stream": run_windowed_state_traffic(
-            spark, data_dir, f"{work}/state_traffic_windows", finish_input=finish_input, **shared),
+            spark, data_dir, f"{work}/state_traffic_windows", **windows),
         "windowed_cascades_stream": run_windowed_cascades(
-            spark, data_dir, f"{work}/cascade_windows", finish_input=finish_input, **shared),
+            spark, data_dir, f"{work}/cascade_windows", **windows),
     }
 
 
@@ -423,8 +438,7 @@ def all_feed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     Also reports the quarantine: the lines that did not decode.
     """
     work = fresh_folder(spark, "feed-jobs")
-    results = run_feed_jobs(spark, data_dir, work)
-    from contrail.streaming.decode import quarantine_table
+    results = run_feed_jobs(spark, data_dir, work, finish_input=True)
 
     sizes = [df.groupBy().count().select(F.lit(name).alias("job"), F.col("count").alias("rows"))
              for name, df in results.items()]

@@ -10,6 +10,8 @@ from contrail.operators.sketches import frequent_words
 from contrail.plans.oracle_sql import CLEAN_FIRST_TOKENS_CTE
 from contrail.session import fresh_folder
 from contrail.sources.csv_files import null_marker, read_quotes_csv, write_quotes_csv
+from contrail.sources.lines import register_csv_table
+from contrail.sources.schemas import QUOTES_CSV
 from contrail.sources.tables import read_quotes
 
 WORD_COUNT_SCHEMA = StructType([StructField("word", StringType()), StructField("count", LongType())])
@@ -84,3 +86,30 @@ def quotes_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUOTES_CSV_ROUNDTRIP_SQL = "SELECT author, quote FROM quotes"
+
+
+def author_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words set each author apart."""
+    return words.author_word_weights(read_quotes(spark, data_dir))
+
+
+AUTHOR_WORD_WEIGHTS_SQL = CLEAN_FIRST_TOKENS_CTE.replace("AS word\n", "AS word, author\n").replace(
+    "SELECT word FROM tokens", "SELECT word, author FROM tokens").replace("quote IS NOT NULL", "quote IS NOT NULL AND author IS NOT NULL") + """
+, counts AS (SELECT author, word, CAST(COUNT(*) AS BIGINT) AS count FROM words GROUP BY 1, 2)
+SELECT author, word, count, CAST(COUNT(*) OVER (PARTITION BY word) AS BIGINT) AS authors,
+       count / SUM(count) OVER (PARTITION BY author)
+         * ln((SELECT COUNT(DISTINCT author) FROM counts) / COUNT(*) OVER (PARTITION BY word)) AS weight
+FROM counts
+"""
+
+
+def word_count_from_quotes_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split-first word count of quotes CSV files that are registered as a table; written as CSV."""
+    out = fresh_folder(spark, "quotes-file")
+    write_quotes_csv(read_quotes(spark, data_dir), f"{out}/quotes")
+    quotes = register_csv_table(spark, "quotes_file", f"{out}/quotes", QUOTES_CSV)
+    write_word_counts(words.word_count_split_first(quotes), f"{out}/counts")
+    return read_word_counts(spark, f"{out}/counts")
+
+
+WORD_COUNT_FROM_QUOTES_FILE_SQL = WORD_COUNT_SPLIT_FIRST_JOB_SQL

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from contrail.operators.decode import DECODED_COLUMNS, DECODED_FEED, with_decoded
 from contrail.streaming.sources import folder_stream, run_available, table_stream
 
+
 def decode_feed_stream(spark: SparkSession, data_dir: str, decoded_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Run the decode query over all feed lines available now."""
@@ -27,13 +28,19 @@ def decode_feed_stream(spark: SparkSession, data_dir: str, decoded_path: str, ch
     run_available(query)
 
 
-def decoded_stream(spark: SparkSession, decoded_path: str) -> DataFrame:
-    """Decoded feed rows as a stream (quarantined lines left out)."""
-    return folder_stream(spark, decoded_path, DECODED_FEED).where(F.col("decoded")).drop("value", "decoded")
+def decoded_stream(spark: SparkSession, decoded_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Decoded feed rows as a stream (quarantined lines left out), in no particular order."""
+    rows = folder_stream(spark, decoded_path, DECODED_FEED, max_files_per_trigger)
+    return rows.where(F.col("decoded")).drop("value", "decoded")
+
 
+def arriving_rows(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Decoded feed rows as a stream in the order in which the feed's files landed.
 
-def decoded_table(spark: SparkSession, decoded_path: str) -> DataFrame:
-    return spark.read.schema(DECODED_FEED).parquet(decoded_path).where(F.col("decoded")).drop("value", "decoded")
+    Event-time windows read this one: no row is then later than the watermark allows.
+    """
+    lines = table_stream(spark, data_dir, "feed_lines", max_files_per_trigger)
+    return with_decoded(lines).where("decoded").select(*DECODED_COLUMNS, "received_at")
 
 
 def quarantine_table(spark: SparkSession, decoded_path: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Three shapes are used:
 
-* Whole-stream totals (Q1-Q3 jobs, state upserts, word count): Spark keeps the running
+* Whole-stream totals (Q1-Q3 jobs, state upserts): Spark keeps the running
   aggregate in its checkpointed state store and emits, in update mode, the keys each batch
   changed. ``foreachBatch`` merges those rows into a stored table whose version number is the
-  batch id, so a batch replayed after a failure rewrites the same version.
+  batch id, so a batch replayed after a failure rewrites the same version. The word count, with
+  its many keys, appends the changed rows to a log instead.
 * Whole-stream cascades (Q4 job): no streaming state; each batch logs its legs and re-tests
   only the aircraft-days it touched, appending their verdicts to a change log.
 * Event-time windows (hourly partials, daily cascades): append mode with a watermark; a window
@@ -19,12 +20,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from contrail.functions.flights import age_class, delay, is_placeholder_tail, known_state
+from contrail.functions.flights import age_class, delay, flight_date, is_placeholder_tail, known_state
 from contrail.functions.legs import chain_text, is_chain, order_distinct_legs
 from contrail.operators.storage import merge_replace
 from contrail.sources import stored
-from contrail.streaming.sources import END_OF_INPUT_TIME, MARKER, run_available, with_control
+from contrail.streaming.sources import END_OF_INPUT_TIME, MARKER, read_batches, run_available, with_control
 
 DAY_KEYS = ["tail_num", "year", "month", "day_of_month"]
 
@@ -57,31 +59,42 @@ def upsert_totals(totals: DataFrame, keys: list[str], table: str, checkpoint: st
     run_available(query)
 
 
+def log_totals(totals: DataFrame, log: str, checkpoint: str) -> None:
+    """Run a streaming aggregate in update mode; each batch appends the keys it changed to ``log``.
+
+    For aggregates with very many keys: a batch costs as much as it changes (see ``latest_per_key``).
+    """
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+
+    query = (totals.writeStream.outputMode("update").foreachBatch(each_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_available(query)
+
+
 def retest_affected_days(legs: DataFrame, leg_log: str, day_log: str, checkpoint: str) -> None:
     """Chain-test, batch by batch, only the aircraft-days each batch touches.
 
-    Each batch appends its legs to ``leg_log/batch=<id>``, partitioned by flight year and month.
-    The days it touched are then rebuilt from every logged leg of those days (reading only their
-    months), with the batch itinerary builder and its tie de-duplication, and their verdicts are
-    appended to ``day_log/batch=<id>``. No aircraft-day is held in streaming state, and a replayed
-    batch rewrites its own folders with the same content.
+    Each batch appends its legs to ``leg_log/batch=<id>``, partitioned by flight date. The days it
+    touched are then rebuilt from every logged leg of those days, reading only the dates between
+    the batch's first and last, with the batch itinerary builder and its tie de-duplication, and
+    their verdicts are appended to ``day_log/batch=<id>``. No aircraft-day is held in streaming
+    state, and a replayed batch rewrites its own folders with the same content.
     """
     from contrail.operators.cascades import daily_itineraries
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = batch.withColumn("flight_date", flight_date()).persist()
         try:
-            batch.write.mode("overwrite").partitionBy("year", "month").parquet(f"{leg_log}/batch={batch_id}")
-            touched = batch.select(*DAY_KEYS).distinct()
-            months = [(r.year, r.month) for r in touched.select("year", "month").distinct().collect()]
-            if not months:
+            batch.write.mode("overwrite").partitionBy("flight_date").parquet(f"{leg_log}/batch={batch_id}")
+            first, last, rows = batch.agg(F.min("flight_date"), F.max("flight_date"), F.count(F.lit(1))).first()
+            if not rows:
                 return
-            in_months = F.lit(False)
-            for year, month in months:
-                in_months = in_months | ((F.col("year") == year) & (F.col("month") == month))
-            logged = spark.read.parquet(leg_log).where(in_months).drop("batch")
-            legs_of_days = logged.join(touched, DAY_KEYS, "left_semi")
+            # Fields that form no date are grouped like any others; they have a partition of their own.
+            near = F.col("flight_date").isNull() | F.col("flight_date").between(F.lit(first), F.lit(last))
+            logged = spark.read.schema(batch.schema).parquet(leg_log).where(near)
+            legs_of_days = logged.join(batch.select(*DAY_KEYS).distinct(), DAY_KEYS, "left_semi")
             its = daily_itineraries(legs_of_days, order_col="line_no")
             verdicts = its.select(*DAY_KEYS, "n_legs", is_chain(F.col("legs")).alias("is_chain"),
                                   chain_text(F.col("legs")).alias("result"))
@@ -95,9 +108,9 @@ def retest_affected_days(legs: DataFrame, leg_log: str, day_log: str, checkpoint
     run_available(query)
 
 
-def latest_per_key(spark: SparkSession, log: str, keys: list[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, log: str, keys: list[str], schema: StructType) -> DataFrame:
     """The current table of a change log: per key, the row of the highest batch."""
-    rows = spark.read.parquet(log)
+    rows = read_batches(spark, log, StructType([*schema.fields, StructField("batch", LongType())]))
     others = [c for c in rows.columns if c not in keys and c != "batch"]
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("_row"))
     return newest.select(*keys, "_row.*")
@@ -193,7 +206,7 @@ def hourly_state_counts(ends: DataFrame, size: str = "1 hour", event_col: str =
 def windowed_to_sink(spark: SparkSession, prepared: DataFrame, control_dir: str, event_col: str,
                      delay_threshold: str, aggregate: Callable[[DataFrame], DataFrame], sink: str,
                      checkpoint: str, lines: Callable[[DataFrame], Column] | None = None,
-                     lines_path: str | None = None) -> None:
+                     lines_path: str | None = None) -> StructType:
     """Run an append-mode windowed query over prepared rows plus the control stream.
 
     ``prepared`` holds the data rows after every row-level filter and with ``event_col``; the
@@ -202,28 +215,29 @@ def windowed_to_sink(spark: SparkSession, prepared: DataFrame, control_dir: str,
     dropped. Row filters stay on the data side: placed after the watermark, Spark would push
     them below it and drop the control rows before they move the watermark.
 
-    Closed windows go to a Parquet file sink at ``sink``. With ``lines``, each batch instead
-    writes its closed windows to ``sink/batch=<id>`` and their text lines to
-    ``lines_path/batch=<id>``, so a replayed batch replaces its own output.
+    Each batch writes the windows it closed to ``sink/batch=<id>`` and, with ``lines``, their text
+    lines to ``lines_path/batch=<id>``, so a replayed batch replaces its own output. Returns the
+    schema of the windows.
     """
     rows = with_control(prepared, spark, control_dir, event_col).withWatermark(event_col, delay_threshold)
     # The filter names the event-time column, so Spark keeps it above the watermark operator.
     kept = rows.where(F.col(event_col) < F.lit(END_OF_INPUT_TIME)).drop(MARKER)
-    out = aggregate(kept).writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-    if lines is None:
-        query = out.format("parquet").trigger(availableNow=True).start(sink)
-    else:
-        def each_batch(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            try:
-                batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+    windows = aggregate(kept)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+            if lines is not None:
                 batch.select(lines(batch).alias("value")).write.mode("overwrite").text(
                     f"{lines_path}/batch={batch_id}")
-            finally:
-                batch.unpersist()
+        finally:
+            batch.unpersist()
 
-        query = out.foreachBatch(each_batch).trigger(availableNow=True).start()
+    query = (windows.writeStream.outputMode("append").foreachBatch(each_batch)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
+    return windows.schema
 
 
 def first_leg_per_time(legs: DataFrame, window: Column) -> DataFrame:
@@ -248,8 +262,3 @@ def daily_cascades(legs: DataFrame) -> DataFrame:
     leg = F.struct(F.col("dep_time"), F.col("line_no"), F.col("origin"), F.col("dest"), F.col("delay"))
     days = firsts.groupBy(F.window("window", "1 day"), *DAY_KEYS).agg(F.collect_list(leg).alias("_legs"))
     return tested_days(days).where("is_chain").select(*DAY_KEYS, "result")
-
-
-def ingestion_stamped(rows: DataFrame) -> DataFrame:
-    """Stamps each data row with the wall clock on arrival (the control rows keep their time)."""
-    return rows.withColumn("ts", F.when(F.col(MARKER), F.col("ts")).otherwise(F.current_timestamp()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,12 +32,21 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
 
 def folder_stream(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
     return reader.parquet(path)
 
 
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What a stream's batches have written below ``path``; no rows if none has written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def control_schema(event_col: str) -> StructType:
     return StructType([StructField(event_col, TABLES["feed_lines"]["received_at"].dataType),
                        StructField(MARKER, BooleanType())])

@@ -12,6 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from contrail.operators.decode import decode_lines
 from contrail.plans import streams
 from contrail.sources.tables import read_table
 from contrail.streaming import jobs
@@ -186,8 +187,12 @@ def test_enrich_stream_restart(spark, tmp_folder):
     assert lines == sorted(v for _, v in got)
 
 
-def test_feed_jobs_share_one_decode(spark, tmp_folder, feed_src):
-    results = streams.run_feed_jobs(spark, feed_src, f"{tmp_folder}/work")
+def test_feed_jobs_file_by_file(spark, tmp_folder, feed_src):
+    """One file per batch: every job gives the answer of the whole table."""
+    data, publish, n = staged_copy(spark, feed_src, "feed_lines", tmp_folder, 3, "line_no")
+    for i in range(n):
+        publish(i)
+    results = streams.run_feed_jobs(spark, data, f"{tmp_folder}/work", finish_input=True, max_files_per_trigger=1)
     checks = {
         "best_day_of_week_job": streams.BEST_DAY_OF_WEEK_JOB_SQL,
         "older_planes_delay_job": streams.OLDER_PLANES_DELAY_JOB_SQL,
@@ -201,3 +206,35 @@ def test_feed_jobs_share_one_decode(spark, tmp_folder, feed_src):
     for name, sql in checks.items():
         assert rows(results[name]) == sql_rows(feed_src, sql), name
     assert not os.path.exists(f"{tmp_folder}/work/best_day_of_week/decoded")
+    for job in ("best_day_of_week/checkpoints/totals", "weekday_windows/checkpoints/windows"):
+        assert len([f for f in os.listdir(f"{tmp_folder}/work/{job}/commits") if f.isdigit()]) >= 3
+
+
+def test_windows_resume_by_default_and_refuse_lines_after_the_end(spark, tmp_folder, feed_src):
+    data, publish, n = staged_copy(spark, feed_src, "feed_lines", tmp_folder, 3, "line_no")
+    work = f"{tmp_folder}/work"
+    publish(0)
+    streams.run_windowed_weekday_delay(spark, data, work)
+    publish(1)
+    got = rows(streams.run_windowed_weekday_delay(spark, data, work, finish_input=True))
+    assert sum(r[4] for r in got) == decode_lines(read_table(spark, data, "feed_lines")).count()
+    assert rows(streams.run_windowed_weekday_delay(spark, data, work)) == got
+    publish(2)
+    with pytest.raises(RuntimeError, match="new work folder"):
+        streams.run_windowed_weekday_delay(spark, data, work)
+
+
+@pytest.mark.parametrize("lines", [[], ["2005,1,3,1,900,N1,60,60,AAA,BBB,None,None,None", "no flight line"]])
+def test_feeds_without_results(spark, tmp_folder, lines):
+    """An empty feed, and one made-up flight that was on time and has no known states or plane year."""
+    feed = [(i, t(i), line) for i, line in enumerate(lines)]
+    spark.createDataFrame(feed, "line_no long, received_at timestamp, value string").write.parquet(f"{tmp_folder}/feed_lines.parquet")
+    results = streams.run_feed_jobs(spark, tmp_folder, f"{tmp_folder}/work", finish_input=True)
+    sizes = {name: df.count() for name, df in results.items()}
+    assert {name for name, size in sizes.items() if size} == (
+        {"best_day_of_week_job", "windowed_weekday_delay_stream"} if lines else set())
+
+
+def test_word_count_of_no_quotes(spark, tmp_folder):
+    spark.createDataFrame([], "author string, quote string, genre string").write.parquet(f"{tmp_folder}/quotes.parquet")
+    assert streams.word_count_stream(spark, tmp_folder).count() == 0
