@@ -1,10 +1,10 @@
 """Approximate nearest neighbours by few stable projections.
 
 Vectors are projected onto a few random Gaussian directions, and a kd-tree indexes the
-projections. For a query, the tree hands out vectors by projected distance, and each is checked
-on its original components. The squared ratio of projected to true distance follows a chi-square
-distribution, which tells how likely a vector nearer than the k-th result so far could still be
-ahead; the search stops when that chance is small enough.
+projections. For a query, the tree hands out leaves by projected distance, and their vectors
+are checked on the original components. The squared ratio of projected to true distance follows a
+chi-square distribution, which tells how likely a vector nearer than the k-th result so far could
+still be ahead; the search stops when that chance is small enough.
 
 The measure is the inner product. An extra component that fills every vector up to the longest
 one's length turns the largest inner product into the smallest distance.
@@ -26,7 +26,6 @@ EVERY = 20
 DIRECTIONS = 12
 CONFIDENCE = 0.97
 LEAF = 64
-CHECKED_AT_ONCE = 512
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -67,35 +66,37 @@ def projected_search(k: int, directions: int = DIRECTIONS, confidence: float = C
         onto = np.random.default_rng(7).standard_normal((vectors.shape[1] + 1, directions))
         points = vectors @ onto[:-1] + fill[:, None] * onto[-1]
         leaves = kd_leaves(points)
-        low, high = (np.array([f(points[rows], axis=0) for rows in leaves]) for f in (np.min, np.max))
+        # Stored leaf by leaf, so that a leaf is read in one piece.
+        place = np.concatenate(leaves)
+        ids, vectors, points = ids[place], vectors[place], points[place]
+        ends = np.cumsum([len(rows) for rows in leaves])
+        starts = ends - [len(rows) for rows in leaves]
+        low, high = np.minimum.reduceat(points, starts), np.maximum.reduceat(points, starts)
+        slots = np.arange(len(ids))
 
         def search(query: int, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             at, base = vector @ onto[:-1], vector @ vector + longest
             gaps = np.maximum(0, np.maximum(low - at, at - high))
             bounds = np.einsum("ij,ij->i", gaps, gaps)
             order = np.argsort(bounds)
-            bounds = np.append(bounds[order], np.inf)
+            bounds = bounds[order]
             kept, scores = np.empty(0, np.int64), np.empty(0)
-            rows, far = np.empty(0, np.int64), np.empty(0)
             opened, step, limit = 0, 8, np.inf
-            while bounds[opened] < limit:
-                new = np.concatenate([leaves[i] for i in order[opened:opened + step]])
+            while opened < len(order) and bounds[opened] <= limit:
+                new = np.concatenate([slots[starts[i]:ends[i]] for i in order[opened:opened + step]])
                 opened, step = min(opened + step, len(order)), 2 * step
-                apart = points[new] - at
-                rows, far = np.append(rows, new), np.append(far, np.einsum("ij,ij->i", apart, apart))
-                by_distance = np.argsort(far)
-                rows, far = rows[by_distance], far[by_distance]
-                while len(rows) and far[0] <= min(bounds[opened], limit):
-                    ready = min(CHECKED_AT_ONCE, int(np.searchsorted(far, min(bounds[opened], limit), "right")))
-                    near = rows[:ready][ids[rows[:ready]] != query]
-                    rows, far = rows[ready:], far[ready:]
-                    kept = np.append(kept, near)
-                    scores = np.append(scores, np.einsum("ij,j->i", vectors[near], vector))
-                    top = best(scores, ids[kept], k)
-                    kept, scores = kept[top], scores[top]
-                    if len(kept) == k:
-                        limit = max(0.0, base - 2 * scores[-1]) * quantile
-            return kept, scores
+                apart = points.take(new, axis=0) - at
+                near = new[np.einsum("ij,ij->i", apart, apart) <= limit]
+                near = near[ids[near] != query]
+                found = np.einsum("ij,j->i", vectors.take(near, axis=0), vector)
+                if len(kept) == k:
+                    near, found = near[found >= scores[-1]], found[found >= scores[-1]]
+                kept, scores = np.append(kept, near), np.append(scores, found)
+                top = best(scores, ids[kept], k)
+                kept, scores = kept[top], scores[top]
+                if len(kept) == k:
+                    limit = max(0.0, base - 2 * scores[-1]) * quantile
+            return place[kept], scores
 
         return search
 
