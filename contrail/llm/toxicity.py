@@ -27,7 +27,7 @@ STEM_LENGTHS = (3, 4, 5, 6)
 FEATURE_BITS = 18
 MAX_FEATURES = 4096
 MIN_EVIDENCE = 2.5
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_DOCUMENTS = 10_000
 STEPS = 400
 FOLDS = 5
 ENDS = re.compile(r"[.!?\n]")
@@ -106,51 +106,53 @@ def telling_features(labelled: DataFrame) -> list[int]:
     return [r["feature"] for r in rows]
 
 
-def sampled_sentences(labelled: DataFrame, chosen: list[int], documents: int) -> list:
-    """For a sample of documents: label, number of sentences, and the chosen features by sentence.
+def sampled_sentences(labelled: DataFrame, chosen: list[int], documents: int) -> pa.Table:
+    """For a sample of documents: label, sentences without a chosen feature, and the features of the
+    others, with how many each of these sentences has.
 
-    Documents are taken in the order of a hash of their text. Only numbers of chosen features
-    reach the driver, for ``documents`` documents at most.
+    Documents are taken by a hash of their text. Only numbers of chosen features reach the driver,
+    for ``documents`` documents at most.
     """
     number = {f: i for i, f in enumerate(chosen)}
+    lists = pa.list_(pa.int32())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Remembered(lambda word: [number[f] for f in features(word) if f in number])
         for batch in batches:
-            sentences, counts = [], []
+            rows = []
             for text in batch.column(0).to_pylist():
                 parts = [[i for word in part.split() for i in known[word]] for part in ENDS.split(text)]
-                sentences.append([p for p in parts if p])
-                counts.append(sum(not p for p in parts))
+                found = [p for p in parts if p]
+                rows.append((len(parts) - len(found), [len(p) for p in found], [i for p in found for i in p]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array(counts, pa.int32()), pa.array(sentences, pa.list_(pa.list_(pa.int32())))],
-                ["toxic", "plain", "sentences"])
+                [batch.column(1), *(pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), lists, lists)))],
+                ["toxic", "plain", "counts", "features"])
 
     rows = labelled.count()
     share = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 20)) < int(min(1.0, documents / max(rows, 1)) * (1 << 20))
     return (labelled.where(share).select("text", "toxic")
-                    .mapInArrow(run, "toxic int, plain int, sentences array<array<int>>").limit(documents).collect())
+                    .mapInArrow(run, "toxic int, plain int, counts array<int>, features array<int>")
+                    .limit(documents).toArrow())
 
 
-def fit(rows: list, chosen: list[int], steps: int = STEPS, rate: float = 0.1, penalty: float = 1e-4) -> SentenceModel:
+def fit(sample: pa.Table, chosen: list[int], steps: int = STEPS, rate: float = 0.1, penalty: float = 1e-4) -> SentenceModel:
     """Weights that make the noisy-or of the sentences' scores agree with the labels (Adam)."""
-    toxic = np.array([r["toxic"] for r in rows], np.float64)
-    plain = np.array([r["plain"] for r in rows], np.float64)
-    owner = np.repeat(np.arange(len(rows)), [len(r["sentences"]) for r in rows])
-    parts = [s for r in rows for s in r["sentences"]]
-    of_sentence = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
-    feature = np.array([i for p in parts for i in p], np.int64)
+    toxic, plain = (sample.column(c).to_numpy().astype(np.float64) for c in ("toxic", "plain"))
+    counts, feature = (sample.column(c).combine_chunks() for c in ("counts", "features"))
+    rows, sizes = len(toxic), counts.flatten().to_numpy()
+    owner = np.repeat(np.arange(rows), counts.value_lengths().to_numpy())
+    of_sentence, feature = np.repeat(np.arange(len(sizes)), sizes), feature.flatten().to_numpy()
     weights = np.zeros(len(chosen) + 1)
     weights[-1] = -6.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        logit = np.bincount(of_sentence, weights[feature], len(parts)) + weights[-1]
+        logit = np.bincount(of_sentence, weights[feature], len(sizes)) + weights[-1]
         none = np.log1p(np.exp(weights[-1]))
-        clean = np.bincount(owner, np.logaddexp(0, logit), len(rows)) + plain * none  # -log P(no toxic sentence)
+        clean = np.bincount(owner, np.logaddexp(0, logit), rows) + plain * none  # -log P(no toxic sentence)
         pull = np.where(toxic == 1, -1 / np.expm1(np.maximum(clean, 1e-9)), 1.0)
-        slope = pull[owner] / (1 + np.exp(-logit))
+        slope = pull[owner] * (1 + np.tanh(logit / 2)) / 2
         grad = np.append(np.bincount(feature, slope[of_sentence], len(chosen)),
-                         slope.sum() + (pull * plain).sum() / (1 + np.exp(-weights[-1]))) / len(rows)
+                         slope.sum() + (pull * plain).sum() / (1 + np.exp(-weights[-1]))) / rows
         grad[:-1] += penalty * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad ** 2
         weights -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
