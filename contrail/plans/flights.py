@@ -8,16 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail.functions.flights import weekday_name
 from contrail.operators import delays, traffic
-from contrail.operators.enrich import enrich_flights
+from contrail.operators.cascades import cascading_delays
+from contrail.operators.enrich import encode_lines, enrich_flights
 from contrail.operators.quality import dedupe_flights
 from contrail.operators.quality import plane_year_lookup as plane_year_lookup_op
 from contrail.plans.oracle_sql import (ENRICHED_CTE, KNOWN_DELAYS_CTE, PLANE_YEARS_CTE,
-                                       STATE_MONTH_TRAFFIC_CTE)
-from contrail.sources.schemas import FLIGHTS
+                                       STATE_MONTH_TRAFFIC_CTE, cascades_cte)
+from contrail.session import fresh_folder
+from contrail.sources.csv_files import (read_flights_csv, read_plane_register, write_flights_csv_by_year,
+                                        write_plane_register)
+from contrail.sources.lines import read_dimension_csv
+from contrail.sources.schemas import FLIGHT_QUERY_COLUMNS, FLIGHTS
 from contrail.sources.tables import read_airports, read_flights, read_planes
+from contrail.streaming.jobs import average_line, cascade_line, traffic_line
 
 
 def load_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,3 +351,53 @@ SELECT *, late_both / NULLIF(late_arrivals, 0) AS share_after_late,
        (late_departures - late_both) / NULLIF(turnarounds - late_arrivals, 0) AS share_after_on_time
 FROM counts
 """
+
+
+RESULT_LINE = StructType().add("question", "string").add("line", "string")
+
+
+def flight_questions_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw yearly flight files and both registers, and answer all questions from them."""
+    out = fresh_folder(spark, "raw-files")
+    write_flights_csv_by_year(read_flights(spark, data_dir), f"{out}/flights")
+    write_plane_register(read_planes(spark, data_dir), f"{out}/planes")
+    (read_airports(spark, data_dir).write.option("header", True).option("nullValue", "NA").option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out}/airports"))
+    return answer_questions(spark, f"{out}/flights", f"{out}/planes", f"{out}/airports", f"{out}/results")
+
+
+def answer_questions(spark: SparkSession, flights: str, planes: str, airports: str, results: str) -> DataFrame:
+    """The four flight questions from raw CSV files: ``(question, line)``.
+
+    Below ``results`` go the enriched flights as text lines (``flights``) and one folder of result
+    lines per question.
+    """
+    register = read_plane_register(spark, planes).replace("NA", None)
+    enriched = enrich_flights(read_flights_csv(spark, flights, ["flight_id", *FLIGHT_QUERY_COLUMNS]), register,
+                              read_dimension_csv(spark, airports, ["iata", "state"]), keep_plane_year_text=True)
+    enriched.write.parquet(f"{results}/enriched")
+    enriched = spark.read.parquet(f"{results}/enriched")
+    encode_lines(enriched).select("value").write.text(f"{results}/flights")
+    answers = {"Q1": (delays.avg_delay_by_weekday(enriched), average_line("day_of_week")),
+               "Q2": (delays.avg_delay_by_plane_age(enriched), average_line("age_class")),
+               "Q3": (traffic.state_month_traffic(enriched), traffic_line),
+               "Q4": (cascading_delays(enriched), cascade_line)}
+    lines = spark.createDataFrame([], RESULT_LINE)
+    for question, (rows, line) in answers.items():
+        rows.select(line(rows).alias("value")).write.text(f"{results}/{question}")
+        lines = lines.union(spark.read.text(f"{results}/{question}").select(F.lit(question), "value"))
+    return lines
+
+
+FLIGHT_QUESTIONS_FROM_RAW_FILES_SQL = cascades_cte("delay <= -15") + """
+, known AS (SELECT * FROM enriched WHERE origin_state NOT IN ('0', '') AND dest_state NOT IN ('0', '')),
+averages AS (
+  SELECT 'Q1' AS question, CAST(day_of_week AS VARCHAR) AS key, SUM(delay) / COUNT(*) AS a FROM enriched GROUP BY 2
+  UNION ALL SELECT 'Q2', CASE WHEN year - year_of_plane > 20 THEN 'Old' ELSE 'New' END, SUM(delay) / COUNT(*)
+  FROM enriched WHERE year_of_plane > 0 GROUP BY 2)
+SELECT question, key || ',' || CASE WHEN a < 0 THEN '-' ELSE '' END || printf('%.2f', ROUND(ABS(a), 2)) AS line FROM averages
+UNION ALL SELECT 'Q3', concat_ws(',', year, month, state, COUNT(*)) FROM (
+  SELECT year, month, origin_state AS state FROM known UNION ALL SELECT year, month, dest_state FROM known)
+GROUP BY year, month, state
+UNION ALL SELECT 'Q4', concat_ws(',', tail_num, year, month, day_of_month, result) FROM cascades
+"""

@@ -134,7 +134,7 @@ def run_cascading_delays(spark: SparkSession, data_dir: str, work: str,
                               f"{work}/checkpoints/days")
     cascades = jobs.latest_per_key(spark, log, jobs.DAY_KEYS, VERDICTS).where("is_chain").select(*jobs.DAY_KEYS, "result")
     cascades.select(jobs.cascade_line(cascades).alias("value")).write.mode("overwrite").text(f"{work}/lines")
-    return spark.read.text(f"{work}/lines").select(
+    return spark.read.option("lineSep", "\n").text(f"{work}/lines").select(
         F.split("value", ",").alias("f")).select(
         F.col("f")[0].alias("tail_num"), F.col("f")[1].cast("int").alias("year"),
         F.col("f")[2].cast("int").alias("month"), F.col("f")[3].cast("int").alias("day_of_month"),
@@ -201,6 +201,106 @@ def enrich_flight_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 ENRICH_FLIGHT_STREAM_SQL = ENRICH_FLIGHT_FEED_SQL
 
 
+def run_feed_without_resends(spark: SparkSession, data_dir: str, work: str,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pass each feed line once: ``(line_no, value)`` of the first line of every text.
+
+    The feed's files land in ``line_no`` order. State keeps the first and last ``line_no`` of each
+    text; a text is new if its first line comes after all lines of earlier batches. Each batch
+    writes its lines, as rows and as text, and how far it got under its own id.
+    """
+    lines = table_stream(spark, data_dir, "feed_lines", max_files_per_trigger)
+    texts = lines.groupBy("value").agg(F.min("line_no").alias("line_no"), F.max("line_no").alias("last"))
+    reached = StructType().add("last", "long").add("batch", "long")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        before = read_batches(spark, f"{work}/reached", reached).where(F.col("batch") < batch_id).agg(F.max("last")).first()[0]
+        batch = batch.persist()
+        try:
+            new = batch if before is None else batch.where(F.col("line_no") > before)
+            new.select("line_no", "value").write.mode("overwrite").parquet(f"{work}/rows/batch={batch_id}")
+            new.select("value").write.mode("overwrite").text(f"{work}/lines/batch={batch_id}")
+            batch.agg(F.max("last").alias("last")).write.mode("overwrite").parquet(f"{work}/reached/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    query = (texts.writeStream.outputMode("update").foreachBatch(each_batch)
+             .option("checkpointLocation", f"{work}/checkpoints/texts").trigger(availableNow=True).start())
+    run_available(query)
+    return read_batches(spark, f"{work}/rows", texts.select("line_no", "value").schema)
+
+
+def feed_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line feed without the lines that were sent again."""
+    return run_feed_without_resends(spark, data_dir, fresh_folder(spark, "feed-without-resends"))
+
+
+FEED_WITHOUT_RESENDS_SQL = "SELECT MIN(line_no) AS line_no, value FROM feed_lines GROUP BY value"
+
+
+def land_text_lines(spark: SparkSession, text: str, data_dir: str, work: str,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Stream a folder of text lines into the ``feed_lines`` table of ``data_dir``.
+
+    Every feed job then runs from that folder. Lines are numbered in the order of the files' names
+    and their place in the file, after the lines of earlier batches; they arrive when their file does.
+    """
+    lines = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger or 1000)
+             .text(text).select("value", F.col("_metadata.file_path").alias("file"),
+                                F.col("_metadata.file_block_start").alias("start"),
+                                F.col("_metadata.file_modification_time").alias("received_at")))
+    reached = StructType().add("last", "long").add("batch", "long")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        before = read_batches(spark, f"{work}/reached", reached).where(F.col("batch") < batch_id).agg(F.max("last")).first()[0]
+        # Row numbers grow within a task and from task to task: first in reading order, then sorted.
+        placed = batch.withColumn("at", F.monotonically_increasing_id()).orderBy("file", "start", "at")
+        number = F.monotonically_increasing_id() + F.lit(-1 if before is None else before) + 1
+        target = f"{data_dir}/feed_lines.parquet/batch={batch_id}"
+        placed.select(number.alias("line_no"), "received_at", "value").write.mode("overwrite").parquet(target)
+        (spark.read.parquet(target).agg(F.coalesce(F.max("line_no"), F.lit(before)).cast("long").alias("last"))
+              .write.mode("overwrite").parquet(f"{work}/reached/batch={batch_id}"))
+
+    query = (lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{work}/checkpoints/text")
+             .trigger(availableNow=True).start())
+    run_available(query)
+
+
+def run_flight_questions_from_text(spark: SparkSession, text: str, work: str,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """All four questions from a folder of text lines: ``(question, line)`` of the result files."""
+    land_text_lines(spark, text, f"{work}/feed", f"{work}/landing", max_files_per_trigger)
+    decoded = _decode(spark, f"{work}/feed", work, max_files_per_trigger)
+    answers = {"Q1": run_best_day_of_week, "Q2": run_older_planes_delay, "Q3": run_state_traffic, "Q4": run_cascading_delays}
+    lines = spark.createDataFrame([], StructType().add("question", "string").add("line", "string"))
+    for question, run in answers.items():
+        run(spark, f"{work}/feed", f"{work}/{question}", max_files_per_trigger, decoded)
+        lines = lines.union(spark.read.option("lineSep", "\n").text(f"{work}/{question}/lines").select(F.lit(question), "value"))
+    return lines
+
+
+def flight_questions_from_text_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as plain text files, read as a stream to answer all four flight questions."""
+    out = fresh_folder(spark, "text-feed")
+    ordered = read_feed_lines(spark, data_dir).repartitionByRange("line_no").sortWithinPartitions("line_no")
+    ordered.select("value").write.text(f"{out}/text")
+    return run_flight_questions_from_text(spark, f"{out}/text", f"{out}/work")
+
+
+FLIGHT_QUESTIONS_FROM_TEXT_FEED_SQL = FEED_CASCADES_CTE + """
+, known AS (SELECT * FROM decoded WHERE origin_state NOT IN ('0', '') AND dest_state NOT IN ('0', '')),
+averages AS (
+  SELECT 'Q1' AS question, CAST(day_of_week AS VARCHAR) AS key, SUM(delay) / COUNT(*) AS a FROM decoded GROUP BY 2
+  UNION ALL SELECT 'Q2', CASE WHEN year - year_of_plane > 20 THEN 'Old' ELSE 'New' END, SUM(delay) / COUNT(*)
+  FROM decoded WHERE year_of_plane > 0 GROUP BY 2)
+SELECT question, key || ',' || CASE WHEN a < 0 THEN '-' ELSE '' END || printf('%.2f', ROUND(ABS(a), 2)) AS line FROM averages
+UNION ALL SELECT 'Q3', concat_ws(',', year, month, state, COUNT(*)) FROM (
+  SELECT year, month, origin_state AS state FROM known UNION ALL SELECT year, month, dest_state FROM known)
+GROUP BY year, month, state
+UNION ALL SELECT 'Q4', concat_ws(',', tail_num, year, month, day_of_month, result) FROM cascades
+"""
+
+
 # ---------------------------------------------------------------- event-time windows
 
 # How many lines the feed had when its end was declared.

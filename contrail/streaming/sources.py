@@ -24,9 +24,9 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table of a data folder read as a file stream (the table may be one file or a folder)."""
-    reader = spark.readStream.schema(TABLES[name]).option(
-        "maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER)
+    """A table of a data folder read as a file stream (the table may be a file or a folder of any depth)."""
+    reader = (spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+              .option("maxFilesPerTrigger", max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER))
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
