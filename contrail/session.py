@@ -13,17 +13,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-# Settings for large clusters. AQE re-plans joins and partition counts from runtime sizes and
-# splits skewed shuffle partitions; partitions are sized for executor memory; streaming state
-# lives in RocksDB on local disk with checkpointed changelogs instead of the JVM heap.
-SCALE_CONF = {
+# What the jobs expect of any session: times in UTC, plans that adapt to measured sizes and split
+# skewed partitions, and streaming state on local disk with its changes checkpointed, not in the heap.
+COMMON_CONF = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-    "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.shuffle.partitions": "8000",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -37,16 +34,10 @@ def local_session(app_name: str = "contrail", cores: str = "*", shuffle_partitio
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config(map=COMMON_CONF)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .config("spark.sql.streaming.stateStore.providerClass",
-                SCALE_CONF["spark.sql.streaming.stateStore.providerClass"])
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
