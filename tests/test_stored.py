@@ -32,6 +32,6 @@ def test_change_log_keeps_newest_row(spark, tmp_folder):
         df.write.mode("overwrite").parquet(f"{log}/batch={i}")
     df = spark.createDataFrame(batches[1], "day string, is_chain boolean, result string")
     df.write.mode("overwrite").parquet(f"{log}/batch=1")
-    got = rows(latest_per_key(spark, log, ["day"]).select("day", "is_chain", "result"))
+    got = rows(latest_per_key(spark, log, ["day"], df.schema).select("day", "is_chain", "result"))
     assert got == [("d1", True, "y"), ("d2", True, "w")]
-    assert latest_per_key(spark, log, ["day"]).where(F.col("is_chain")).count() == 2
+    assert latest_per_key(spark, log, ["day"], df.schema).where(F.col("is_chain")).count() == 2
