@@ -2,9 +2,9 @@
 
 A document is toxic if any of its sentences is, so its score is the noisy-or of the sentences'
 scores. Only document labels are needed to train the sentence model, which then also points out
-the sentence at fault. A sentence's features are its words and their stems, hashed. First, counts
-over all labelled documents select the features that toxic documents use far more often; then
-gradient descent on a bounded sample of documents fits their weights.
+the sentence at fault. A sentence's features are its distinct words and their stems, hashed. From
+a bounded sample of labelled documents, counts select the features that toxic documents use far
+more often, and gradient descent fits their weights.
 """
 
 from __future__ import annotations
@@ -21,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.shared import read
+from contrail.llm.shared import read, stored
 
 STEM_LENGTHS = (3, 4, 5, 6)
 FEATURE_BITS = 18
 MAX_FEATURES = 4096
 MIN_EVIDENCE = 2.5
-SAMPLE_DOCUMENTS = 10_000
+SAMPLE_DOCUMENTS = 20_000
 STEPS = 400
+LEAST_WEIGHT = 0.5
 FOLDS = 5
 ENDS = re.compile(r"[.!?\n]")
 MARKS = ".,;:!?\"'()[]{}<>*_-"
@@ -106,12 +107,11 @@ def telling_features(labelled: DataFrame) -> list[int]:
     return [r["feature"] for r in rows]
 
 
-def sampled_sentences(labelled: DataFrame, chosen: list[int], documents: int) -> pa.Table:
-    """For a sample of documents: label, sentences without a chosen feature, and the features of the
+def sentence_features(labelled: DataFrame, chosen: list[int]) -> pa.Table:
+    """For every labelled document: label, sentences without a chosen feature, and the features of the
     others, with how many each of these sentences has.
 
-    Documents are taken by a hash of their text. Only numbers of chosen features reach the driver,
-    for ``documents`` documents at most.
+    Of a document, only the numbers of chosen features reach the driver.
     """
     number = {f: i for i, f in enumerate(chosen)}
     lists = pa.list_(pa.int32())
@@ -121,22 +121,22 @@ def sampled_sentences(labelled: DataFrame, chosen: list[int], documents: int) ->
         for batch in batches:
             rows = []
             for text in batch.column(0).to_pylist():
-                parts = [[i for word in part.split() for i in known[word]] for part in ENDS.split(text)]
+                parts = [[i for word in set(part.split()) for i in known[word]] for part in ENDS.split(text)]
                 found = [p for p in parts if p]
                 rows.append((len(parts) - len(found), [len(p) for p in found], [i for p in found for i in p]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), *(pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), lists, lists)))],
                 ["toxic", "plain", "counts", "features"])
 
-    rows = labelled.count()
-    share = F.pmod(F.xxhash64(F.lit("sample"), "text"), F.lit(1 << 20)) < int(min(1.0, documents / max(rows, 1)) * (1 << 20))
-    return (labelled.where(share).select("text", "toxic")
-                    .mapInArrow(run, "toxic int, plain int, counts array<int>, features array<int>")
-                    .limit(documents).toArrow())
+    return labelled.mapInArrow(run, "toxic int, plain int, counts array<int>, features array<int>").toArrow()
 
 
 def fit(sample: pa.Table, chosen: list[int], steps: int = STEPS, rate: float = 0.1, penalty: float = 1e-4) -> SentenceModel:
-    """Weights that make the noisy-or of the sentences' scores agree with the labels (Adam)."""
+    """Weights that make the noisy-or of the sentences' scores agree with the labels (Adam).
+
+    Halfway, features with a weight under ``LEAST_WEIGHT`` go: they are chance finds, and would add
+    up in long sentences.
+    """
     toxic, plain = (sample.column(c).to_numpy().astype(np.float64) for c in ("toxic", "plain"))
     counts, feature = (sample.column(c).combine_chunks() for c in ("counts", "features"))
     rows, sizes = len(toxic), counts.flatten().to_numpy()
@@ -144,7 +144,7 @@ def fit(sample: pa.Table, chosen: list[int], steps: int = STEPS, rate: float = 0
     of_sentence, feature = np.repeat(np.arange(len(sizes)), sizes), feature.flatten().to_numpy()
     weights = np.zeros(len(chosen) + 1)
     weights[-1] = -6.0
-    mean, square = np.zeros_like(weights), np.zeros_like(weights)
+    mean, square, used = np.zeros_like(weights), np.zeros_like(weights), np.ones(len(weights), bool)
     for step in range(1, steps + 1):
         logit = np.bincount(of_sentence, weights[feature], len(sizes)) + weights[-1]
         none = np.log1p(np.exp(weights[-1]))
@@ -156,20 +156,26 @@ def fit(sample: pa.Table, chosen: list[int], steps: int = STEPS, rate: float = 0
         grad[:-1] += penalty * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * grad, 0.999 * square + 0.001 * grad ** 2
         weights -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-    return SentenceModel({f: float(w) for f, w in zip(chosen, weights)}, float(weights[-1]))
+        if step == steps // 2:
+            used[:-1] = np.abs(weights[:-1]) >= LEAST_WEIGHT
+        weights[~used] = 0.0
+    return SentenceModel({f: float(w) for f, w in zip(chosen, weights) if w}, float(weights[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> SentenceModel | None:
-    """A model from the labelled documents that are not held out; None if one label is missing.
+    """A model from labelled documents that are not held out; None if one label is missing.
 
-    Null texts, ids and labels are left out.
+    At most ``documents`` labels are used, taken by a hash of their id. So few can go to every task,
+    and texts stay where they are. Null texts, ids and labels are left out.
     """
-    marks = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id")
-                   .agg(F.max("toxic").cast("int").alias("toxic")))
-    labelled = (docs.select("doc_id", "text").where(F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-                    .join(marks, "doc_id").select("text", "toxic"))
+    marks = (labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1) & ~held_out(F.col("doc_id")))
+                   .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
+    share = int(min(1.0, documents / max(marks.count(), 1)) * (1 << 20))
+    sample = marks.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) < share).limit(documents)
+    labelled = stored(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+                          .select("text", "toxic"), "labelled")
     chosen = telling_features(labelled)
-    return fit(sampled_sentences(labelled, chosen, documents), chosen) if chosen else None
+    return fit(sentence_features(labelled, chosen), chosen) if chosen else None
 
 
 def scorer(model: SentenceModel | None):
@@ -182,7 +188,7 @@ def scorer(model: SentenceModel | None):
     def score(text: str | None, known: Remembered) -> tuple:
         start, clean, worst = 0, 0.0, (-math.inf, None, None)
         for part in ENDS.split(text or ""):
-            if words := part.split():
+            if words := set(part.split()):
                 logit = model.bias + sum(map(known.__getitem__, words))
                 clean += plain if logit == model.bias else math.log1p(math.exp(min(logit, 500.0)))
                 if logit > worst[0]:
