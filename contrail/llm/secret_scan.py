@@ -2,8 +2,9 @@
 
 A worklist holds the layers of a text: the text itself, then what its URL escapes, Unicode
 escapes, base64 runs and compressed base64 runs unwrap to, then what those unwrap to, until
-nothing new appears. A layer seen before is not scanned again. Every layer knows where its
-characters come from, so a secret found in any of them is reported as a span of the text.
+nothing new appears. A layer that occurs again is not scanned again: what was found in it is reported
+for each of its places. Every layer knows where its characters come from in the one around it, so a
+secret found in any of them is reported as a span of the text.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ OVERLAP = 4096
 SPAN = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer").add("layer", "integer")
 
 Span = tuple[int, int]
-Layer = tuple[str, Callable[[int, int], Span], int]
+# A text, and the span of the layer around it that a span of the text comes from.
+Layer = tuple[str, Callable[[int, int], Span]]
 
 
 def matches(text: str) -> Iterator[tuple[str, int, int]]:
@@ -55,9 +57,8 @@ def matches(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *m.span()) for m in HEX.finditer(text))
 
 
-def unescaped(layer: Layer) -> Iterator[Layer]:
-    """The layer with its URL and Unicode escapes resolved, if it has any."""
-    text, origin, depth = layer
+def unescaped(text: str) -> Iterator[Layer]:
+    """The text with its URL and Unicode escapes resolved, if it has any."""
     if "%" not in text and "\\u" not in text:
         return
     parts, starts, sources, at, size = [], [], [], 0, 0
@@ -84,9 +85,9 @@ def unescaped(layer: Layer) -> Iterator[Layer]:
         i, j = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
         a = sources[i][0] + (start - starts[i]) * sources[i][2]
         b = sources[j][0] + end - starts[j] if sources[j][2] else sources[j][1]
-        return origin(a, b)
+        return a, b
 
-    yield "".join(parts), outer, depth + 1
+    yield "".join(parts), outer
 
 
 def inflated(data: bytes) -> Iterator[str]:
@@ -103,19 +104,18 @@ def inflated(data: bytes) -> Iterator[str]:
         return
 
 
-def decoded(layer: Layer) -> Iterator[Layer]:
-    """What the base64 runs of a layer hold, where that is text or a compressed stream."""
-    text, origin, depth = layer
+def decoded(text: str) -> Iterator[Layer]:
+    """What the base64 runs of a text hold, where that is text or a compressed stream."""
     for m in BASE64.finditer(text):
         run = m[0][:len(m[0]) - (len(m[0]) % 4 == 1)]
         data = b64decode(run.translate({45: "+", 95: "/"}) + "=" * (-len(run) % 4))
         first = m.start()
         if data.startswith(COMPRESSED):
-            yield from ((new, lambda a, b, span=m.span(): origin(*span), depth + 1) for new in inflated(data))
+            yield from ((new, lambda a, b, span=m.span(): span) for new in inflated(data))
         elif data.translate(None, BINARY) == data and is_text(data):
             # Four characters hold three bytes, and the layer has one character a byte.
             yield (data.decode("latin-1"),
-                   lambda a, b, first=first, last=m.end(): origin(first + a * 4 // 3, min(last, first - (-b * 4 // 3))), depth + 1)
+                   lambda a, b, first=first, last=m.end(): (first + a * 4 // 3, min(last, first - (-b * 4 // 3))))
 
 
 def is_text(data: bytes) -> bool:
@@ -126,25 +126,41 @@ def is_text(data: bytes) -> bool:
     return True
 
 
+def report(inner: dict[tuple, int], origin: Callable[[int, int], Span], outer: dict[tuple, int]) -> None:
+    """Add the secrets of a layer to those of the layer around it."""
+    for (kind, a, b), depth in inner.items():
+        span = (kind, *origin(a, b))
+        outer[span] = min(outer.get(span, depth + 1), depth + 1)
+
+
 def secret_spans(text: str) -> list[dict]:
     """Every secret of a text once, as ``kind, start, end, layer``, by start and kind.
 
     ``layer`` is 0 for secrets that stand in the text itself and counts the encodings around the
     others. Positions are characters; the end is exclusive.
     """
-    found: dict[tuple, int] = {}
-    work: list[Iterator[Layer]] = [iter([(text, lambda a, b: (a, b), 0)])]
-    seen = set()
+    # What each layer holds, as spans of its own; while it is being searched, a layer inside it that
+    # has the same text is a cycle and adds nothing.
+    known: dict[tuple, dict[tuple, int]] = {}
+    found: dict[tuple, int] = {(kind, a, b): 0 for kind, a, b in matches(text)}
+    known[len(text), hash(text)] = {}
+    work = [(found, chain(unescaped(text), decoded(text)), None, None)]
     while work:
-        layer = next(work[-1], None)
+        outer, layers, mark, origin = work[-1]
+        layer = next(layers, None)
         if layer is None:
             work.pop()
-        elif (mark := (len(layer[0]), hash(layer[0]))) not in seen:
-            seen.add(mark)
-            for kind, start, end in matches(layer[0]):
-                span = (kind, *layer[1](start, end))
-                found[span] = min(found.get(span, layer[2]), layer[2])
-            work.append(chain(unescaped(layer), decoded(layer)))
+            if work:
+                known[mark] = outer
+                report(outer, origin, work[-1][0])
+            continue
+        inner, place = layer
+        mark = len(inner), hash(inner)
+        if mark in known:
+            report(known[mark], place, outer)
+        else:
+            known[mark] = {}
+            work.append(({(kind, a, b): 0 for kind, a, b in matches(inner)}, chain(unescaped(inner), decoded(inner)), mark, place))
     order = sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
     return [{"kind": k, "start": a, "end": b, "layer": found[k, a, b]} for k, a, b in order]
 

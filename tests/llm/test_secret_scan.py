@@ -40,6 +40,14 @@ def test_spans_of_base64_text_are_narrow():
     assert span["end"] - span["start"] <= len(SECRET) * 4 / 3 + 4
 
 
+@pytest.mark.parametrize("wrap", [lambda s: encoded(s.encode()), lambda s: encoded(gzip.compress(s.encode(), mtime=0)),
+                                  lambda s: encoded(encoded(s.encode()).encode())])
+def test_a_repeated_layer_is_reported_at_each_place(wrap):
+    text = f"first {wrap(SECRET)} second {wrap(SECRET)} third {wrap('copy: ' + wrap(SECRET))}"
+    found = [s["start"] for s in secret_spans(text) if s["kind"] == "assign"]
+    assert len(found) == 3 and found[0] < text.index("second") < found[1] < text.index("third") < found[2]
+
+
 def test_cycles_and_damage_end():
     for text in ("%25" * 50, "%2525252525", encoded(b"\x1f\x8b" + bytes(40)), "A" * 5001, "%" * 99, "\\u", "\\ud800\\ud800",
                  encoded(gzip.compress(SECRET.encode())[:-9]), encoded(gzip.compress(b"a" * 10_000_000))):
