@@ -14,7 +14,7 @@ import zlib
 from base64 import b64decode
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import accumulate, chain
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,8 +32,12 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 MIN_VALUE = 6
 
 ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
-BINARY = bytes(range(9)) + bytes(range(14, 32)) + b"\x7f"
+# A base64 run with the lines that go on with it.
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*")
+LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+SEPARATOR = re.compile(r"[/_-]")
+MIN_RUN = 16
+BINARY = re.compile(rb"[\x00-\x08\x0e-\x1f\x7f]")
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 # A compressed layer is read in windows of this many characters, which overlap by OVERLAP.
 WINDOW = 4_000_000
@@ -104,26 +108,76 @@ def inflated(data: bytes) -> Iterator[str]:
         return
 
 
+def readable(data: bytes) -> int:
+    """How many bytes from the start are text, or belong to a compressed stream."""
+    if data.startswith(COMPRESSED):
+        stream, rest, some = zlib.decompressobj(47), data, False
+        try:
+            while rest and not stream.eof:
+                some = bool(stream.decompress(rest, WINDOW)) or some
+                rest = stream.unconsumed_tail
+        except zlib.error:
+            return len(data) if some else 0
+        return len(data) - len(stream.unused_data)
+    binary = BINARY.search(data)
+    size = binary.start() if binary else len(data)
+    try:
+        data[:size].decode("utf-8")
+    except UnicodeDecodeError as error:
+        return error.start
+    return size
+
+
+def payload(run: str, start: int) -> bytes:
+    """What the base64 from ``start`` on holds, as far as it is readable."""
+    size = 64
+    while True:
+        part = run[start:start + size]
+        part = part[:len(part) - (len(part) % 4 == 1)]
+        data = b64decode(part.translate({45: "+", 95: "/"}) + "=" * (-len(part) % 4))
+        good = readable(data)
+        # A character that the part cuts in two is no end yet.
+        if good < len(data) - 3 or start + size >= len(run):
+            return data[:good]
+        size *= 2
+
+
 def decoded(text: str) -> Iterator[Layer]:
-    """What the base64 runs of a text hold, where that is text or a compressed stream."""
+    """What the base64 runs of a text hold, where that is text or a compressed stream.
+
+    Runs on successive lines are read one by one and as one run. As a path or a prefix may stand
+    before the base64, it may also start after any ``/``, ``_`` or ``-``.
+    """
     for m in BASE64.finditer(text):
-        run = m[0][:len(m[0]) - (len(m[0]) % 4 == 1)]
-        data = b64decode(run.translate({45: "+", 95: "/"}) + "=" * (-len(run) % 4))
-        first = m.start()
+        lines = [x.span() for x in LINE.finditer(text, *m.span())]
+        for places in [[x] for x in lines if x[1] - x[0] >= MIN_RUN] + [lines] * (len(lines) > 1):
+            yield from decoded_run("".join(text[a:b] for a, b in places), places)
+
+
+def decoded_run(run: str, places: list[Span]) -> Iterator[Layer]:
+    """The layers in one base64 run, whose lines stand at ``places``."""
+    firsts = [0, *accumulate(b - a for a, b in places)][:-1]
+
+    def outer(start: int, end: int) -> Span:
+        i, j = bisect_right(firsts, start) - 1, bisect_right(firsts, end - 1) - 1
+        return places[i][0] + start - firsts[i], places[j][0] + end - firsts[j]
+
+    done = 0
+    for start in sorted({*firsts, *(x.end() for x in SEPARATOR.finditer(run))}):
+        if start < done or len(run) - start < MIN_RUN:
+            continue
+        data = payload(run, start)
+        end = min(len(run), start - (-len(data) * 4 // 3))
+        if end - start < MIN_RUN - 1:
+            continue
+        # What is readable by chance beyond the end must not hide the next start.
+        done = end - MIN_RUN
         if data.startswith(COMPRESSED):
-            yield from ((new, lambda a, b, span=m.span(): span) for new in inflated(data))
-        elif data.translate(None, BINARY) == data and is_text(data):
+            yield from ((new, lambda a, b, span=outer(start, end): span) for new in inflated(data))
+        else:
             # Four characters hold three bytes, and the layer has one character a byte.
             yield (data.decode("latin-1"),
-                   lambda a, b, first=first, last=m.end(): (first + a * 4 // 3, min(last, first - (-b * 4 // 3))))
-
-
-def is_text(data: bytes) -> bool:
-    try:
-        data.decode("utf-8")
-    except UnicodeDecodeError:
-        return False
-    return True
+                   lambda a, b, start=start, end=end: outer(start + a * 4 // 3, min(end, start - (-b * 4 // 3))))
 
 
 def report(inner: dict[tuple, int], origin: Callable[[int, int], Span], outer: dict[tuple, int]) -> None:

@@ -48,6 +48,26 @@ def test_a_repeated_layer_is_reported_at_each_place(wrap):
     assert len(found) == 3 and found[0] < text.index("second") < found[1] < text.index("third") < found[2]
 
 
+@pytest.mark.parametrize("width", [50, 64, 76])
+@pytest.mark.parametrize("pack", [str.encode, lambda s: gzip.compress(s.encode())])
+def test_wrapped_base64_is_read_as_one(width, pack):
+    # Made-up filler around the secret, which a line break cuts.
+    blob = encoded(pack(" ".join(str(i * i) for i in range(30)) + f" {SECRET} end"))
+    lines = "\n".join(blob[i:i + width] for i in range(0, len(blob), width))
+    text = f"before:\n{lines}\n\nafter"
+    spans = [s for s in secret_spans(text) if s["kind"] == "assign"]
+    assert max(s["end"] - s["start"] for s in spans) >= len(SECRET) * 4 // 3
+    assert all(8 <= s["start"] < s["end"] <= 8 + len(lines) for s in spans)
+
+
+@pytest.mark.parametrize("before", ["example/d/", "key_", "a-b-c/", "data/x1_"])
+@pytest.mark.parametrize("pack", [str.encode, lambda s: gzip.compress(s.encode())])
+def test_base64_after_a_path_is_read(before, pack):
+    text = f"see {before}{encoded(pack(SECRET))}"
+    spans = [s for s in secret_spans(text) if s["kind"] == "assign"]
+    assert spans and all(s["start"] >= 4 + len(before) for s in spans)
+
+
 def test_cycles_and_damage_end():
     for text in ("%25" * 50, "%2525252525", encoded(b"\x1f\x8b" + bytes(40)), "A" * 5001, "%" * 99, "\\u", "\\ud800\\ud800",
                  encoded(gzip.compress(SECRET.encode())[:-9]), encoded(gzip.compress(b"a" * 10_000_000))):
