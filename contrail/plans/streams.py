@@ -23,7 +23,8 @@ from contrail.sources import stored
 from contrail.sources.tables import read_airports, read_feed_lines, read_planes
 from contrail.streaming import jobs
 from contrail.streaming.decode import arriving_rows, decode_feed_stream, decoded_stream, quarantine_table
-from contrail.streaming.sources import create_control, read_batches, run_available, signal_end_of_input, table_stream
+from contrail.streaming.sources import (backlog_stream, create_control, read_batches, run_available, signal_end_of_input,
+                                        table_stream)
 
 
 def _decode(spark: SparkSession, data_dir: str, work: str, max_files_per_trigger: int | None,
@@ -205,11 +206,12 @@ def run_feed_without_resends(spark: SparkSession, data_dir: str, work: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each feed line once: ``(line_no, value)`` of the first line of every text.
 
-    The feed's files land in ``line_no`` order. State keeps the first and last ``line_no`` of each
+    Each run takes all new files as one batch, in whatever order they landed and whatever
+    ``max_files_per_trigger`` says; the lines of a later run have higher numbers. State keeps the first and last ``line_no`` of each
     text; a text is new if its first line comes after all lines of earlier batches. Each batch
     writes its lines, as rows and as text, and how far it got under its own id.
     """
-    lines = table_stream(spark, data_dir, "feed_lines", max_files_per_trigger)
+    lines = backlog_stream(spark, data_dir, "feed_lines")
     texts = lines.groupBy("value").agg(F.min("line_no").alias("line_no"), F.max("line_no").alias("last"))
     reached = StructType().add("last", "long").add("batch", "long")
 
@@ -311,7 +313,8 @@ def _windowed(spark: SparkSession, data_dir: str, work: str, prepare, aggregate,
     """Run a windowed query over the feed in arrival order; ``prepare`` maps decoded rows to the rows
     to aggregate (filters, event time), ``aggregate`` groups them by window.
 
-    Windows that new lines may still reach stay open. With ``finish_input`` the feed is declared
+    Each run takes all new lines as one batch, whatever ``max_files_per_trigger`` says, as their files
+    may have landed in any order. Windows that new lines may still reach stay open. With ``finish_input`` the feed is declared
     complete: once all of it has been read, the remaining windows close. From then on the work
     folder takes no new lines, and a call that finds some raises an error.
     """
@@ -322,7 +325,7 @@ def _windowed(spark: SparkSession, data_dir: str, work: str, prepare, aggregate,
         raise RuntimeError(f"{work} was told that its input had ended, and there are new lines; use a new work folder")
 
     def run() -> StructType:
-        rows = prepare(arriving_rows(spark, data_dir, max_files_per_trigger))
+        rows = prepare(arriving_rows(spark, data_dir))
         return jobs.windowed_to_sink(spark, rows, control, event_col, delay, aggregate, f"{work}/windows",
                                      f"{work}/checkpoints/windows", lines, f"{work}/lines")
 

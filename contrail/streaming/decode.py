@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.decode import DECODED_COLUMNS, DECODED_FEED, with_decoded
-from contrail.streaming.sources import folder_stream, run_available, table_stream
+from contrail.streaming.sources import backlog_stream, folder_stream, run_available, table_stream
 
 
 def decode_feed_stream(spark: SparkSession, data_dir: str, decoded_path: str, checkpoint: str,
@@ -34,12 +34,13 @@ def decoded_stream(spark: SparkSession, decoded_path: str, max_files_per_trigger
     return rows.where(F.col("decoded")).drop("value", "decoded")
 
 
-def arriving_rows(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Decoded feed rows as a stream in the order in which the feed's files landed.
+def arriving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded feed rows as a stream, everything that has landed since the last run in one batch.
 
-    Event-time windows read this one: no row is then later than the watermark allows.
+    Event-time windows read this one: whatever the order of the files, no row of a run is then later
+    than the watermark allows.
     """
-    lines = table_stream(spark, data_dir, "feed_lines", max_files_per_trigger)
+    lines = backlog_stream(spark, data_dir, "feed_lines")
     return with_decoded(lines).where("decoded").select(*DECODED_COLUMNS, "received_at")
 
 

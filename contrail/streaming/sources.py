@@ -30,6 +30,16 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
+def backlog_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a file stream that takes all files landed since its last run as one micro-batch.
+
+    For jobs that depend on the order of rows: files are read by modification time, and those of a
+    parallel write don't finish in the order of their rows.
+    """
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+
+
 def folder_stream(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).option(

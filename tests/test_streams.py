@@ -210,6 +210,18 @@ def test_feed_jobs_file_by_file(spark, tmp_folder, feed_src):
         assert len([f for f in os.listdir(f"{tmp_folder}/work/{job}/commits") if f.isdigit()]) >= 3
 
 
+def test_files_that_landed_out_of_order(spark, tmp_folder, feed_src):
+    """The newest lines have the oldest files, and a batch is asked to hold one file."""
+    out = split_table(spark, feed_src, "feed_lines", tmp_folder, 5, "line_no")
+    files = sorted((f for f in os.listdir(out) if f.endswith(".parquet")), key=lambda f: os.path.getmtime(f"{out}/{f}"))
+    for i, f in enumerate(files):
+        os.utime(f"{out}/{f}", (1_700_000_000 - 60 * i,) * 2)
+    windows = streams.run_windowed_weekday_delay(spark, tmp_folder, f"{tmp_folder}/windows", 1, finish_input=True)
+    assert rows(windows) == sql_rows(feed_src, streams.WINDOWED_WEEKDAY_DELAY_STREAM_SQL)
+    once = streams.run_feed_without_resends(spark, tmp_folder, f"{tmp_folder}/once", 1)
+    assert rows(once) == sql_rows(feed_src, streams.FEED_WITHOUT_RESENDS_SQL)
+
+
 def test_windows_resume_by_default_and_refuse_lines_after_the_end(spark, tmp_folder, feed_src):
     data, publish, n = staged_copy(spark, feed_src, "feed_lines", tmp_folder, 3, "line_no")
     work = f"{tmp_folder}/work"
