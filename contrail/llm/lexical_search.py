@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.shared import read, stored
+from contrail.llm.shared import read, stored, value_filter
 
 # Letters and digits, lower-cased where they are A-Z, and every byte of other alphabets; the rest parts words.
 TERM_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -81,17 +81,6 @@ def terms_of(rows: DataFrame, key: str, known: bytes | None = None) -> DataFrame
     return slim.mapInArrow(counted_terms(known), "id long, size long, terms array<long>, counts array<int>")
 
 
-def term_filter(terms: DataFrame) -> bytes:
-    """The filter of all values of ``term``: a bit for each remainder that one of them leaves."""
-    place = F.pmod(F.col("term"), F.lit(FILTER_BITS)) + 1
-    parts = (terms.groupBy(F.bitmap_bucket_number(place).alias("part"))
-                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
-    out = bytearray(FILTER_BITS // 8)
-    for row in parts:
-        out[(row.part - 1) * len(row.bits):row.part * len(row.bits)] = row.bits
-    return bytes(out)
-
-
 def impacts(documents: int, words: int) -> Column:
     """What each word of ``counts`` says in a document of ``size`` words, up to a million.
 
@@ -236,7 +225,7 @@ def best_documents(docs: DataFrame, items: DataFrame, k: int = 50, block_terms:
     """
     terms = stored(terms_of(items.where("item_id is not null"), "item_id")
                    .select("id", F.explode("terms").alias("term")).distinct(), "query-terms")
-    found = stored(terms_of(docs, "doc_id", term_filter(terms)), "document-terms")
+    found = stored(terms_of(docs, "doc_id", value_filter(terms, "term", FILTER_BITS)), "document-terms")
     documents, words = found.agg(F.count_if(F.col("size") > 0), F.coalesce(F.sum("size"), F.lit(0))).first()
     queries = stored(weighted_queries(terms, found, documents), "queries")
     vectors = (found.where("id is not null and size(terms) > 0").select("id", "terms", impacts(documents, words).alias("values"))

@@ -41,6 +41,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def value_filter(rows: DataFrame, column: str, bits: int) -> bytes:
+    """A filter of ``bits`` bits, a power of two, for the longs in ``column``.
+
+    Bit ``v % bits`` is set for every value ``v``. What the filter excludes is not in the column; the
+    more values there are, the less it excludes. Its size doesn't depend on them.
+    """
+    place = F.pmod(F.col(column), F.lit(bits)) + 1
+    parts = (rows.groupBy(F.bitmap_bucket_number(place).alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    out = bytearray(bits // 8)
+    for row in parts:
+        out[(row.part - 1) * len(row.bits):row.part * len(row.bits)] = row.bits
+    return bytes(out)
+
+
 def running_total(rows: DataFrame, group: list[str], shard: str, order: list[str], value: Column,
                   name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same group that come earlier.
