@@ -1,25 +1,25 @@
 """Documents whose word shingles agree in four fifths or more, found under several orders of shingles.
 
 Put the shingles of all documents in one order, whatever it is. Two documents that agree in a share
-``t`` of their shingles then have one in common among the first ``1 - t`` of each. That makes it the
-key to join on, and a second and third order, under which the same must hold, rule out most pairs that
-agree by chance before any are compared in full.
+``t`` of their shingles then have one in common among the first ``1 - t`` of each, and ``n`` in common
+if each has ``n`` more. These first shingles are the keys to join on. Pairs with too few common keys
+merely quote the same lines. A second and third order, under which the same must hold, rule out more
+pairs before any are compared in full.
 
 Shingles that many documents have come last in every order, so a passage that is everywhere brings
 nothing together. Documents that are copies of each other in large numbers share all their shingles
-nevertheless. They are first compared with one document of each key; once that has tied them
-together, only pairs from different groups are left to compare.
+nevertheless. They are first compared with a few documents each; once that has tied them together,
+only pairs from different groups are left to compare.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm.shared import read, stored, value_filter
@@ -32,11 +32,13 @@ ORDERS = (1, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 # Shingles in this many documents or more come last.
 FREQUENT = 100
 # They are looked for among this share of all shingles, those that come first.
-LOOKED_AT = 0.4
+LOOKED_AT = 0.3
+# A document has a key more than it needs for every so many of its shingles.
+SHINGLES_PER_KEY = 40
 # Bits of the filters for frequent shingles and for documents to compare: 4 MB each.
 FILTER_BITS = 1 << 25
-# How often documents are compared with one of each key before all remaining pairs are.
-STARS = 2
+# With how many others of a group each document is compared before all remaining pairs are.
+CENTRES = 8
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -62,8 +64,8 @@ def holds(known: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def first_in_order(found: np.ndarray, frequent: np.ndarray, factor: int, percent: int) -> np.ndarray:
-    """The shingles of which any document that agrees in ``percent`` or more has one among its own."""
-    count = len(found) + (-percent * len(found)) // 100 + 1
+    """The first shingles, enough that a document that agrees in ``percent`` has its share of them in common."""
+    count = len(found) + (-percent * len(found)) // 100 + max(1, len(found) // SHINGLES_PER_KEY)
     return found[np.lexsort((found * np.uint64(factor), frequent))[:count]]
 
 
@@ -146,33 +148,53 @@ def agreeing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_columns(near, "shingles").where(100 * both >= percent * either).select("src", "dst")
 
 
-def linked_sets(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``(set_id, component)`` of all sets that link to another; ``keys`` are rows ``(key, set_id, size)``."""
-    links: list[DataFrame] = []
-
-    def grouped() -> DataFrame:
-        """The keys that sets of different groups share."""
-        if not links:
-            return keys.withColumn("component", F.col("set_id"))
-        found = connected_components(reduce(DataFrame.unionByName, links)).select(F.col("node").alias("set_id"), "component")
-        named = keys.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        open_keys = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-        return stored(named.join(open_keys.select("key"), "key", "left_semi"), "open-keys")
-
-    fits = (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")) & (F.col("component") != F.col("other_component"))
-    pair = [F.least("set_id", "other").alias("src"), F.greatest("set_id", "other").alias("dst")]
-    for star in range(STARS + 1):
-        rows = grouped()
-        others = rows.select("key", F.col("set_id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
-        if star < STARS:
-            one = F.min_by(F.struct("other", "other_size", "other_component"), F.xxhash64("other", F.lit(star)))
-            others = others.groupBy("key").agg(one.alias("one")).select("key", "one.*")
-        else:
-            fits = fits & (F.col("set_id") < F.col("other"))
-        pairs = rows.join(others, "key").where(fits).select(*pair).distinct()
-        links.append(stored(agreeing(stored(pairs, "pairs"), sets, percent), "links"))
-    found = connected_components(reduce(DataFrame.unionByName, links))
-    return found.select(F.col("node").alias("set_id"), "component")
+def enough_keys(percent: int) -> Column:
+    """How many ``keys`` two documents of ``size`` and ``other_size`` shingles have in common at least.
+
+    Shingles that both have are keys of both, or come after the keys of one of them.
+    """
+    def after_keys(size: Column) -> Column:
+        return F.ceil(percent * size / 100) - F.greatest(F.lit(1), F.floor(size / SHINGLES_PER_KEY))
+
+    sizes = F.col("size"), F.col("other_size")
+    return F.ceil(percent * (sizes[0] + sizes[1]) / (100 + percent)) - F.greatest(*map(after_keys, sizes))
+
+
+def common_keys(rows: DataFrame, others: DataFrame, percent: int, which: Column | None = None) -> DataFrame:
+    """``(src, dst, keys, enough)``: pairs of sets of different components that are alike in size."""
+    fits = ((100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
+            & (F.col("component") != F.col("other_component")))
+    return (rows.join(others, "key").where(fits if which is None else fits & which)
+                .groupBy(F.least("set_id", "other").alias("src"), F.greatest("set_id", "other").alias("dst"))
+                .agg(F.count(F.lit(1)).alias("keys"), F.max(enough_keys(percent)).alias("enough")))
+
+
+def linked_sets(keys: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """``(set_id, component)`` of all sets that link to another.
+
+    ``keys`` are rows ``(key, set_id, size)``; ``fetch`` gets the sets that a column ``set_id`` names.
+    """
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs.select("src", "dst"), "pairs")
+        sets = fetch(pairs.select(F.explode(F.array("src", "dst")).alias("set_id")))
+        return stored(agreeing(pairs, sets, percent), "links")
+
+    def components(found: DataFrame) -> DataFrame:
+        return connected_components(found).select(F.col("node").alias("set_id"), "component")
+
+    def as_others(rows: DataFrame) -> DataFrame:
+        return rows.select("key", F.col("set_id").alias("other"), F.col("size").alias("other_size"), F.col("component").alias("other_component"))
+
+    rows = keys.withColumn("component", F.col("set_id"))
+    lot = F.xxhash64("other", F.pmod("key", F.lit(CENTRES)))
+    centres = as_others(rows).groupBy("key").agg(F.min_by(F.struct("other", "other_size", "other_component"), lot).alias("one"))
+    # A centre is that of some keys only; what few common keys miss here is found below.
+    first = links(common_keys(rows, centres.select("key", "one.*"), percent).where(2 * CENTRES * F.col("keys") >= F.col("enough")))
+    named = keys.join(components(first), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    split = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    rows = stored(named.join(split.select("key"), "key", "left_semi"), "split-keys")
+    rest = links(common_keys(rows, as_others(rows), percent, F.col("set_id") < F.col("other")).where(F.col("keys") >= F.col("enough")))
+    return components(first.unionByName(rest))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, frequent: int = FREQUENT) -> DataFrame:
@@ -190,13 +212,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, freque
     late = value_filter(many, "shingle", FILTER_BITS)
     marks = stored(slim.mapInArrow(marked(words, percent, late), "doc_id long, set_id long, n_shingles long, keys array<long>"), "shingle-keys")
     keyed = marks.select("set_id", F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").select("key")
-    keys = stored(keyed.join(shared, "key").select("key", "set_id", "size").distinct(), "shared-keys")
-    asked = value_filter(keys, "set_id", FILTER_BITS)
-    sets = stored(slim.select("text").mapInArrow(
-        wanted_sets(words, percent, late, asked), "set_id long, shingles array<long>, second array<int>, third array<int>")
-        .dropDuplicates(["set_id"]), "shingle-sets")
-    groups = linked_sets(keys, sets, percent)
+    of_key = Window.partitionBy("key")
+    shared = keyed.withColumn("a", F.min("set_id").over(of_key)).withColumn("b", F.max("set_id").over(of_key)).where("a < b")
+    keys = stored(shared.select("key", "set_id", "size").distinct(), "shared-keys")
+
+    def fetch(asked: DataFrame) -> DataFrame:
+        run = wanted_sets(words, percent, late, value_filter(asked, "set_id", FILTER_BITS))
+        sets = slim.select("text").mapInArrow(run, "set_id long, shingles array<long>, second array<int>, third array<int>")
+        return stored(sets.dropDuplicates(["set_id"]), "shingle-sets")
+
+    groups = linked_sets(keys, fetch, percent)
     named = (marks.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
                   .join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
