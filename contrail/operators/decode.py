@@ -55,6 +55,15 @@ def _field(fields: Column, pos: int) -> Column:
     return F.when(raw == "NA", F.lit("0")).otherwise(raw)
 
 
+def _once(df: DataFrame, *columns: Column) -> DataFrame:
+    """``df`` with further columns that are computed once per row, however often they are used.
+
+    Filters on columns of a projection are rewritten in terms of its input, with a copy of the
+    expression for every use. They stay above a generator, here of one row for each row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
+
+
 def with_decoded(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Adds the typed fields and a boolean ``decoded`` to every line (nothing is dropped)."""
     fields = F.col("_f")
@@ -69,13 +78,12 @@ def with_decoded(lines: DataFrame, value_col: str = "value") -> DataFrame:
     for pos, name in ((12, "origin_state"), (13, "dest_state")):
         s = _field(fields, pos)
         cols[name] = F.when(s == "None", F.lit("")).otherwise(s)
-    numbers_fit = F.lit(True)
-    for name in list(_NUMBER_FIELDS.values()) + ["year_of_plane"]:
-        numbers_fit = numbers_fit & cols[name].isNotNull()
-    staged = lines.withColumn("_f", _fields(F.col(value_col)))
-    typed = staged.select("*", *[c.alias(n) for n, c in cols.items()],
-                          F.coalesce(ok & numbers_fit, F.lit(False)).alias("decoded"))
-    return typed.drop("_f")
+    staged = _once(lines, _fields(F.col(value_col)).alias("_f"))
+    typed = _once(staged, *[c.alias(n) for n, c in cols.items()], F.coalesce(ok, F.lit(False)).alias("_ok"))
+    decoded = F.col("_ok")
+    for name in [*_NUMBER_FIELDS.values(), "year_of_plane"]:
+        decoded = decoded & F.col(name).isNotNull()
+    return typed.withColumn("decoded", decoded).drop("_f", "_ok")
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from contrail.functions.flights import col_of
+from contrail.operators.decode import with_decoded
 from contrail.operators.delays import merge_delay_totals
 from contrail.operators.enrich import encode_lines, enrich_flights
 from contrail.operators.words import clean_first_tokens
@@ -20,9 +22,11 @@ from contrail.plans.oracle_sql import (CLEAN_FIRST_TOKENS_CTE, DECODED_FEED_CTE,
 from contrail.plans.records import ENRICH_FLIGHT_FEED_SQL
 from contrail.session import fresh_folder
 from contrail.sources import stored
+from contrail.sources.schemas import TABLES
 from contrail.sources.tables import read_airports, read_feed_lines, read_planes
 from contrail.streaming import jobs
-from contrail.streaming.decode import arriving_rows, decode_feed_stream, decoded_stream, quarantine_table
+from contrail.streaming.decode import decode_feed_stream, decoded_stream, quarantine_table
+from contrail.streaming.landing import LINES_PER_RANGE, land_in_order, late_lines, take_ranges
 from contrail.streaming.sources import (backlog_stream, create_control, read_batches, run_available, signal_end_of_input,
                                         table_stream)
 
@@ -124,9 +128,9 @@ def run_cascading_delays(spark: SparkSession, data_dir: str, work: str,
                          max_files_per_trigger: int | None = None, decoded: str | None = None) -> DataFrame:
     """Q4 over the feed: the aircraft-days each batch touches are rebuilt and re-tested.
 
-    Legs go to a log partitioned by flight date (``work/legs``) and each batch appends the
-    verdicts of the days it touched to ``work/days``; a day's current verdict is its newest row,
-    and cascades are the days that pass.
+    Legs go to a log in groups of aircraft (``work/legs``) and each batch appends the verdicts of
+    the days it touched to ``work/days``; a day's current verdict is its newest row, and cascades
+    are the days that pass. ``work/lines`` has them as text.
     """
     decoded = _decode(spark, data_dir, work, max_files_per_trigger, decoded)
     log = f"{work}/days"
@@ -135,11 +139,7 @@ def run_cascading_delays(spark: SparkSession, data_dir: str, work: str,
                               f"{work}/checkpoints/days")
     cascades = jobs.latest_per_key(spark, log, jobs.DAY_KEYS, VERDICTS).where("is_chain").select(*jobs.DAY_KEYS, "result")
     cascades.select(jobs.cascade_line(cascades).alias("value")).write.mode("overwrite").text(f"{work}/lines")
-    return spark.read.option("lineSep", "\n").text(f"{work}/lines").select(
-        F.split("value", ",").alias("f")).select(
-        F.col("f")[0].alias("tail_num"), F.col("f")[1].cast("int").alias("year"),
-        F.col("f")[2].cast("int").alias("month"), F.col("f")[3].cast("int").alias("day_of_month"),
-        F.col("f")[4].alias("result"))
+    return cascades
 
 
 def cascading_delays_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,40 +308,64 @@ UNION ALL SELECT 'Q4', concat_ws(',', tail_num, year, month, day_of_month, resul
 # How many lines the feed had when its end was declared.
 LINES_READ = StructType().add("lines", "long")
 
-def _windowed(spark: SparkSession, data_dir: str, work: str, prepare, aggregate, event_col: str, delay: str,
-              max_files_per_trigger: int | None = None, finish_input: bool = False, lines=None) -> DataFrame:
-    """Run a windowed query over the feed in arrival order; ``prepare`` maps decoded rows to the rows
-    to aggregate (filters, event time), ``aggregate`` groups them by window.
+HOUR, DAY = 3_600, 86_400
 
-    Each run takes all new lines as one batch, whatever ``max_files_per_trigger`` says, as their files
-    may have landed in any order. Windows that new lines may still reach stay open. With ``finish_input`` the feed is declared
+RECEIVED = ("received_at", "received_at")
+
+
+def _windowed(spark: SparkSession, data_dir: str, work: str, event, size: int, delay: int, prepare, aggregate,
+              lines_per_range: int | None = None, finish_input: bool = False, lines=None, landing: str | None = None) -> DataFrame:
+    """Run a windowed query over the feed in arrival order, one landed range per batch.
+
+    ``event`` is the event time (name and value), ``size`` and ``delay`` are in seconds. ``prepare``
+    maps decoded rows to the rows to aggregate, ``aggregate`` groups them by window. Lines that are too
+    late for their window go to ``work/late``. ``landing`` is a landing area that is up to date;
+    without it the job keeps its own.
+
+    Windows that new lines may still reach stay open. With ``finish_input`` the feed is declared
     complete: once all of it has been read, the remaining windows close. From then on the work
     folder takes no new lines, and a call that finds some raises an error.
     """
-    control, ended = f"{work}/control", f"{work}/ended"
-    create_control(spark, control, event_col)
+    control, ended, inbox = f"{work}/control", f"{work}/ended", f"{work}/in_time"
+    create_control(spark, control, event[0])
     last = read_batches(spark, ended, LINES_READ).first()
     if last and last.lines != read_feed_lines(spark, data_dir).count():
         raise RuntimeError(f"{work} was told that its input had ended, and there are new lines; use a new work folder")
+    if landing is None:
+        landing = f"{work}/landing"
+        land_in_order(spark, data_dir, landing, lines_per_range or LINES_PER_RANGE)
+
+    def to_aggregate(rows: DataFrame) -> DataFrame:
+        return prepare(rows.drop("value", "decoded", "window_start", "window_end", "late"))
+
+    none = with_decoded(spark.createDataFrame([], TABLES["feed_lines"])).withColumn(event[0], col_of(event[1]))
+    schema = to_aggregate(none).schema
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{inbox}/empty")
 
     def run() -> StructType:
-        rows = prepare(arriving_rows(spark, data_dir))
-        return jobs.windowed_to_sink(spark, rows, control, event_col, delay, aggregate, f"{work}/windows",
+        rows = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+        return jobs.windowed_to_sink(spark, rows, control, event[0], f"{delay} seconds", aggregate, f"{work}/windows",
                                      f"{work}/checkpoints/windows", lines, f"{work}/lines")
 
-    schema = run()
+    ranges = take_ranges(spark, landing, work, event, size, delay,
+                         lambda rows, part: to_aggregate(rows).write.mode("overwrite").parquet(f"{inbox}/{part}"))
+    windows = None
+    for _ in ranges:
+        windows = run()
+    # What an earlier call had taken but not finished; without new ranges that is not done yet.
+    windows = windows or run()
     if finish_input and not last:
-        signal_end_of_input(spark, control, event_col)
+        signal_end_of_input(spark, control, event[0])
         run()
         count = read_feed_lines(spark, data_dir).agg(F.count(F.lit(1)).alias("lines"))
         count.write.mode("overwrite").parquet(ended)
-    return read_batches(spark, f"{work}/windows", schema)
+    return read_batches(spark, f"{work}/windows", windows)
 
 
-def run_windowed_weekday_delay(spark: SparkSession, data_dir: str, work: str,
-                               max_files_per_trigger: int | None = None, finish_input: bool = False) -> DataFrame:
-    return _windowed(spark, data_dir, work, jobs.with_delay, lambda rows: jobs.hourly_partials(rows, "day_of_week"),
-                     "received_at", "2 seconds", max_files_per_trigger, finish_input)
+def run_windowed_weekday_delay(spark: SparkSession, data_dir: str, work: str, lines_per_range: int | None = None,
+                               finish_input: bool = False, landing: str | None = None) -> DataFrame:
+    return _windowed(spark, data_dir, work, RECEIVED, HOUR, 2, jobs.with_delay,
+                     lambda rows: jobs.hourly_partials(rows, "day_of_week"), lines_per_range, finish_input, landing=landing)
 
 
 def windowed_weekday_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,11 +382,10 @@ FROM decoded GROUP BY 1, 2, 3
 """
 
 
-def run_windowed_plane_age_delay(spark: SparkSession, data_dir: str, work: str,
-                                 max_files_per_trigger: int | None = None, finish_input: bool = False) -> DataFrame:
-    return _windowed(spark, data_dir, work, jobs.known_age_class,
-                     lambda rows: jobs.hourly_partials(rows, "age_class"), "received_at", "2 seconds",
-                     max_files_per_trigger, finish_input)
+def run_windowed_plane_age_delay(spark: SparkSession, data_dir: str, work: str, lines_per_range: int | None = None,
+                                 finish_input: bool = False, landing: str | None = None) -> DataFrame:
+    return _windowed(spark, data_dir, work, RECEIVED, HOUR, 2, jobs.known_age_class,
+                     lambda rows: jobs.hourly_partials(rows, "age_class"), lines_per_range, finish_input, landing=landing)
 
 
 def windowed_plane_age_delay_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,10 +403,10 @@ FROM decoded WHERE year_of_plane > 0 GROUP BY 1, 2, 3
 """
 
 
-def run_windowed_state_traffic(spark: SparkSession, data_dir: str, work: str,
-                               max_files_per_trigger: int | None = None, finish_input: bool = False) -> DataFrame:
-    return _windowed(spark, data_dir, work, jobs.state_endpoints, jobs.hourly_state_counts, "received_at",
-                     "2 seconds", max_files_per_trigger, finish_input)
+def run_windowed_state_traffic(spark: SparkSession, data_dir: str, work: str, lines_per_range: int | None = None,
+                               finish_input: bool = False, landing: str | None = None) -> DataFrame:
+    return _windowed(spark, data_dir, work, RECEIVED, HOUR, 2, jobs.state_endpoints, jobs.hourly_state_counts,
+                     lines_per_range, finish_input, landing=landing)
 
 
 def windowed_state_traffic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -409,15 +432,12 @@ def flight_day():
                                 F.lit(0), F.lit("UTC"))
 
 
-def run_windowed_cascades(spark: SparkSession, data_dir: str, work: str,
-                          max_files_per_trigger: int | None = None, finish_input: bool = False) -> DataFrame:
+def run_windowed_cascades(spark: SparkSession, data_dir: str, work: str, lines_per_range: int | None = None,
+                          finish_input: bool = False, landing: str | None = None) -> DataFrame:
     """Q4 with flight-date event time: one-day windows and a 35-day watermark; each closed
     day's cascades are appended as ``tail,year,month,day,result`` lines to ``work/lines``."""
-    def prepare(rows: DataFrame) -> DataFrame:
-        return jobs.cascade_legs(rows).withColumn("event_day", flight_day())
-
-    return _windowed(spark, data_dir, work, prepare, jobs.daily_cascades, "event_day", "35 days",
-                     max_files_per_trigger, finish_input, lines=jobs.cascade_line)
+    return _windowed(spark, data_dir, work, ("event_day", flight_day()), DAY, 35 * DAY, jobs.cascade_legs, jobs.daily_cascades,
+                     lines_per_range, finish_input, lines=jobs.cascade_line, landing=landing)
 
 
 def windowed_cascades_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,6 +451,51 @@ WHERE TRY_CAST(printf('%04d-%02d-%02d', year, month, day_of_month) AS DATE) IS N
 """
 
 
+def run_late_window_lines(spark: SparkSession, data_dir: str, work: str, lines_per_range: int | None = None,
+                          landing: str | None = None) -> DataFrame:
+    """Lines whose flight day had closed when they arrived: ``(line_no, value, window_start, window_end)``.
+
+    A day closes with the first line of a flight two days later or more. ``work/counts`` gets the
+    number of lines in time per window and range (see ``window_counts``). Together with the late
+    lines these are all lines that decode and have a calendar date.
+    """
+    if landing is None:
+        landing = f"{work}/landing"
+        land_in_order(spark, data_dir, landing, lines_per_range or LINES_PER_RANGE)
+
+    def counted(rows: DataFrame, part: str) -> None:
+        windows = rows.where("window_start is not null").groupBy("window_start", "window_end")
+        windows.agg(F.count(F.lit(1)).alias("lines")).write.mode("overwrite").parquet(f"{work}/counts/{part}")
+
+    for _ in take_ranges(spark, landing, work, ("event_day", flight_day()), DAY, 2, counted):
+        pass
+    return late_lines(spark, work)
+
+
+def window_counts(spark: SparkSession, work: str) -> DataFrame:
+    """``(window_start, window_end, lines)``: how many lines came in time for each window."""
+    counts = StructType().add("window_start", "timestamp").add("window_end", "timestamp").add("lines", "long")
+    return read_batches(spark, f"{work}/counts", counts).groupBy("window_start", "window_end").agg(F.sum("lines").alias("lines"))
+
+
+def late_window_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that arrived after the window of their flight day had closed, with that window."""
+    return run_late_window_lines(spark, data_dir, fresh_folder(spark, "late-lines"))
+
+
+LATE_WINDOW_LINES_SQL = DECODED_FEED_CTE + """
+, dated AS (
+  SELECT line_no, received_at, CAST(TRY_CAST(printf('%04d-%02d-%02d', year, month, day_of_month) AS DATE) AS TIMESTAMP) AS day
+  FROM decoded
+), seen AS (
+  SELECT *, MAX(day) OVER (ORDER BY received_at, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM dated
+)
+SELECT line_no, value, day AS window_start, day + INTERVAL 1 DAY AS window_end
+FROM seen JOIN feed_lines USING (line_no)
+WHERE latest >= day + INTERVAL 1 DAY + INTERVAL 2 SECOND
+"""
+
+
 def merge_window_partials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-window partial delay sums merged into the final per-weekday average."""
     partials = windowed_weekday_delay_stream(spark, data_dir)
@@ -442,16 +507,17 @@ MERGE_WINDOW_PARTIALS_SQL = BEST_DAY_OF_WEEK_JOB_SQL
 
 # ---------------------------------------------------------------- wall-clock windows
 
-def _ingestion_time(spark: SparkSession, data_dir: str, work: str, prepare, aggregate,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """A windowed query on wall-clock arrival stamps (``ts``), after ``prepare``'s row filters."""
-    def stamped(rows: DataFrame) -> DataFrame:
-        return prepare(rows).withColumn("ts", F.current_timestamp())
+# Lines that get one arrival stamp, that of the moment when the job takes them.
+LINES_PER_STAMP = 1_000_000
 
-    return _windowed(spark, data_dir, work, stamped, aggregate, "ts", "2 seconds", max_files_per_trigger, finish_input=True)
+
+def _ingestion_time(spark: SparkSession, data_dir: str, work: str, prepare, aggregate, lines_per_stamp: int) -> DataFrame:
+    """A windowed query on wall-clock arrival stamps (``ts``), after ``prepare``'s row filters."""
+    return _windowed(spark, data_dir, work, ("ts", F.current_timestamp()), 2, 2, prepare, aggregate, lines_per_stamp, finish_input=True)
 
 
-def ingestion_time_delay_stream(spark: SparkSession, data_dir: str, size: str = "2 seconds") -> DataFrame:
+def ingestion_time_delay_stream(spark: SparkSession, data_dir: str, size: str = "2 seconds",
+                                lines_per_stamp: int = LINES_PER_STAMP) -> DataFrame:
     """Q1 and Q2 on wall-clock arrival stamps: partial averages per tumbling window."""
     work = fresh_folder(spark, "ingestion-delay")
 
@@ -461,8 +527,8 @@ def ingestion_time_delay_stream(spark: SparkSession, data_dir: str, size: str =
     def age(rows: DataFrame) -> DataFrame:
         return _wall_clock_partials(rows, F.col("age_class"), "age_class", size)
 
-    q1 = _ingestion_time(spark, data_dir, f"{work}/weekday", jobs.with_delay, weekday)
-    q2 = _ingestion_time(spark, data_dir, f"{work}/age", jobs.known_age_class, age)
+    q1 = _ingestion_time(spark, data_dir, f"{work}/weekday", jobs.with_delay, weekday, lines_per_stamp)
+    q2 = _ingestion_time(spark, data_dir, f"{work}/age", jobs.known_age_class, age, lines_per_stamp)
     return q1.unionByName(q2)
 
 
@@ -475,7 +541,7 @@ def _wall_clock_partials(rows: DataFrame, key, name: str, size: str) -> DataFram
 
 
 def ingestion_time_state_traffic_stream(spark: SparkSession, data_dir: str, inner: str = "2 seconds",
-                                        outer: str = "1 hour") -> DataFrame:
+                                        outer: str = "1 hour", lines_per_stamp: int = LINES_PER_STAMP) -> DataFrame:
     """Q3 on wall-clock stamps: endpoints counted in short windows, summed again per state and
     month in an outer window."""
     def aggregate(ends: DataFrame) -> DataFrame:
@@ -487,10 +553,11 @@ def ingestion_time_state_traffic_stream(spark: SparkSession, data_dir: str, inne
                                    F.col("window.end").alias("window_end"), "year", "month", "state", "flights")
 
     return _ingestion_time(spark, data_dir, fresh_folder(spark, "ingestion-traffic"),
-                           lambda rows: jobs.state_endpoints(rows, "received_at"), aggregate)
+                           lambda rows: jobs.state_endpoints(rows, "ts"), aggregate, lines_per_stamp)
 
 
-def ingestion_time_cascades_stream(spark: SparkSession, data_dir: str, size: str = "2 seconds") -> DataFrame:
+def ingestion_time_cascades_stream(spark: SparkSession, data_dir: str, size: str = "2 seconds",
+                                   lines_per_stamp: int = LINES_PER_STAMP) -> DataFrame:
     """Q4 on wall-clock stamps: each aircraft's legs gathered per window and tested when it closes."""
     def aggregate(legs: DataFrame) -> DataFrame:
         firsts = jobs.first_leg_per_time(legs, F.window("ts", size))
@@ -500,25 +567,27 @@ def ingestion_time_cascades_stream(spark: SparkSession, data_dir: str, size: str
             F.col("window.start").alias("window_start"), *jobs.DAY_KEYS, "n_legs", "result")
 
     return _ingestion_time(spark, data_dir, fresh_folder(spark, "ingestion-cascades"), jobs.cascade_legs,
-                           aggregate)
+                           aggregate, lines_per_stamp)
 
 
 # ---------------------------------------------------------------- all feed jobs
 
 def run_feed_jobs(spark: SparkSession, data_dir: str, work: str, finish_input: bool = False,
-                  max_files_per_trigger: int | None = None) -> dict[str, DataFrame]:
+                  max_files_per_trigger: int | None = None, lines_per_range: int | None = None) -> dict[str, DataFrame]:
     """Bring every feed job up to date.
 
     The jobs over the whole stream share one decoded table, ``work/decoded``; the windowed ones
-    read the feed itself, in arrival order.
+    share a landing area, ``work/landing``, that has the lines in arrival order.
 
     Each job keeps its own checkpoints and outputs under ``work/<job>``; calling again with the
     same folder resumes all of them. Returns each job's current result.
     """
     decoded = f"{work}/decoded"
     decode_feed_stream(spark, data_dir, decoded, f"{work}/checkpoints/decode", max_files_per_trigger)
-    limit = {"max_files_per_trigger": max_files_per_trigger}
-    shared, windows = {"decoded": decoded, **limit}, {"finish_input": finish_input, **limit}
+    landing = f"{work}/landing"
+    land_in_order(spark, data_dir, landing, lines_per_range or LINES_PER_RANGE)
+    shared = {"decoded": decoded, "max_files_per_trigger": max_files_per_trigger}
+    windows = {"finish_input": finish_input, "landing": landing}
     return {
         "best_day_of_week_job": run_best_day_of_week(spark, data_dir, f"{work}/best_day_of_week", **shared),
         "older_planes_delay_job": run_older_planes_delay(spark, data_dir, f"{work}/older_planes", **shared),

@@ -30,6 +30,9 @@ from contrail.streaming.sources import END_OF_INPUT_TIME, MARKER, read_batches,
 
 DAY_KEYS = ["tail_num", "year", "month", "day_of_month"]
 
+# Groups of aircraft that share the files of a leg log.
+LEG_BUCKETS = 16
+
 
 # ---------------------------------------------------------------- whole-stream totals
 
@@ -72,28 +75,34 @@ def log_totals(totals: DataFrame, log: str, checkpoint: str) -> None:
     run_available(query)
 
 
-def retest_affected_days(legs: DataFrame, leg_log: str, day_log: str, checkpoint: str) -> None:
+def retest_affected_days(legs: DataFrame, leg_log: str, day_log: str, checkpoint: str,
+                         buckets: int = LEG_BUCKETS) -> None:
     """Chain-test, batch by batch, only the aircraft-days each batch touches.
 
-    Each batch appends its legs to ``leg_log/batch=<id>``, partitioned by flight date. The days it
-    touched are then rebuilt from every logged leg of those days, reading only the dates between
-    the batch's first and last, with the batch itinerary builder and its tie de-duplication, and
-    their verdicts are appended to ``day_log/batch=<id>``. No aircraft-day is held in streaming
-    state, and a replayed batch rewrites its own folders with the same content.
+    Each batch appends its legs to ``leg_log/batch=<id>``, one file for each of ``buckets`` groups of
+    aircraft. The days it touched are then rebuilt from every logged leg of those days, with the batch
+    itinerary builder and its tie de-duplication, and their verdicts are appended to
+    ``day_log/batch=<id>``. That reads only the buckets of the batch's aircraft, and in them only the
+    row groups between its first and last date, as files are sorted by date. No aircraft-day is held in
+    streaming state, and a replayed batch rewrites its own folders with the same content. A log keeps
+    the number of buckets that it was begun with.
     """
     from contrail.operators.cascades import daily_itineraries
 
+    bucket = F.pmod(F.xxhash64("tail_num"), F.lit(buckets)).cast("int")
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.withColumn("flight_date", flight_date()).persist()
+        batch = batch.withColumn("flight_date", flight_date()).withColumn("bucket", bucket).persist()
         try:
-            batch.write.mode("overwrite").partitionBy("flight_date").parquet(f"{leg_log}/batch={batch_id}")
-            first, last, rows = batch.agg(F.min("flight_date"), F.max("flight_date"), F.count(F.lit(1))).first()
-            if not rows:
+            first, last, touched = batch.agg(F.min("flight_date"), F.max("flight_date"), F.collect_set("bucket")).first()
+            (batch.repartition(buckets, "bucket").sortWithinPartitions("bucket", "flight_date")
+                  .write.mode("overwrite").partitionBy("bucket").parquet(f"{leg_log}/batch={batch_id}"))
+            if not touched:
                 return
-            # Fields that form no date are grouped like any others; they have a partition of their own.
+            # Fields that form no date are grouped like any others.
             near = F.col("flight_date").isNull() | F.col("flight_date").between(F.lit(first), F.lit(last))
-            logged = spark.read.schema(batch.schema).parquet(leg_log).where(near)
+            logged = spark.read.schema(batch.schema).parquet(leg_log).where(F.col("bucket").isin(touched) & near)
             legs_of_days = logged.join(batch.select(*DAY_KEYS).distinct(), DAY_KEYS, "left_semi")
             its = daily_itineraries(legs_of_days, order_col="line_no")
             verdicts = its.select(*DAY_KEYS, "n_legs", is_chain(F.col("legs")).alias("is_chain"),
@@ -123,8 +132,12 @@ def delay_totals(rows: DataFrame, key: str) -> DataFrame:
 
 
 def average_line(key: str) -> Callable[[DataFrame], Column]:
-    """``key,avg`` with the average printed to two decimals, rounded half away from zero."""
-    return lambda df: F.format_string("%s,%.2f", F.col(key).cast("string"), F.round("avg_delay", 2))
+    """``key,avg`` with the average printed to two decimals, rounded half away from zero.
+
+    A negative average keeps its sign, also where it rounds to zero.
+    """
+    sign = F.when(F.col("avg_delay") < 0, "-").otherwise("")
+    return lambda df: F.format_string("%s,%s%.2f", F.col(key).cast("string"), sign, F.abs(F.round("avg_delay", 2)))
 
 
 def weekday_totals(decoded: DataFrame) -> DataFrame:

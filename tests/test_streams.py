@@ -16,6 +16,7 @@ from contrail.operators.decode import decode_lines
 from contrail.plans import streams
 from contrail.sources.tables import read_table
 from contrail.streaming import jobs
+from contrail.streaming.landing import land_in_order, late_lines, take_ranges
 from contrail.streaming.sources import create_control
 from conftest import data_dir
 from oracle import duck, rows_of_spark, rows_of_sql
@@ -188,11 +189,12 @@ def test_enrich_stream_restart(spark, tmp_folder):
 
 
 def test_feed_jobs_file_by_file(spark, tmp_folder, feed_src):
-    """One file per batch: every job gives the answer of the whole table."""
+    """One file or range of lines per batch: every job gives the answer of the whole table."""
     data, publish, n = staged_copy(spark, feed_src, "feed_lines", tmp_folder, 3, "line_no")
     for i in range(n):
         publish(i)
-    results = streams.run_feed_jobs(spark, data, f"{tmp_folder}/work", finish_input=True, max_files_per_trigger=1)
+    results = streams.run_feed_jobs(spark, data, f"{tmp_folder}/work", finish_input=True, max_files_per_trigger=1,
+                                    lines_per_range=250)
     checks = {
         "best_day_of_week_job": streams.BEST_DAY_OF_WEEK_JOB_SQL,
         "older_planes_delay_job": streams.OLDER_PLANES_DELAY_JOB_SQL,
@@ -216,7 +218,7 @@ def test_files_that_landed_out_of_order(spark, tmp_folder, feed_src):
     files = sorted((f for f in os.listdir(out) if f.endswith(".parquet")), key=lambda f: os.path.getmtime(f"{out}/{f}"))
     for i, f in enumerate(files):
         os.utime(f"{out}/{f}", (1_700_000_000 - 60 * i,) * 2)
-    windows = streams.run_windowed_weekday_delay(spark, tmp_folder, f"{tmp_folder}/windows", 1, finish_input=True)
+    windows = streams.run_windowed_weekday_delay(spark, tmp_folder, f"{tmp_folder}/windows", 200, finish_input=True)
     assert rows(windows) == sql_rows(feed_src, streams.WINDOWED_WEEKDAY_DELAY_STREAM_SQL)
     once = streams.run_feed_without_resends(spark, tmp_folder, f"{tmp_folder}/once", 1)
     assert rows(once) == sql_rows(feed_src, streams.FEED_WITHOUT_RESENDS_SQL)
@@ -250,3 +252,81 @@ def test_feeds_without_results(spark, tmp_folder, lines):
 def test_word_count_of_no_quotes(spark, tmp_folder):
     spark.createDataFrame([], "author string, quote string, genre string").write.parquet(f"{tmp_folder}/quotes.parquet")
     assert streams.word_count_stream(spark, tmp_folder).count() == 0
+
+
+def test_late_lines_are_kept_with_their_window(spark, tmp_folder, feed_src):
+    """In one range, in many, and in two runs: reading order alone decides which lines are late."""
+    want = sql_rows(feed_src, streams.LATE_WINDOW_LINES_SQL)
+    assert want and rows(streams.late_window_lines(spark, feed_src)) == want
+    data, publish, n = staged_copy(spark, feed_src, "feed_lines", tmp_folder, 2, "line_no")
+    work = f"{tmp_folder}/work"
+    publish(0)
+    streams.run_late_window_lines(spark, data, work, 150)
+    publish(1)
+    got = streams.run_late_window_lines(spark, data, work, 150)
+    assert rows(got) == want
+    assert rows(streams.run_late_window_lines(spark, data, work, 150)) == want
+    dated = decode_lines(read_table(spark, feed_src, "feed_lines")).where(streams.flight_day().isNotNull()).count()
+    assert streams.window_counts(spark, work).agg(F.sum("lines")).first()[0] + got.count() == dated
+
+
+def test_windows_and_late_lines_add_up_to_the_feed(spark, tmp_folder, feed_src):
+    """The second file has older lines than the first: their windows have closed, and no line is lost."""
+    data, publish, n = staged_copy(spark, feed_src, "feed_lines", tmp_folder, 2, "line_no")
+    work = f"{tmp_folder}/work"
+    publish(1)
+    streams.run_windowed_weekday_delay(spark, data, work)
+    publish(0)
+    windows = streams.run_windowed_weekday_delay(spark, data, work, finish_input=True)
+    late = late_lines(spark, work)
+    assert late.count() > 0
+    assert windows.agg(F.sum("flights")).first()[0] + late.count() == decode_lines(read_table(spark, feed_src, "feed_lines")).count()
+
+
+def test_failed_run_repeats_one_range(spark, tmp_folder, feed_src):
+    """A run stops in its third range; the next one takes up that range and gives the whole answer."""
+    landing, work = f"{tmp_folder}/landing", f"{tmp_folder}/work"
+    land_in_order(spark, feed_src, landing, 100)
+    taken = []
+
+    def handle(df, part):
+        taken.append(part)
+        if len(taken) == 3:
+            raise OSError("made up for the test")
+        df.select("line_no").write.mode("overwrite").parquet(f"{work}/rows/{part}")
+
+    def take():
+        for _ in take_ranges(spark, landing, work, streams.RECEIVED, 3600, 2, handle):
+            pass
+
+    with pytest.raises(OSError):
+        take()
+    take()
+    assert taken[2] == taken[3] and len(taken) == len(set(taken)) + 1
+    assert spark.read.parquet(f"{work}/rows").count() == decode_lines(read_table(spark, feed_src, "feed_lines")).count()
+
+
+def test_wall_clock_windows_of_several_stamps(spark, feed_src):
+    got = streams.ingestion_time_delay_stream(spark, feed_src, lines_per_stamp=200).where("grouping = 'day_of_week'")
+    assert got.select("window_start").distinct().count() > 1
+    totals = got.groupBy(F.col("key").cast("int")).agg(F.sum("delay_sum"), F.sum("flights"))
+    assert rows(totals) == sorted((r[:3] for r in sql_rows(feed_src, streams.BEST_DAY_OF_WEEK_JOB_SQL)), key=repr)
+
+
+def test_leg_log_has_a_bounded_number_of_files(spark, tmp_folder, feed_src):
+    streams.run_cascading_delays(spark, feed_src, f"{tmp_folder}/work")
+    files = [f for _, _, names in os.walk(f"{tmp_folder}/work/legs") for f in names if f.endswith(".parquet")]
+    assert 0 < len(files) <= jobs.LEG_BUCKETS
+
+
+def test_lines_of_odd_values(spark, tmp_folder):
+    """Made-up flights: an average just below zero, and a tail number with a line feed."""
+    feed = [(i, t(i), f"2005,1,3,1,{900 + i},N1,60,60,AAA,BBB,0,XX,YY") for i in range(300)]
+    feed += [(300, t(300), "2005,1,3,1,900,N2,59,60,AAA,BBB,0,XX,YY"),
+             (301, t(301), "2005,1,3,1,900,N\n3,30,60,AAA,BBB,0,XX,YY"), (302, t(302), "2005,1,3,1,999,N\n3,89,60,BBB,AAA,0,XX,YY"),
+             (303, t(303), "2005,1,3,1,950,N\n3,30,60,BBB,CCC,0,XX,YY"), (304, t(304), "2005,1,3,1,999,N4,91,60,BBB,AAA,0,XX,YY")]
+    spark.createDataFrame(feed, "line_no long, received_at timestamp, value string").write.parquet(f"{tmp_folder}/feed_lines.parquet")
+    streams.run_best_day_of_week(spark, tmp_folder, f"{tmp_folder}/q1")
+    assert [r.value for r in spark.read.text(f"{tmp_folder}/q1/lines").collect()] == ["1,-0.00"]
+    assert rows(streams.run_cascading_delays(spark, tmp_folder, f"{tmp_folder}/q4")) == [
+        ("N\n3", 2005, 1, 3, "AAA BBB -30 BBB CCC -30 ")]
