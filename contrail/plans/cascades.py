@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.flights import delay
 from contrail.operators import cascades as ops
+from contrail.operators.enrich import enrich_flights, fill_missing
+from contrail.operators.itinerary_store import add_load, add_revisions, revisions, stored_itineraries
 from contrail.operators.quality import aircraft_day_lookup as aircraft_day_lookup_op
 from contrail.plans.flights import load_enriched
 from contrail.plans.oracle_sql import ENRICHED_CTE, FEED_CASCADES_CTE, cascades_cte
 from contrail.plans.streams import run_cascading_delays
 from contrail.session import fresh_folder
-from contrail.sources.tables import read_flights
+from contrail.sources.tables import read_airports, read_flights, read_planes
 
 ITINERARY_COLUMNS = ["tail_num", "year", "month", "day_of_month", "n_legs", "legs"]
 
@@ -151,17 +154,61 @@ FROM cascades GROUP BY 1, 2
 
 
 def merge_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Itineraries built from two loads (split at the middle flight_id) merged into the whole."""
-    enriched = load_enriched(spark, data_dir)
-    cut = enriched.agg(((F.min("flight_id") + F.max("flight_id")) / 2).cast("long")).first()[0]
-    load_a = ops.daily_itineraries(enriched.where(F.col("flight_id") <= cut))
-    load_b = ops.daily_itineraries(enriched.where(F.col("flight_id") > cut))
-    return ops.merge_itineraries(load_a, load_b)
+    """Stored itineraries after two loads of flights, split at the middle flight_id: those of the whole."""
+    flights, store = read_flights(spark, data_dir), fresh_folder(spark, "itineraries")
+    cut = flights.agg(((F.min("flight_id") + F.max("flight_id")) / 2).cast("long")).first()[0] or 0
+    for load, part in enumerate((F.col("flight_id") <= cut, F.col("flight_id") > cut)):
+        enriched = enrich_flights(flights.where(part), read_planes(spark, data_dir), read_airports(spark, data_dir))
+        add_load(spark, store, load, enriched)
+    return stored_itineraries(spark, store)
 
 
 MERGE_ITINERARIES_SQL = DAILY_ITINERARIES_SQL
 
 
+def delivered_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The legs that count for cascades, with the UTC date on which their record was delivered.
+
+    The registers add nothing that an itinerary has, so flights aren't joined to them.
+    """
+    flights = fill_missing(read_flights(spark, data_dir)).withColumn("delay", delay())
+    return ops.delayed_legs(flights).withColumn("load_date", F.to_date("received_at"))
+
+
+def cascade_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the cascade report changes with each day's delivery: cascades new, changed or withdrawn."""
+    work = fresh_folder(spark, "cascade-revisions")
+    add_revisions(spark, work, 0, delivered_legs(spark, data_dir))
+    return revisions(spark, work)
+
+
+CASCADE_REVISIONS_SQL = """
+WITH legs AS (
+  SELECT flight_id, tail_num, year, month, day_of_month, COALESCE(dep_time, 0) AS dep_time, origin, dest,
+         COALESCE(actual_elapsed_time, 0) - COALESCE(crs_elapsed_time, 0) AS delay, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS load_date
+  FROM (SELECT * REPLACE (CAST(received_at AS TIMESTAMPTZ) AS received_at) FROM flights)
+  WHERE tail_num NOT IN ('0', '000000') AND COALESCE(actual_elapsed_time, 0) - COALESCE(crs_elapsed_time, 0) <= -15
+), firsts AS (
+  SELECT l.* EXCLUDE (load_date), d.load_date FROM legs l
+  JOIN (SELECT DISTINCT tail_num, year, month, day_of_month, load_date FROM legs) d
+    ON l.tail_num = d.tail_num AND l.year = d.year AND l.month = d.month AND l.day_of_month = d.day_of_month AND l.load_date <= d.load_date
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY l.tail_num, l.year, l.month, l.day_of_month, d.load_date, dep_time ORDER BY flight_id) = 1
+), linked AS (
+  SELECT *, origin <> LAG(dest) OVER (PARTITION BY tail_num, year, month, day_of_month, load_date ORDER BY dep_time) AS broken FROM firsts
+), reports AS (
+  SELECT load_date, tail_num, year, month, day_of_month, COUNT(*) > 1 AND NOT COALESCE(BOOL_OR(broken), FALSE) AS holds,
+         CASE WHEN holds THEN CAST(COUNT(*) AS INTEGER) END AS n_legs,
+         CASE WHEN holds THEN STRING_AGG(origin || ' ' || dest || ' ' || delay || ' ', '' ORDER BY dep_time) END AS result
+  FROM linked GROUP BY 1, 2, 3, 4, 5
+), compared AS (
+  SELECT *, LAG(result) OVER (PARTITION BY tail_num, year, month, day_of_month ORDER BY load_date) AS was FROM reports
+)
+SELECT load_date, tail_num, year, month, day_of_month,
+       CASE WHEN was IS NULL THEN 'new' WHEN result IS NULL THEN 'withdrawn' ELSE 'changed' END AS change, n_legs, result
+FROM compared WHERE result IS DISTINCT FROM was
+"""
+
+
 def aircraft_day_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records of the aircraft-day behind the longest reported cascade (ties by key)."""
     top = (_cascades(spark, data_dir)
