@@ -8,7 +8,7 @@ available, and return its result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -240,28 +240,52 @@ def feed_without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 FEED_WITHOUT_RESENDS_SQL = "SELECT MIN(line_no) AS line_no, value FROM feed_lines GROUP BY value"
 
 
+# Line numbers of a text file: more than it can have bytes.
+NUMBERS_PER_FILE = 1 << 36
+
+FILES = StructType().add("file", "string").add("place", "long")
+
+
+def _place_files(spark: SparkSession, names: DataFrame, placed: str, part: str) -> None:
+    """Give the files in ``names (file)`` that have no place yet the next ones, in the order of their names."""
+    known = read_batches(spark, placed, FILES)
+    start = known.agg(F.coalesce(F.max("place") + 1, F.lit(0))).first()[0]
+    place = F.row_number().over(Window.orderBy("file")).cast("long") + start - 1
+    new = names.join(known, "file", "left_anti").withColumn("place", place)
+    new.write.mode("append").parquet(f"{placed}/{part}")
+
+
 def land_text_lines(spark: SparkSession, text: str, data_dir: str, work: str,
                     max_files_per_trigger: int | None = None) -> None:
     """Stream a folder of text lines into the ``feed_lines`` table of ``data_dir``.
 
-    Every feed job then runs from that folder. Lines are numbered in the order of the files' names
-    and their place in the file, after the lines of earlier batches; they arrive when their file does.
+    Every feed job then runs from that folder. Lines are numbered in the order of the files' names and
+    their place in the file, whatever the files' times and batches; files that come after a run follow
+    those before. ``work/files`` lists the files in that order. Lines arrive when their file does.
+
+    A line's number is the place of its file, then the first byte of the split that it is in plus the
+    lines before it there. Numbers have gaps, and no sort is needed to give them.
     """
+    files = f"{work}/files"
+    there = spark.read.format("binaryFile").option("pathGlobFilter", "[!_.]*").load(text)
+    _place_files(spark, there.select(F.col("_metadata.file_path").alias("file")), files, "found=listed")
     lines = (spark.readStream.option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger or 1000)
              .text(text).select("value", F.col("_metadata.file_path").alias("file"),
                                 F.col("_metadata.file_block_start").alias("start"),
                                 F.col("_metadata.file_modification_time").alias("received_at")))
-    reached = StructType().add("last", "long").add("batch", "long")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        before = read_batches(spark, f"{work}/reached", reached).where(F.col("batch") < batch_id).agg(F.max("last")).first()[0]
-        # Row numbers grow within a task and from task to task: first in reading order, then sorted.
-        placed = batch.withColumn("at", F.monotonically_increasing_id()).orderBy("file", "start", "at")
-        number = F.monotonically_increasing_id() + F.lit(-1 if before is None else before) + 1
-        target = f"{data_dir}/feed_lines.parquet/batch={batch_id}"
-        placed.select(number.alias("line_no"), "received_at", "value").write.mode("overwrite").parquet(target)
-        (spark.read.parquet(target).agg(F.coalesce(F.max("line_no"), F.lit(before)).cast("long").alias("last"))
-              .write.mode("overwrite").parquet(f"{work}/reached/batch={batch_id}"))
+        # Files that came after the list was made.
+        _place_files(spark, batch.select("file").distinct(), files, "found=arrived")
+        read = batch.withColumn("at", F.monotonically_increasing_id()).persist()
+        try:
+            splits = read.groupBy("file", "start").agg(F.min("at").alias("first"))
+            number = F.col("place") * NUMBERS_PER_FILE + F.col("start") + F.col("at") - F.col("first")
+            (read.join(splits.join(read_batches(spark, files, FILES), "file"), ["file", "start"])
+                 .select(number.alias("line_no"), "received_at", "value")
+                 .write.mode("overwrite").parquet(f"{data_dir}/feed_lines.parquet/batch={batch_id}"))
+        finally:
+            read.unpersist()
 
     query = (lines.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{work}/checkpoints/text")
              .trigger(availableNow=True).start())

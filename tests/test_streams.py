@@ -330,3 +330,17 @@ def test_lines_of_odd_values(spark, tmp_folder):
     assert [r.value for r in spark.read.text(f"{tmp_folder}/q1/lines").collect()] == ["1,-0.00"]
     assert rows(streams.run_cascading_delays(spark, tmp_folder, f"{tmp_folder}/q4")) == [
         ("N\n3", 2005, 1, 3, "AAA BBB -30 BBB CCC -30 ")]
+
+
+def test_text_feed_in_the_order_of_file_names(spark, tmp_folder, feed_src):
+    """One file per batch, and the first lines have the newest file: names decide, not times."""
+    text = f"{tmp_folder}/text"
+    lines = read_table(spark, feed_src, "feed_lines")
+    lines.repartitionByRange(4, "line_no").sortWithinPartitions("line_no").select("value").write.text(text)
+    names = sorted(f for f in os.listdir(text) if f.endswith(".txt"))
+    for i, f in enumerate(names):
+        os.utime(f"{text}/{f}", (1_700_000_000 - 60 * i,) * 2)
+    got = streams.run_flight_questions_from_text(spark, text, f"{tmp_folder}/work", 1)
+    assert len(names) == 4 and rows(got) == sql_rows(feed_src, streams.FLIGHT_QUESTIONS_FROM_TEXT_FEED_SQL)
+    landed = spark.read.parquet(f"{tmp_folder}/work/feed/feed_lines.parquet").orderBy("line_no")
+    assert [r.value for r in landed.collect()] == [r.value for r in lines.orderBy("line_no").collect()]
