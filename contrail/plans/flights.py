@@ -19,8 +19,8 @@ from contrail.operators.quality import plane_year_lookup as plane_year_lookup_op
 from contrail.plans.oracle_sql import (ENRICHED_CTE, KNOWN_DELAYS_CTE, PLANE_YEARS_CTE,
                                        STATE_MONTH_TRAFFIC_CTE, cascades_cte)
 from contrail.session import fresh_folder
-from contrail.sources.csv_files import (read_flights_csv, read_plane_register, write_flights_csv_by_year,
-                                        write_plane_register)
+from contrail.sources.csv_files import (one_line_texts, read_flights_csv, read_plane_register,
+                                        write_flights_csv_by_year, write_plane_register)
 from contrail.sources.lines import read_dimension_csv
 from contrail.sources.schemas import FLIGHT_QUERY_COLUMNS, FLIGHTS
 from contrail.sources.tables import read_airports, read_flights, read_planes
@@ -361,7 +361,7 @@ def flight_questions_from_raw_files(spark: SparkSession, data_dir: str) -> DataF
     out = fresh_folder(spark, "raw-files")
     write_flights_csv_by_year(read_flights(spark, data_dir), f"{out}/flights")
     write_plane_register(read_planes(spark, data_dir), f"{out}/planes")
-    (read_airports(spark, data_dir).write.option("header", True).option("nullValue", "NA").option("escape", '"')
+    (one_line_texts(read_airports(spark, data_dir)).write.option("header", True).option("nullValue", "NA").option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(f"{out}/airports"))
     return answer_questions(spark, f"{out}/flights", f"{out}/planes", f"{out}/airports", f"{out}/results")
 

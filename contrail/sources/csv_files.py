@@ -4,6 +4,10 @@
   breaks, surrounding blanks, empty versus null).
 * Flight CSV: yearly files with a header and ``NA`` for missing values, read by column name.
 * Aircraft register: a headed CSV whose short lines end early.
+
+Flight and register files have one record per line, so that Spark can split them among tasks. Line
+breaks inside a text, and backslashes, are written as a backslash and a letter. Readers undo this;
+for files of other origin, in which a backslash is just that, pass ``escaped=False``.
 """
 
 from __future__ import annotations
@@ -14,11 +18,22 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from contrail.functions.text import on_one_line, with_line_breaks
 from contrail.sources.schemas import FLIGHTS, PLANES, QUOTES_CSV
 
 
+def one_line_texts(df: DataFrame) -> DataFrame:
+    """``df`` with every text column written on one line."""
+    return df.select(*[on_one_line(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else f.name for f in df.schema])
+
+
+def restored_texts(df: DataFrame) -> DataFrame:
+    """``df`` with every text column as it was before ``one_line_texts``."""
+    return df.select(*[with_line_breaks(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else f.name for f in df.schema])
+
+
 def null_marker() -> str:
     """A text that reads as null. It is made anew for every read, so no stored text equals it.
 
@@ -53,7 +68,7 @@ def write_flights_csv_by_year(flights: DataFrame, path: str, files_per_year: int
     ``files_per_year`` files; raise it for large years so no single task writes a whole year.
     """
     cols = columns or flights.columns
-    df = flights.select(*cols, F.col("year").alias("_year"))
+    df = one_line_texts(flights.select(*cols)).withColumn("_year", F.col("year"))
     if files_per_year <= 1:
         df = df.repartition("_year")
     else:
@@ -65,7 +80,7 @@ def write_flights_csv_by_year(flights: DataFrame, path: str, files_per_year: int
 
 
 def read_flights_csv(spark: SparkSession, path: str, columns: list[str],
-                     schema: StructType = FLIGHTS) -> DataFrame:
+                     schema: StructType = FLIGHTS, escaped: bool = True) -> DataFrame:
     """Read headed flight CSV files, selecting ``columns`` by header name with declared types.
 
     Every field is read as text under its header name, so the position of a column in the
@@ -74,7 +89,8 @@ def read_flights_csv(spark: SparkSession, path: str, columns: list[str],
     raw = (spark.read.option("header", True).option("nullValue", "NA").option("escape", '"')
            .option("multiLine", False).csv(path))
     types = {f.name: f.dataType for f in schema.fields}
-    return raw.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
+    rows = raw.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
+    return restored_texts(rows) if escaped else rows
 
 
 def _csv_field(c: Column) -> Column:
@@ -85,6 +101,7 @@ def _csv_field(c: Column) -> Column:
 
 def register_lines(planes: DataFrame) -> DataFrame:
     """Register rows as CSV lines; a row without a year becomes a short ``line_no,tailnum`` line."""
+    planes = one_line_texts(planes)
     full = F.concat_ws(",", F.col("line_no").cast("string"),
                        *[_csv_field(F.col(c)) for c in PLANES.names[1:]])
     short = F.concat_ws(",", F.col("line_no").cast("string"), _csv_field(F.col("tailnum")))
@@ -111,7 +128,9 @@ def write_plane_register(planes: DataFrame, path: str, files: int = 1) -> None:
     lines.mapInPandas(with_header, "value string").write.mode("overwrite").text(path)
 
 
-def read_plane_register(spark: SparkSession, path: str, schema: StructType = PLANES) -> DataFrame:
+def read_plane_register(spark: SparkSession, path: str, schema: StructType = PLANES, escaped: bool = True) -> DataFrame:
     """Read the headed register with a declared schema; short lines give nulls."""
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
-            .option("mode", "PERMISSIVE").option("nullValue", null_marker()).csv(path))
+    rows = (spark.read.schema(schema).option("header", True).option("escape", '"')
+            .option("mode", "PERMISSIVE").option("nullValue", null_marker())
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    return restored_texts(rows) if escaped else rows

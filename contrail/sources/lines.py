@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from contrail.sources.csv_files import null_marker
+from contrail.sources.csv_files import null_marker, restored_texts
 
 
 def read_flight_lines(spark: SparkSession, path: str, streaming: bool = False,
@@ -55,10 +55,13 @@ def register_csv_table(spark: SparkSession, name: str, path: str, schema: Struct
     return spark.table(name)
 
 
-def read_dimension_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A headed register CSV (``NA`` for missing) reduced to ``columns``, all read as text."""
-    raw = spark.read.option("header", True).option("nullValue", "NA").option("escape", '"').csv(path)
-    return raw.select(*columns)
+def read_dimension_csv(spark: SparkSession, path: str, columns: list[str], escaped: bool = True) -> DataFrame:
+    """A headed register CSV (``NA`` for missing) reduced to ``columns``, all read as text.
+
+    ``escaped`` says that line breaks in texts are written as they are in flight files.
+    """
+    raw = spark.read.option("header", True).option("nullValue", "NA").option("escape", '"').csv(path).select(*columns)
+    return restored_texts(raw) if escaped else raw
 
 
 def plane_year_lookup_from_text(spark: SparkSession, path: str, min_fields: int = 10) -> DataFrame:

@@ -12,7 +12,7 @@ from contrail.operators.storage import merge_newest, read_partitioned_by_year, w
 from contrail.sources import stored
 from contrail.sources.csv_files import (read_flights_csv, read_plane_register, read_quotes_csv,
                                         write_flights_csv_by_year, write_plane_register, write_quotes_csv)
-from contrail.sources.schemas import FLIGHT_QUERY_COLUMNS
+from contrail.sources.schemas import FLIGHT_QUERY_COLUMNS, FLIGHTS, PLANES
 from contrail.sources.tables import read_flights, read_planes, read_quotes
 from conftest import data_dir
 
@@ -93,3 +93,17 @@ def test_merge_newest_idempotent(spark, tmp_folder):
     assert rows(stored.read_stored(spark, table, planes.schema)) == once
     expected = planes.groupBy("tailnum").agg(F.max("line_no").alias("line_no")).join(planes, ["tailnum", "line_no"])
     assert once == rows(expected.select(*planes.columns))
+
+
+def test_texts_with_line_breaks_in_flight_and_register_files(spark, tmp_folder):
+    """Made-up tail numbers with line breaks, backslashes, quotes, commas and blanks come back unchanged."""
+    odd = ["N1\nN2", "N\r3", "N\r\n4", "N\\n5", "N\\", "\\s", 'N"6,', " N7 ", "\n"]
+    flights = read_flights(spark, data_dir("sf0.001")).take(len(odd))
+    table = spark.createDataFrame([r.asDict() | {"tail_num": t} for r, t in zip(flights, odd)], FLIGHTS)
+    write_flights_csv_by_year(table, f"{tmp_folder}/flights")
+    got = read_flights_csv(spark, f"{tmp_folder}/flights", ["flight_id", "tail_num", "dep_time"])
+    assert rows(got) == rows(table.select("flight_id", "tail_num", "dep_time"))
+    planes = spark.createDataFrame([(i, t, *[t] * 7, "1999" if i % 2 else None) for i, t in enumerate(odd)], PLANES)
+    write_plane_register(planes, f"{tmp_folder}/planes")
+    got = read_plane_register(spark, f"{tmp_folder}/planes").select("line_no", "tailnum", "year")
+    assert sorted((r.line_no, r.tailnum, r.year) for r in got.collect()) == [(i, t, "1999" if i % 2 else None) for i, t in enumerate(odd)]
