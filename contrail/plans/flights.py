@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from contrail.functions.flights import weekday_name
 from contrail.operators import delays, traffic
 from contrail.operators.cascades import cascading_delays
+from contrail.operators.connections import missed_connections as missed_connections_op
+from contrail.operators.delay_effects import delay_effects as delay_effects_op
 from contrail.operators.enrich import encode_lines, enrich_flights
 from contrail.operators.quality import dedupe_flights
 from contrail.operators.quality import plane_year_lookup as plane_year_lookup_op
@@ -353,6 +355,40 @@ FROM counts
 """
 
 
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airport and carrier, how many scheduled connections late flights broke.
+
+    The flights are written once, one copy each, and read for both sides of a connection.
+    """
+    out = fresh_folder(spark, "connecting-flights")
+    (dedupe_flights(read_flights(spark, data_dir))
+        .select("year", "month", "day_of_month", "unique_carrier", "origin", "dest", "crs_dep_time", "crs_arr_time", "dep_delay", "arr_delay")
+        .write.parquet(out))
+    return missed_connections_op(spark.read.parquet(out))
+
+
+MISSED_CONNECTIONS_SQL = _ONE_COPY_CTE + """
+, dated AS (
+  SELECT *, (TRY_CAST(printf('%04d-%02d-%02d', year, month, day_of_month) AS DATE) - DATE '1970-01-01') * 1440 AS midnight FROM one
+), due AS (
+  SELECT *, midnight + crs_dep_time // 100 * 60 + crs_dep_time % 100 AS due_out,
+         midnight + crs_arr_time // 100 * 60 + crs_arr_time % 100 + CASE WHEN crs_arr_time < crs_dep_time THEN 1440 ELSE 0 END AS due_in
+  FROM dated WHERE midnight IS NOT NULL
+)
+SELECT a.dest AS airport, a.unique_carrier, COUNT(*) AS connections,
+       COUNT(*) FILTER (b.due_out + b.dep_delay < a.due_in + a.arr_delay) AS missed,
+       COUNT(*) FILTER (b.due_out + b.dep_delay < a.due_in + a.arr_delay) / COUNT(*) AS missed_share
+FROM due a JOIN due b ON b.origin = a.dest AND b.unique_carrier = a.unique_carrier AND b.dest <> a.origin
+ AND b.due_out BETWEEN a.due_in + 30 AND a.due_in + 240
+WHERE a.arr_delay IS NOT NULL AND b.dep_delay IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes that each carrier, airport, month, weekday, hour and plane age adds to the delay."""
+    return delay_effects_op(dedupe_flights(read_flights(spark, data_dir)), plane_year_lookup_op(read_planes(spark, data_dir)))
+
+
 RESULT_LINE = StructType().add("question", "string").add("line", "string")
 
 

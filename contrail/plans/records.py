@@ -10,6 +10,7 @@ from contrail.operators import quality
 from contrail.plans.oracle_sql import DECODED_FEED_CTE
 from contrail.operators.decode import DECODED_COLUMNS, DECODED_FEED, with_decoded
 from contrail.operators.enrich import enrich_flights, encode_lines
+from contrail.operators.flight_loads import load_report, take_loads
 from contrail.operators.sketches import approx_distinct_tails_by_month as approx_tails_op
 from contrail.operators.storage import merge_newest, read_partitioned_by_year, write_partitioned_by_year
 from contrail.session import fresh_folder
@@ -173,6 +174,27 @@ SELECT tailnum, line_no, manufacturer, model, engine_type, year FROM (
 """
 
 
+def daily_flight_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take all deliveries into a new store; per day, how many records were rejected, repeated and stored."""
+    store = fresh_folder(spark, "flight-loads")
+    take_loads(spark, store, read_flights(spark, data_dir))
+    return load_report(spark, store)
+
+
+DAILY_FLIGHT_LOADS_SQL = "WITH broken AS (" + QUARANTINE_FLIGHT_RECORDS_SQL + """
+), checked AS (
+  SELECT *, flight_id IN (SELECT flight_id FROM broken) AS rejected FROM flights
+), classed AS (
+  SELECT received_at, rejected, ROW_NUMBER() OVER (PARTITION BY rejected, """ + ", ".join(c for c in FLIGHTS.names if c not in ("flight_id", "received_at")) + """
+                                                   ORDER BY received_at, flight_id) > 1 AS again
+  FROM checked
+)
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS load_date, COUNT(*) AS received, COUNT(*) FILTER (rejected) AS rejected,
+       COUNT(*) FILTER (NOT rejected AND again) AS repeated, COUNT(*) FILTER (NOT rejected AND NOT again) AS stored
+FROM classed GROUP BY 1
+"""
+
+
 def approx_distinct_tails_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct tail numbers per month (HyperLogLog++)."""
     return approx_tails_op(read_flights(spark, data_dir))
