@@ -4,7 +4,7 @@ A text is cut into leaves at places where the tokenizer's splitting pattern alwa
 before a blank or line break that follows a visible character. So the leaves' token counts add up
 to the text's, and a segment tree over them keeps the sums. An edit re-encodes the leaves it
 touches, and the neighbour too where it touches a leaf's border; then only the sums above them
-change.
+change. The trees are columns of the result, so they can be stored and serve the next edits.
 """
 
 from __future__ import annotations
@@ -19,9 +19,8 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from contrail.llm.shared import read
+from contrail.llm.shared import read, stored
 
 # How byte-level vocabularies split text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,7 +31,7 @@ BORDER = re.compile(r"(?<=\S)[ \n]")
 MASKS = ((re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+"), "<email>"),
          (re.compile(r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])"), "<ip>"))
 TREE = "struct<chars:array<int>,tokens:array<int>>"
-EDITS = T.ArrayType(T.StructType().add("start", "integer").add("stop", "integer").add("text", "string"))
+COUNTS = f"tokens long, edits int, tokens_after long, encoded long, tree {TREE}"
 
 Edit = tuple[int, int, str]
 
@@ -134,62 +133,59 @@ def counter(ranks: dict[bytes, int]) -> Callable[[str], int]:
     return lambda text: len(encoding.encode_ordinary(text))
 
 
-def trees_of(ranks: dict[bytes, int]):
-    """A column function: text to the segment trees of its characters and tokens; null is empty."""
+def masking_edits(text: str) -> list[Edit]:
+    """Edits that put placeholders in the place of e-mail and IPv4 addresses.
 
-    @F.pandas_udf(TREE)
-    def trees(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        count = counter(ranks)
-        for texts in batches:
-            found = [TokenTree.of(t or "", count) for t in texts]
-            yield pd.DataFrame({"chars": [t.chars for t in found], "tokens": [t.tokens for t in found]})
-
-    return trees
+    Where addresses overlap, one placeholder takes the place of all, that of the first.
+    """
+    found = sorted((m.start(), -m.end(), i) for i, (pattern, _) in enumerate(MASKS) for m in pattern.finditer(text))
+    edits: list[Edit] = []
+    for start, end, i in found:
+        if edits and start < edits[-1][1]:
+            edits[-1] = edits[-1][0], max(edits[-1][1], -end), edits[-1][2]
+        else:
+            edits.append((start, -end, MASKS[i][1]))
+    return edits
 
 
-def edited(ranks: dict[bytes, int]):
-    """A column function: text, trees and edits to the new text, its trees and the characters encoded."""
+def counts_with(ranks: dict[bytes, int], edits: Callable[[str], list[Edit]]):
+    """A column function: a text and its tree, null if there is none yet, to ``COUNTS``."""
 
-    @F.pandas_udf(f"text string, tree {TREE}, encoded int")
-    def edit(batches: Iterator[tuple[pd.Series, pd.DataFrame, pd.Series]]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf(COUNTS)
+    def counts(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
         count = counter(ranks)
-        for texts, trees, edits in batches:
+        for texts, trees in batches:
             rows = []
-            for text, chars, tokens, own in zip(texts, trees["chars"], trees["tokens"], edits):
-                tree = TokenTree([int(x) for x in chars], [int(x) for x in tokens])
-                new, encoded = tree.edit(text or "", [(e["start"], e["stop"], e["text"]) for e in own], count)
-                rows.append((new, {"chars": tree.chars, "tokens": tree.tokens}, encoded))
-            yield pd.DataFrame(rows, columns=["text", "tree", "encoded"])
-
-    return edit
-
-
-@F.pandas_udf(EDITS)
-def masking_edits(texts: pd.Series) -> pd.Series:
-    """Edits that put placeholders in the place of e-mail and IPv4 addresses."""
-    def edits(text: str | None) -> list[dict]:
-        return [{"start": m.start(), "stop": m.end(), "text": name}
-                for pattern, name in MASKS for m in pattern.finditer(text or "")]
-    return texts.map(edits, na_action=None)
-
-
-def counted(docs: DataFrame, edits=masking_edits, folder: str | None = None) -> DataFrame:
-    """``(doc_id, tokens, edits, tokens_after, chars_encoded)`` per row of ``docs``.
-
-    ``edits`` is a column function from a text to its edits. The counts are those of encoding the
-    whole text before and after them; only ``chars_encoded`` characters are encoded a second time.
-    Null and empty texts have no tokens; null ids and repeated rows are kept.
+            for text, chars, tokens in zip(texts, trees["chars"], trees["tokens"]):
+                text = text or ""
+                known = chars is not None and chars[1] == len(text)
+                tree = TokenTree(list(map(int, chars)), list(map(int, tokens))) if known else TokenTree.of(text, count)
+                before, own = tree.total, edits(text)
+                _, encoded = tree.edit(text, own, count)
+                rows.append((before, len(own), tree.total, encoded, {"chars": tree.chars, "tokens": tree.tokens}))
+            yield pd.DataFrame(rows, columns=["tokens", "edits", "tokens_after", "encoded", "tree"])
+
+    return counts
+
+
+def counted(docs: DataFrame, edits: Callable[[str], list[Edit]] = masking_edits, folder: str | None = None,
+            tree: str | None = None) -> DataFrame:
+    """``(doc_id, tokens, edits, tokens_after, chars_encoded, tree)`` per row of ``docs``.
+
+    ``edits`` gives a text's edits. The counts are those of encoding the whole text before and after
+    them; only ``chars_encoded`` characters are encoded for the second. The result's ``tree`` belongs to the
+    edited text. Where ``docs`` has such trees from an earlier call in the column ``tree``, nothing else is
+    encoded at all; a tree of another length than its text is made anew. Null and empty texts have no
+    tokens; null ids and repeated rows are kept.
     """
-    ranks = vocabulary(folder)
-    rows = docs.select("doc_id", "text", trees_of(ranks)("text").alias("tree"), edits("text").alias("edits"))
-    changed = rows.withColumn("new", edited(ranks)("text", "tree", "edits"))
-    total = F.lit(2)
-    return changed.select("doc_id", F.element_at("tree.tokens", total).cast("long").alias("tokens"),
-                          F.size("edits").alias("edits"),
-                          F.element_at("new.tree.tokens", total).cast("long").alias("tokens_after"),
-                          F.col("new.encoded").alias("chars_encoded"))
+    known = F.col(tree) if tree else F.lit(None).cast(TREE)
+    rows = docs.select("doc_id", counts_with(vocabulary(folder), edits)("text", known).alias("new"))
+    return rows.select("doc_id", "new.tokens", "new.edits", "new.tokens_after", F.col("new.encoded").alias("chars_encoded"), "new.tree")
 
 
 def token_counts_with_masking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of every document, and how many remain once personal data is masked."""
-    return counted(read(spark, data_dir, "documents"))
+    """Tokens of every document, and how many remain once personal data is masked.
+
+    The trees are stored with the counts, in the session's shared folder.
+    """
+    return stored(counted(read(spark, data_dir, "documents")), "token-trees").drop("tree")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from contrail.llm.token_counts import TokenTree, counted, counter, leaves, vocabulary
+from contrail.llm.token_counts import TokenTree, counted, counter, leaves, masking_edits, vocabulary
 
 PIECES = ["ab", "  ", " ", "\n", "don't", " the", "x1", "é", ".", "　", "\x1f", "…", "123", "\r\n"]
 
@@ -42,3 +42,26 @@ def test_documents(spark, odd_rows, odd_docs, no_docs):
     row, = counted(docs).collect()
     assert (row.edits, row.tokens_after) == (2, count("write to <email> or <ip> now"))
     assert counted(no_docs).count() == 0
+
+
+def test_overlapping_addresses_get_one_placeholder():
+    """Made-up addresses that are both an e-mail and an IPv4 address in part."""
+    def masked(text):
+        for start, stop, new in reversed(masking_edits(text)):
+            text = text[:start] + new + text[stop:]
+        return text
+
+    assert masked("a@1.2.3.4-x") == "<email>"
+    assert masked("at 1.2.3.4@example.org, 10.0.0.1 and b@example.org.") == "at <email>, <ip> and <email>."
+
+
+def test_kept_trees_serve_the_next_edits(spark):
+    text = "some words to read " * 500
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    first = counted(docs, lambda t: [(0, 4, "many")] if t else [])
+    after = docs.join(first.select("doc_id", "tree"), "doc_id").selectExpr("doc_id", "'many' || substr(text, 5) AS text", "tree")
+    rows = {r.doc_id: r for r in counted(after, lambda t: [(5, 10, "")] if t else [], tree="tree").collect()}
+    count = counter(vocabulary())
+    changed = "many" + text[4:]
+    assert (rows[1].tokens, rows[1].tokens_after) == (count(changed), count(changed[:5] + changed[10:]))
+    assert rows[1].chars_encoded < 1200 and rows[2].tokens == rows[2].tokens_after == 0
