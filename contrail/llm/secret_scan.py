@@ -39,9 +39,11 @@ SEPARATOR = re.compile(r"[/_-]")
 MIN_RUN = 16
 BINARY = re.compile(rb"[\x00-\x08\x0e-\x1f\x7f]")
 COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
-# A compressed layer is read in windows of this many characters, which overlap by OVERLAP.
+# A compressed layer is read in windows of this many characters or more. Each begins with the last OVERLAP
+# characters of the one before, or with all of the run of encoded text or of a value that it ends in.
 WINDOW = 4_000_000
 OVERLAP = 4096
+OPEN = re.compile(r"[A-Za-z0-9+/_.=%\\-]+(?:\r?\n[\x20\t]*[A-Za-z0-9+/_.=%\\-]+)*\r?\n?[\x20\t]*")
 
 SPAN = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer").add("layer", "integer")
 
@@ -94,16 +96,28 @@ def unescaped(text: str) -> Iterator[Layer]:
     yield "".join(parts), outer
 
 
+def unfinished(text: str) -> int:
+    """Where the run begins that reaches the end of the text, or the end if none does."""
+    last = None
+    for last in OPEN.finditer(text):
+        pass
+    return last.start() if last and last.end() == len(text) else len(text)
+
+
 def inflated(data: bytes) -> Iterator[str]:
-    """A compressed stream as overlapping windows of text; a damaged one as far as it goes."""
+    """A compressed stream as overlapping windows of text; a damaged one as far as it goes.
+
+    Windows grow with the run that they carry on, so a run is read a few times at most.
+    """
     stream, tail = zlib.decompressobj(47), ""
     try:
         while data and not stream.eof:
-            new = stream.decompress(data, WINDOW).decode("latin-1")
+            new = stream.decompress(data, max(WINDOW, len(tail))).decode("latin-1")
             data = stream.unconsumed_tail
             if new:
-                yield tail + new
-                tail = new[-OVERLAP:]
+                text = tail + new
+                yield text
+                tail = text[max(0, min(unfinished(text), len(text) - OVERLAP)):] if data else ""
     except zlib.error:
         return
 

@@ -68,6 +68,15 @@ def test_base64_after_a_path_is_read(before, pack):
     assert spans and all(s["start"] >= 4 + len(before) for s in spans)
 
 
+@pytest.mark.parametrize("before", [3_970_000, 3_990_000, 3_999_990])
+def test_base64_across_windows_of_a_compressed_layer(before):
+    # Made-up filler; the secret stands at the end of a long blob that begins before a window's edge.
+    numbers = random.Random(before)
+    blob = encoded((" ".join(str(numbers.random()) for _ in range(1500)) + f" {SECRET}").encode())
+    packed = gzip.compress(("some words " * 400_000)[:before].encode() + b" " + blob.encode() + b" end " + b"more words " * 1000)
+    assert any(s["kind"] == "assign" for s in secret_spans(f"see {encoded(packed)} there"))
+
+
 def test_cycles_and_damage_end():
     for text in ("%25" * 50, "%2525252525", encoded(b"\x1f\x8b" + bytes(40)), "A" * 5001, "%" * 99, "\\u", "\\ud800\\ud800",
                  encoded(gzip.compress(SECRET.encode())[:-9]), encoded(gzip.compress(b"a" * 10_000_000))):
