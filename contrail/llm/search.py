@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Vectors of a block: at least as many as make an index worthwhile, at most what a task can hold.
+# Vectors are dealt into BLOCKS blocks, unless these had fewer vectors than make an index worthwhile, or
+# more numbers than a task can hold several times over.
+BLOCKS = 64
 SMALLEST_BLOCK = 8_192
-LARGEST_BLOCK = 262_144
+LARGEST_BLOCK_NUMBERS = 16_777_216
 
 # Makes the search of one block: from ids and vectors to a function of one query's id and vector,
 # which returns the positions of its results and their scores, best first.
@@ -69,6 +71,12 @@ def searched(make: MakeSearch):
     return run
 
 
+def block_number(rows: int, longest: int) -> int:
+    """How many blocks ``rows`` vectors of up to ``longest`` components make; the same on any cluster."""
+    largest = max(1, LARGEST_BLOCK_NUMBERS // longest)
+    return max(1, -(-rows // min(largest, max(SMALLEST_BLOCK, -(-rows // BLOCKS)))))
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, make: MakeSearch, k: int) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best results of every query.
 
@@ -77,9 +85,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, make: MakeSearch, k: int) ->
     repeated queries one is answered. Ties go to the smaller id.
     """
     vectors = vectors.where("vec_id is not null")
-    rows = vectors.count()
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, -(-rows // min(LARGEST_BLOCK, max(SMALLEST_BLOCK, -(-rows // cores)))))
+    rows, longest = vectors.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    blocks = block_number(rows, longest)
     of_length = F.size("vector").cast("long") * blocks
     stored = vectors.select((of_length + F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).alias("block"),
                             F.lit(False).alias("asks"), "vec_id", "vector")

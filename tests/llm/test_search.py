@@ -70,6 +70,14 @@ def test_fewer_vectors_than_results(spark):
     assert exact_top(few.limit(0), few.limit(0)).count() == approximate_neighbours(few.limit(0), few).count() == 0
 
 
+def test_blocks_are_bounded_whatever_the_vectors():
+    assert search.block_number(0, 1) == search.block_number(5000, 768) == 1
+    assert search.block_number(60_000, 64) == 8 and search.block_number(1_000_000, 64) == 64
+    for longest in (64, 768, 4096, 10**8):
+        size = -(-10_000_000 // search.block_number(10_000_000, longest))
+        assert size == 1 or size * longest <= search.LARGEST_BLOCK_NUMBERS
+
+
 def test_parts():
     assert chi_square_quantile(0.95, 12) == pytest.approx(21.026, abs=1e-3)
     points = np.random.default_rng(1).standard_normal((1000, 3))
