@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,9 @@ from pyspark.sql.types import StringType, StructType
 from contrail.functions.text import on_one_line, with_line_breaks
 from contrail.sources.schemas import FLIGHTS, PLANES, QUOTES_CSV
 
+# Yearly files that a task writes at once; with more years than that, it sorts the rest.
+YEARS_PER_TASK = 100
+
 
 def one_line_texts(df: DataFrame) -> DataFrame:
     """``df`` with every text column written on one line."""
@@ -60,12 +64,28 @@ def read_quotes_csv(spark: SparkSession, path: str, schema: StructType = QUOTES_
             .option("multiLine", True).option("nullValue", null_marker()).csv(path))
 
 
+@contextmanager
+def files_open_side_by_side(spark: SparkSession, files: int) -> Iterator[None]:
+    """Let a task that writes folders by value keep up to ``files`` files open, so it needn't sort its rows first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, files)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def write_flights_csv_by_year(flights: DataFrame, path: str, files_per_year: int = 1,
                               columns: list[str] | None = None) -> None:
     """Write flights as headed CSV under one folder per year, nulls as ``NA``.
 
     ``columns`` sets the column order in the files (default: the table's order). Each year gets
     ``files_per_year`` files; raise it for large years so no single task writes a whole year.
+    Rows are written as they come, so a task's memory doesn't depend on the size of its years.
     """
     cols = columns or flights.columns
     df = one_line_texts(flights.select(*cols)).withColumn("_year", F.col("year"))
@@ -73,10 +93,11 @@ def write_flights_csv_by_year(flights: DataFrame, path: str, files_per_year: int
         df = df.repartition("_year")
     else:
         df = df.repartition(F.col("_year"), (F.rand(7) * files_per_year).cast("int"))
-    (df.write.mode("overwrite").partitionBy("_year")
-       .option("header", True).option("nullValue", "NA").option("escape", '"')
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .csv(path))
+    with files_open_side_by_side(flights.sparkSession, YEARS_PER_TASK):
+        (df.write.mode("overwrite").partitionBy("_year")
+           .option("header", True).option("nullValue", "NA").option("escape", '"')
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
 
 
 def read_flights_csv(spark: SparkSession, path: str, columns: list[str],

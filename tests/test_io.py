@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from contrail.operators.quality import plane_year_lookup
@@ -52,6 +53,16 @@ def test_flight_csv_by_name(spark, tmp_folder):
     assert rows(back) == rows(expected)
 
 
+def test_yearly_files_are_written_without_sorting(spark, tmp_folder, monkeypatch):
+    setting, seen, csv = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.csv
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda self, *args: seen.append(int(spark.conf.get(setting))) or csv(self, *args))
+    write_flights_csv_by_year(read_flights(spark, data_dir("odd")), f"{tmp_folder}/csv")
+    # Three years at most may share a task.
+    assert len(seen) == 1 and seen[0] >= 3
+    assert spark.conf.get(setting) == before
+
+
 def test_ragged_register(spark, tmp_folder):
     path = f"{tmp_folder}/planes.csv"
     with open(path, "w") as fh:
