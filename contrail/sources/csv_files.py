@@ -26,6 +26,8 @@ from contrail.sources.schemas import FLIGHTS, PLANES, QUOTES_CSV
 
 # Yearly files that a task writes at once; with more years than that, it sorts the rest.
 YEARS_PER_TASK = 100
+# Tasks that years are dealt to. A shuffle to over 200 holds and sorts the rows that a task sends.
+YEAR_TASKS = 200
 
 
 def one_line_texts(df: DataFrame) -> DataFrame:
@@ -90,7 +92,7 @@ def write_flights_csv_by_year(flights: DataFrame, path: str, files_per_year: int
     cols = columns or flights.columns
     df = one_line_texts(flights.select(*cols)).withColumn("_year", F.col("year"))
     if files_per_year <= 1:
-        df = df.repartition("_year")
+        df = df.repartition(YEAR_TASKS, "_year")
     else:
         df = df.repartition(F.col("_year"), (F.rand(7) * files_per_year).cast("int"))
     with files_open_side_by_side(flights.sparkSession, YEARS_PER_TASK):

@@ -4,6 +4,7 @@ partitioned Parquet and stored-table merges."""
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -63,6 +64,20 @@ def test_yearly_files_are_written_without_sorting(spark, tmp_folder, monkeypatch
     assert spark.conf.get(setting) == before
 
 
+def test_yearly_files_are_dealt_to_few_tasks(spark, tmp_folder, monkeypatch):
+    """However many partitions shuffles have, rows on their way to a year's file needn't be held and sorted."""
+    setting, plans, csv = "spark.sql.shuffle.partitions", [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda self, *args: plans.append(
+        self._df._jdf.queryExecution().executedPlan().toString()) or csv(self, *args))
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 1000)
+    try:
+        write_flights_csv_by_year(read_flights(spark, data_dir("odd")), f"{tmp_folder}/csv")
+    finally:
+        spark.conf.set(setting, before)
+    assert 0 < max(int(n) for n in re.findall(r"hashpartitioning\(_year#\d+, (\d+)\)", plans[0])) <= 200
+
+
 def test_ragged_register(spark, tmp_folder):
     path = f"{tmp_folder}/planes.csv"
     with open(path, "w") as fh:
