@@ -8,6 +8,8 @@ available, and return its result table.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -338,10 +340,11 @@ RECEIVED = ("received_at", "received_at")
 
 
 def _windowed(spark: SparkSession, data_dir: str, work: str, event, size: int, delay: int, prepare, aggregate,
-              lines_per_range: int | None = None, finish_input: bool = False, lines=None, landing: str | None = None) -> DataFrame:
-    """Run a windowed query over the feed in arrival order, one landed range per batch.
+              lines_per_range: int | None = None, finish_input: bool = False, lines=None, landing: str | None = None,
+              ranges_per_batch: int = 1) -> DataFrame:
+    """Run a windowed query over the feed in arrival order, ``ranges_per_batch`` landed ranges at a time.
 
-    ``event`` is the event time (name and value), ``size`` and ``delay`` are in seconds. ``prepare``
+    ``event`` is the event time (see ``take_ranges``), ``size`` and ``delay`` are in seconds. ``prepare``
     maps decoded rows to the rows to aggregate, ``aggregate`` groups them by window. Lines that are too
     late for their window go to ``work/late``. ``landing`` is a landing area that is up to date;
     without it the job keeps its own.
@@ -362,7 +365,8 @@ def _windowed(spark: SparkSession, data_dir: str, work: str, event, size: int, d
     def to_aggregate(rows: DataFrame) -> DataFrame:
         return prepare(rows.drop("value", "decoded", "window_start", "window_end", "late"))
 
-    none = with_decoded(spark.createDataFrame([], TABLES["feed_lines"])).withColumn(event[0], col_of(event[1]))
+    value = event[1]() if callable(event[1]) else event[1]
+    none = with_decoded(spark.createDataFrame([], TABLES["feed_lines"])).withColumn(event[0], col_of(value))
     schema = to_aggregate(none).schema
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{inbox}/empty")
 
@@ -371,16 +375,22 @@ def _windowed(spark: SparkSession, data_dir: str, work: str, event, size: int, d
         return jobs.windowed_to_sink(spark, rows, control, event[0], f"{delay} seconds", aggregate, f"{work}/windows",
                                      f"{work}/checkpoints/windows", lines, f"{work}/lines")
 
-    ranges = take_ranges(spark, landing, work, event, size, delay,
-                         lambda rows, part: to_aggregate(rows).write.mode("overwrite").parquet(f"{inbox}/{part}"))
-    windows = None
-    for _ in ranges:
-        windows = run()
-    # What an earlier call had taken but not finished; without new ranges that is not done yet.
-    windows = windows or run()
+    waiting = []
+
+    def take(rows: DataFrame, part: str) -> None:
+        if len(waiting) == ranges_per_batch:
+            run()
+            waiting.clear()
+        to_aggregate(rows).write.mode("overwrite").parquet(f"{inbox}/{part}")
+        waiting.append(part)
+
+    for _ in take_ranges(spark, landing, work, event, size, delay, take):
+        pass
+    # The last ranges, with the end of the input, and what an earlier call had taken but not finished.
     if finish_input and not last:
         signal_end_of_input(spark, control, event[0])
-        run()
+    windows = run()
+    if finish_input and not last:
         count = read_feed_lines(spark, data_dir).agg(F.count(F.lit(1)).alias("lines"))
         count.write.mode("overwrite").parquet(ended)
     return read_batches(spark, f"{work}/windows", windows)
@@ -535,9 +545,19 @@ MERGE_WINDOW_PARTIALS_SQL = BEST_DAY_OF_WEEK_JOB_SQL
 LINES_PER_STAMP = 1_000_000
 
 
-def _ingestion_time(spark: SparkSession, data_dir: str, work: str, prepare, aggregate, lines_per_stamp: int) -> DataFrame:
-    """A windowed query on wall-clock arrival stamps (``ts``), after ``prepare``'s row filters."""
-    return _windowed(spark, data_dir, work, ("ts", F.current_timestamp()), 2, 2, prepare, aggregate, lines_per_stamp, finish_input=True)
+def _now():
+    """The moment of the call, as a column."""
+    return F.lit(datetime.datetime.now(datetime.timezone.utc))
+
+
+def _ingestion_time(spark: SparkSession, data_dir: str, work: str, prepare, aggregate, lines_per_stamp: int,
+                    landing: str | None = None) -> DataFrame:
+    """A windowed query on wall-clock arrival stamps (``ts``), after ``prepare``'s row filters.
+
+    Lines are stamped in small ranges, and aggregated in batches as large as those of other windowed queries.
+    """
+    return _windowed(spark, data_dir, work, ("ts", _now), 2, 2, prepare, aggregate, lines_per_stamp, finish_input=True,
+                     landing=landing, ranges_per_batch=max(1, LINES_PER_RANGE // lines_per_stamp))
 
 
 def ingestion_time_delay_stream(spark: SparkSession, data_dir: str, size: str = "2 seconds",
@@ -551,8 +571,10 @@ def ingestion_time_delay_stream(spark: SparkSession, data_dir: str, size: str =
     def age(rows: DataFrame) -> DataFrame:
         return _wall_clock_partials(rows, F.col("age_class"), "age_class", size)
 
-    q1 = _ingestion_time(spark, data_dir, f"{work}/weekday", jobs.with_delay, weekday, lines_per_stamp)
-    q2 = _ingestion_time(spark, data_dir, f"{work}/age", jobs.known_age_class, age, lines_per_stamp)
+    landing = f"{work}/landing"
+    land_in_order(spark, data_dir, landing, lines_per_stamp)
+    q1 = _ingestion_time(spark, data_dir, f"{work}/weekday", jobs.with_delay, weekday, lines_per_stamp, landing)
+    q2 = _ingestion_time(spark, data_dir, f"{work}/age", jobs.known_age_class, age, lines_per_stamp, landing)
     return q1.unionByName(q2)
 
 

@@ -16,7 +16,7 @@ from contrail.operators.decode import decode_lines
 from contrail.plans import streams
 from contrail.sources.tables import read_table
 from contrail.streaming import jobs
-from contrail.streaming.landing import land_in_order, late_lines, take_ranges
+from contrail.streaming.landing import land_in_order, late_lines, lines_of, ranges_after, take_ranges
 from contrail.streaming.sources import create_control
 from conftest import data_dir
 from oracle import duck, rows_of_spark, rows_of_sql
@@ -313,6 +313,23 @@ def test_wall_clock_windows_of_several_stamps(spark, feed_src):
     assert rows(totals) == sorted((r[:3] for r in sql_rows(feed_src, streams.BEST_DAY_OF_WEEK_JOB_SQL)), key=repr)
 
 
+def test_wall_clock_stamps_share_a_run_of_the_query(spark, feed_src, monkeypatch):
+    """The windowed query starts once for Q1 and once for Q2, however many stamps the lines get."""
+    runs, run = [], jobs.windowed_to_sink
+    monkeypatch.setattr(jobs, "windowed_to_sink", lambda *args: runs.append(args) or run(*args))
+    got = streams.ingestion_time_delay_stream(spark, feed_src, lines_per_stamp=200).where("grouping = 'day_of_week'")
+    assert got.agg(F.sum("flights")).first()[0] == decode_lines(read_table(spark, feed_src, "feed_lines")).count()
+    assert len(runs) == 2
+
+
+def test_lines_are_decoded_when_they_land(spark, tmp_folder, feed_src):
+    """Jobs that share a landing area needn't each decode its lines."""
+    land_in_order(spark, feed_src, tmp_folder, 200)
+    landed = [lines_of(spark, tmp_folder, r).where("decoded") for r in ranges_after(spark, tmp_folder, f"{tmp_folder}/none")]
+    want = decode_lines(read_table(spark, feed_src, "feed_lines"))
+    assert len(landed) > 1 and sorted(r for df in landed for r in rows(df.select(want.columns))) == sorted(rows(want))
+
+
 def test_leg_log_has_a_bounded_number_of_files(spark, tmp_folder, feed_src):
     streams.run_cascading_delays(spark, feed_src, f"{tmp_folder}/work")
     files = [f for _, _, names in os.walk(f"{tmp_folder}/work/legs") for f in names if f.endswith(".parquet")]
