@@ -10,6 +10,12 @@ Shingles that many documents have come last in every order, so a passage that is
 nothing together. Documents that are copies of each other in large numbers share all their shingles
 nevertheless. They are first compared with a few documents each; once that has tied them together,
 only pairs from different groups are left to compare.
+
+Where many documents still share a key, they are edited forms of one text, most of them a little too
+far from each other to link. There one document is taken as the centre, and the others are described by
+the shingles in which they differ from it, those they lack included. Two documents as far from the
+centre as that link only if they differ from it in the same places, so these shingles, rarest first,
+are the keys to join on.
 """
 
 from __future__ import annotations
@@ -39,6 +45,9 @@ SHINGLES_PER_KEY = 40
 FILTER_BITS = 1 << 25
 # With how many others of a group each document is compared before all remaining pairs are.
 CENTRES = 8
+# Sets of which more than this share a key are joined on how they differ from a centre. Frequent shingles
+# are keys of texts only that have little else, so such sets are much alike.
+CROWD = FREQUENT
 
 
 def shingles(text: str | None, words: int) -> np.ndarray:
@@ -169,15 +178,56 @@ def common_keys(rows: DataFrame, others: DataFrame, percent: int, which: Column
                 .agg(F.count(F.lit(1)).alias("keys"), F.max(enough_keys(percent)).alias("enough")))
 
 
-def linked_sets(keys: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def around_centres(rows: DataFrame) -> DataFrame:
+    """``(set_id, component, size, centre)``: the centre of each key that a set in ``rows`` has.
+
+    It is the set that has most of these keys for its size, so near copies of one text mostly get the same one.
+    """
+    most = rows.groupBy("set_id").agg((-F.count(F.lit(1)) / F.max("size")).alias("most"))
+    centres = rows.join(most, "set_id").groupBy("key").agg(F.min(F.struct("most", "set_id")).alias("first"))
+    return rows.join(centres, "key").select("set_id", "component", "size", F.col("first.set_id").alias("centre")).distinct()
+
+
+def differences(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``near`` with ``apart``, the shingles that only the set or only its centre has, and whether they link (``close``)."""
+    whole = sets.select("set_id", "shingles")
+    centres = sets.select(F.col("set_id").alias("centre"), F.col("shingles").alias("others"))
+    apart = F.concat(F.array_except("shingles", "others"), F.array_except("others", "shingles"))
+    rows = near.join(whole, "set_id").join(centres, "centre").select(*near.columns, F.size("others").alias("centre_size"), apart.alias("apart"))
+    return rows.withColumn("close", (100 + percent) * F.size("apart") <= (100 - percent) * (F.col("size") + F.col("centre_size")))
+
+
+def alike_in_differences(rows: DataFrame, percent: int) -> DataFrame:
+    """``(src, dst)``: pairs of sets with one centre that may link, unless both link to the centre.
+
+    ``rows`` come from ``differences``. Two sets differ in all shingles before the first that they have
+    in common there, and in as many after it as one has more than the other. A pair that has none in
+    common links only if both are close to the centre.
+    """
+    each = rows.select("centre", "set_id", "component", "size", "centre_size", "close", F.size("apart").alias("n"), F.explode("apart").alias("key"))
+    each = each.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("centre", "key")))
+    in_order = Window.partitionBy("centre", "set_id").orderBy("sets", "key")
+    placed = each.withColumn("place", F.row_number().over(in_order) - 1).where("sets > 1")
+    # The set that is close, or else the one with fewer differences, needs the fewest keys.
+    few = F.when(F.col("close"), (100 + percent) * (2 * F.col("place") - F.col("n")) < (100 - percent) * (F.col("size") - F.col("centre_size"))
+                 ).otherwise(2 * percent * F.col("place") <= (100 - percent) * F.col("size"))
+    far = ~F.col("close") & (percent * F.col("place") <= (100 - percent) * F.col("size"))
+    others = placed.where(far).select("centre", "key", *[F.col(c).alias(f"other_{c}") for c in ("set_id", "component", "size", "n", "place")])
+    after = F.col("n") - F.col("place") - (F.col("other_n") - F.col("other_place"))
+    fits = ((F.col("component") != F.col("other_component"))
+            & (F.col("close") | (F.struct("n", "set_id") < F.struct("other_n", "other_set_id")))
+            & ((100 + percent) * (F.col("place") + F.col("other_place") + F.abs(after)) <= (100 - percent) * (F.col("size") + F.col("other_size"))))
+    return (placed.where(few).join(others, ["centre", "key"]).where(fits)
+                  .select(F.least("set_id", "other_set_id").alias("src"), F.greatest("set_id", "other_set_id").alias("dst")).distinct())
+
+
+def linked_sets(keys: DataFrame, fetch: Callable[[DataFrame], DataFrame], percent: int, crowd: int = CROWD) -> DataFrame:
     """``(set_id, component)`` of all sets that link to another.
 
     ``keys`` are rows ``(key, set_id, size)``; ``fetch`` gets the sets that a column ``set_id`` names.
     """
-    def links(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs.select("src", "dst"), "pairs")
-        sets = fetch(pairs.select(F.explode(F.array("src", "dst")).alias("set_id")))
-        return stored(agreeing(pairs, sets, percent), "links")
+    def ends(pairs: DataFrame) -> DataFrame:
+        return pairs.select(F.explode(F.array("src", "dst")).alias("set_id"))
 
     def components(found: DataFrame) -> DataFrame:
         return connected_components(found).select(F.col("node").alias("set_id"), "component")
@@ -189,15 +239,27 @@ def linked_sets(keys: DataFrame, fetch: Callable[[DataFrame], DataFrame], percen
     lot = F.xxhash64("other", F.pmod("key", F.lit(CENTRES)))
     centres = as_others(rows).groupBy("key").agg(F.min_by(F.struct("other", "other_size", "other_component"), lot).alias("one"))
     # A centre is that of some keys only; what few common keys miss here is found below.
-    first = links(common_keys(rows, centres.select("key", "one.*"), percent).where(2 * CENTRES * F.col("keys") >= F.col("enough")))
+    pairs = common_keys(rows, centres.select("key", "one.*"), percent).where(2 * CENTRES * F.col("keys") >= F.col("enough"))
+    pairs = stored(pairs.select("src", "dst"), "pairs")
+    first = stored(agreeing(pairs, fetch(ends(pairs)), percent), "links")
     named = keys.join(components(first), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    split = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
-    rows = stored(named.join(split.select("key"), "key", "left_semi"), "split-keys")
-    rest = links(common_keys(rows, as_others(rows), percent, F.col("set_id") < F.col("other")).where(F.col("keys") >= F.col("enough")))
-    return components(first.unionByName(rest))
-
-
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, frequent: int = FREQUENT) -> DataFrame:
+    split = named.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count(F.lit(1)).alias("sets")).where("a < b")
+    rows = stored(named.join(split.select("key", "sets"), "key"), "split-keys")
+
+    # Sets that share a crowded key share its centre; the others have all common keys among the rest.
+    few = rows.where(F.col("sets") <= crowd)
+    pairs = common_keys(few, as_others(few), percent, F.col("set_id") < F.col("other")).where(F.col("keys") >= F.col("enough"))
+    pairs = stored(pairs.select("src", "dst"), "pairs")
+    near = stored(around_centres(rows.where(F.col("sets") > crowd)), "near-centres")
+    sets = fetch(ends(pairs).union(near.select(F.explode(F.array("set_id", "centre")))))
+    apart = stored(differences(near, sets, percent), "differences")
+    to_centre = apart.where(F.col("close") & (F.col("set_id") != F.col("centre"))).select(F.col("set_id").alias("src"), F.col("centre").alias("dst"))
+    rest = stored(agreeing(pairs.union(alike_in_differences(apart, percent)).distinct(), sets, percent), "links")
+    return components(first.unionByName(to_centre).unionByName(rest))
+
+
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, frequent: int = FREQUENT,
+                      crowd: int = CROWD) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` per row of ``docs``.
 
     Two documents link if the shingles of ``words`` words that both have are at least ``percent`` of
@@ -221,7 +283,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, freque
         sets = slim.select("text").mapInArrow(run, "set_id long, shingles array<long>, second array<int>, third array<int>")
         return stored(sets.dropDuplicates(["set_id"]), "shingle-sets")
 
-    groups = linked_sets(keys, fetch, percent)
+    groups = linked_sets(keys, fetch, percent, crowd)
     named = (marks.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
                   .join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))

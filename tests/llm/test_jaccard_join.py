@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from contrail.llm import jaccard_join
 from contrail.llm.jaccard_join import shingles, similar_documents
 
 
@@ -53,6 +54,45 @@ def test_groups_match_all_pairs(spark, odd_rows, frequent):
     assert got == plain_groups(rows)
 
 
+def edited(rng, words, edits):
+    """A made-up form of a text with a number of words replaced by new ones."""
+    words = list(words)
+    for at in rng.sample(range(len(words)), edits):
+        words[at] = f"x{rng.randrange(10 ** 9)}"
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("crowd", [2, 20])
+def test_edited_forms_of_one_text_match_all_pairs(spark, crowd):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(100)]
+    rows = [(i, edited(rng, base, rng.choice([1, 2, 3, 4, 5]))) for i in range(80)]
+    # Forms of forms, which may link to theirs and not to the text that all come from.
+    rows += [(100 + i, edited(rng, rng.choice(rows)[1].split(), rng.choice([0, 1, 2]))) for i in range(120)]
+    rows += [(300 + i, " ".join(rng.choice(rows)[1].split()[rng.randrange(15):100 - rng.randrange(15)])) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, similar_documents(table, crowd=crowd).collect())) == plain_groups(rows)
+
+
+def test_forms_that_hardly_link_are_not_compared_pair_by_pair(spark, monkeypatch):
+    made = []
+
+    def counted(step):
+        def run(*args):
+            pairs = step(*args)
+            made.append(pairs.count())
+            return pairs
+        return run
+
+    for name in ("common_keys", "alike_in_differences"):
+        monkeypatch.setattr(jaccard_join, name, counted(getattr(jaccard_join, name)))
+    rng = random.Random(6)
+    rows = [(i, edited(rng, [f"w{i}" for i in range(150)], 4)) for i in range(300)]
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == plain_groups(rows)
+    assert 4 * sum(made) < len(rows) * (len(rows) - 1) / 2
+
+
 def test_no_documents(spark, no_docs):
     assert similar_documents(no_docs).count() == 0
 
