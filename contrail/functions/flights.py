@@ -28,15 +28,24 @@ def is_decimal(c: str | Column) -> Column:
     return col_of(c).rlike(DECIMAL_PATTERN)
 
 
+def decimal_value(c: str | Column) -> Column:
+    """Text read as a decimal number; null when unreadable."""
+    text = col_of(c)
+    return F.when(is_decimal(text), text.try_cast("double"))
+
+
+def nearest_int(number: str | Column) -> Column:
+    """A double truncated toward zero; beyond the int range, the nearest int."""
+    n = col_of(number)
+    return F.when(n.isNotNull(), F.greatest(F.lit(INT_RANGE[0]), F.least(F.lit(INT_RANGE[1]), n)).cast("int"))
+
+
 def decimal_to_int(c: str | Column) -> Column:
     """Text read as a decimal number and truncated toward zero; null when unreadable.
 
     A number beyond the int range becomes the nearest int.
     """
-    text = col_of(c)
-    as_double = F.when(is_decimal(text), text.try_cast("double"))
-    nearest = F.greatest(F.lit(INT_RANGE[0]), F.least(F.lit(INT_RANGE[1]), as_double))
-    return F.when(as_double.isNotNull(), nearest.cast("int"))
+    return nearest_int(decimal_value(c))
 
 
 def delay(actual: str | Column = "actual_elapsed_time",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from contrail.functions.flights import decimal_to_int, is_decimal
+from contrail.functions.flights import decimal_value, nearest_int
 
 # Output columns of a decoded line, in line order (line_no first).
 DECODED_COLUMNS = ["line_no", "year", "month", "day_of_month", "day_of_week", "dep_time",
@@ -45,14 +45,9 @@ _TEXT_FIELDS = {6: "tail_num", 9: "origin", 10: "dest"}
 
 
 def _fields(value: Column) -> Column:
-    """The line's fields after removing one trailing carriage return; empty fields count."""
-    return F.split(F.regexp_replace(value, r"\r\z", ""), ",", -1)
-
-
-def _field(fields: Column, pos: int) -> Column:
-    """Field ``pos`` (1-based), with ``NA`` read as 0; null when the line is shorter."""
-    raw = F.get(fields, pos - 1)
-    return F.when(raw == "NA", F.lit("0")).otherwise(raw)
+    """The line's fields after removing one trailing carriage return; empty fields count, ``NA`` reads as 0."""
+    line = F.regexp_replace(value, r"\r\z", "")
+    return F.split(F.regexp_replace(line, r"NA(?=,|\z)(?<=(?:^|,)NA)", "0"), ",", -1)
 
 
 def _once(df: DataFrame, *columns: Column) -> DataFrame:
@@ -65,25 +60,27 @@ def _once(df: DataFrame, *columns: Column) -> DataFrame:
 
 
 def with_decoded(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Adds the typed fields and a boolean ``decoded`` to every line (nothing is dropped)."""
-    fields = F.col("_f")
-    plane = _field(fields, 11)
-    ok = F.size(fields) >= 13
-    for pos in _NUMBER_FIELDS:
-        ok = ok & F.coalesce(is_decimal(_field(fields, pos)), F.lit(False))
-    ok = ok & F.coalesce((plane == "None") | is_decimal(plane), F.lit(False))
-    cols = {name: decimal_to_int(_field(fields, pos)) for pos, name in _NUMBER_FIELDS.items()}
-    cols.update({name: _field(fields, pos) for pos, name in _TEXT_FIELDS.items()})
-    cols["year_of_plane"] = F.when(plane == "None", F.lit(0)).otherwise(decimal_to_int(plane))
+    """Adds the typed fields and a boolean ``decoded`` to every line (nothing is dropped).
+
+    Each number is read once, in a step of its own. As one expression, the fields would make code that is
+    too long for the JVM to compile, and many times slower.
+    """
+    def field(pos: int) -> Column:
+        return F.get("_f", pos - 1)
+
+    numbers = {name: decimal_value(field(pos)) for pos, name in _NUMBER_FIELDS.items()}
+    numbers["year_of_plane"] = F.when(field(11) == "None", F.lit(0.0)).otherwise(decimal_value(field(11)))
+    texts = {name: field(pos) for pos, name in _TEXT_FIELDS.items()}
     for pos, name in ((12, "origin_state"), (13, "dest_state")):
-        s = _field(fields, pos)
-        cols[name] = F.when(s == "None", F.lit("")).otherwise(s)
-    staged = _once(lines, _fields(F.col(value_col)).alias("_f"))
-    typed = _once(staged, *[c.alias(n) for n, c in cols.items()], F.coalesce(ok, F.lit(False)).alias("_ok"))
-    decoded = F.col("_ok")
-    for name in [*_NUMBER_FIELDS.values(), "year_of_plane"]:
-        decoded = decoded & F.col(name).isNotNull()
-    return typed.withColumn("decoded", decoded).drop("_f", "_ok")
+        texts[name] = F.when(field(pos) == "None", F.lit("")).otherwise(field(pos))
+    split = _once(lines, _fields(F.col(value_col)).alias("_f"))
+    read = _once(split, *[c.alias(f"_{name}") for name, c in numbers.items()])
+    decoded = F.coalesce(F.size("_f") >= 13, F.lit(False))
+    for name in numbers:
+        decoded = decoded & F.col(f"_{name}").isNotNull()
+    typed = {name: nearest_int(f"_{name}") for name in numbers} | texts
+    return read.select(*lines.columns, *[typed[name].alias(name) for name in DECODED_COLUMNS if name in typed],
+                       decoded.alias("decoded"))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from contrail.operators import cascades, delays, quality, traffic
-from contrail.operators.decode import decode_lines
+from contrail.operators.decode import decode_lines, with_decoded
 from contrail.operators.graph import connected_components, reachability
 from contrail.sources.csv_files import read_quotes_csv, write_quotes_csv
 
@@ -98,6 +100,22 @@ def test_numbers_of_feed_lines(spark):
     assert rows == [(2, 2147483647, -2147483648), (3, 900, 2147483647)]
 
 
+def test_only_whole_fields_read_as_missing(spark):
+    """Made-up lines: NA is a missing value where it is all of a field, also next to another and at the end."""
+    lines = spark.createDataFrame([(1, "2007,1,2,2,NA,NA,NA,20,ANA,NAB,NA,NA,NA\r"), (2, "NA,1,2,2,900,N1,5,20,NA,B,None,None,NA ")],
+                                  "line_no long, value string")
+    assert values(decode_lines(lines)) == [(1, 2007, 1, 2, 2, 0, "0", 0, 20, "ANA", "NAB", 0, "0", "0"),
+                                           (2, 0, 1, 2, 2, 900, "N1", 5, 20, "0", "B", 0, "", "NA ")]
+
+
+def test_decoding_is_short_enough_to_compile(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, which made decoding eight times slower."""
+    lines = spark.createDataFrame([(1, "2007")], "line_no long, value string")
+    with_decoded(lines).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_quotes_with_control_characters(spark, tmp_folder):
     rows = [("\x00", ""), (None, "\x00"), ("", None), ("a\x00b", "line\nbreak\r, \"quoted\" ")]
     write_quotes_csv(spark.createDataFrame(rows, "author string, quote string"), f"{tmp_folder}/quotes")
